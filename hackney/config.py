@@ -28,17 +28,16 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Folder for streaming checkpoints and lineage cuts.
 
-    Streaming checkpoints and lineage cuts live here.  The setting is
-    required: a machine-local default would not survive executor loss.
+    This is ``spark.checkpoint.dir`` when the cluster names one.  Without
+    it, checkpoints go under the warehouse folder, which is shared storage
+    as well; never a machine-local temporary folder, which would not
+    survive the loss of an executor or the driver.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        root = f"{output_root(spark)}/_checkpoints"
     return root.rstrip("/")
 
 

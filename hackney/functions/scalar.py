@@ -49,8 +49,8 @@ def safe_cast(c, to: str) -> Column:
     """Cast that yields NULL instead of failing; fractions are rounded."""
     c = col(c)
     if to in ("bigint", "int", "long", "integer", "smallint", "tinyint"):
-        return F.try_cast(F.round(F.try_cast(c, "decimal(38,9)")), to)
-    return F.try_cast(c, to)
+        return F.round(c.try_cast("decimal(38,9)")).try_cast(to)
+    return c.try_cast(to)
 
 
 def to_numeric(c) -> Column:
@@ -124,13 +124,13 @@ def is_time_text(c) -> Column:
 def int_from_text(c) -> Column:
     """Int when the text is a sign and digits within range, else NULL."""
     c = col(c)
-    return F.when(is_int_text(c), F.try_cast(c, "int"))
+    return F.when(is_int_text(c), c.try_cast("int"))
 
 
 def double_from_text(c) -> Column:
     """Double when the text is a plain decimal number, else NULL."""
     c = col(c)
-    return F.when(is_decimal_text(c), F.try_cast(c, "double"))
+    return F.when(is_decimal_text(c), c.try_cast("double"))
 
 
 def calendar_year(ts) -> Column:
