@@ -29,7 +29,7 @@ from hackney import schemas
 from hackney.config import checkpoint_root, output_root, run_key, use_utc
 from hackney.sources import csv_lines, tables
 from hackney.streaming.decode import decode_columns, is_json_object
-from hackney.streaming.sessions import ROUTE, SESSION_KEY, session_aggregate, session_events
+from hackney.streaming.sessions import SESSION_KEY, session_aggregate, session_events
 
 TRIGGER_INTERVAL = "10 seconds"
 LANDING_WATERMARK = "15 seconds"
@@ -89,9 +89,12 @@ def run_landing(stream: DataFrame, table_path: str, rejects_path: str, checkpoin
                .withWatermark("pickup_timestamp", LANDING_WATERMARK))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # Two writes read the same micro-batch: decode it once.
+        batch.persist()
         _write_batch(batch.where("_ok").select(*LANDED_COLUMNS), table_path, batch_id)
         _write_batch(batch.where(~F.col("_ok")).select("topic_partition", "record_offset",
                                                        "payload"), rejects_path, batch_id)
+        batch.unpersist()
 
     return _start(decoded.writeStream.foreachBatch(sink), checkpoint, available_now)
 
@@ -103,14 +106,16 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
 def land_trip_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the landing stream over the topic until caught up; return the table.
 
-    The checkpoint and tables are keyed by the topic's location, so a
-    rerun resumes from the checkpoint and lands nothing twice.
+    The checkpoint is keyed by the topic and the landing table together,
+    so a rerun against the same table resumes from its checkpoint and
+    lands nothing twice, while a new table starts from the earliest
+    offset.
     """
-    key = run_key(tables.table_path(root, tables.MESSAGES))
-    base = f"{output_root(spark)}/processed_events/{key}"
-    stream = read_trip_stream(spark, tables.table_path(root, tables.MESSAGES))
-    q = run_landing(stream, f"{base}/events", f"{base}/rejects",
-                    f"{checkpoint_root(spark)}/processed_events/{key}", available_now=True)
+    source = tables.table_path(root, tables.MESSAGES)
+    base = f"{output_root(spark)}/processed_events/{run_key(source)}"
+    checkpoint = f"{checkpoint_root(spark)}/processed_events/{run_key(source, base)}"
+    q = run_landing(read_trip_stream(spark, source), f"{base}/events", f"{base}/rejects",
+                    checkpoint, available_now=True)
     q.awaitTermination()
     return read_landed(spark, f"{base}/events")
 
