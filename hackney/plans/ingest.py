@@ -18,11 +18,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from hackney import schemas
 from hackney.config import output_root, run_key, use_utc
 from hackney.functions import parse_timestamp, row_fingerprint, timestamp_text_utc, to_nullable_int
+from hackney.operators.layout import partition_for_write
 from hackney.sources import csv_lines, tables
 from hackney.sources.csv_files import typed_csv_columns
 from hackney.sources.sinks import append_to_table, materialize_table, write_jdbc
@@ -82,35 +82,41 @@ def first_file_rows(stamped: DataFrame) -> DataFrame:
 
 
 def _history_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether a history folder exists (a file-system check, no listing)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
 
 
-def merge_new_rows(batch: DataFrame, history_path: str, days: DataFrame | None = None,
-                   files_per_day: int = 8) -> None:
+def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a history table; with its schema given, no file footers are read."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
+def merge_new_rows(batch: DataFrame, history_path: str, days: DataFrame | None = None) -> None:
     """Insert-only merge of ``batch`` into the history at ``history_path``.
 
     Rows whose ``unique_row_id`` the history already holds are skipped;
-    nothing is ever updated.  Only the history partitions of the pickup
-    dates in ``days`` (default: the batch's own dates; any superset is
-    correct) are read.  Rows are spread over ``files_per_day`` tasks per
-    date, so a day holding a large share of the batch is written in
-    parallel.
+    nothing is ever updated.  ``days`` gives one row per batch row with its
+    ``pickup_date`` (a cheap projection of the batch's source; default the
+    batch itself).  Its per-day counts, a list bounded by the number of
+    days, decide which history partitions the anti-join reads and how
+    many tasks write each day, so a day holding a large share of the
+    batch is written in parallel.
     """
     spark = batch.sparkSession
+    if days is None:
+        days = batch.select("pickup_date")
+    sizes = days.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("n"))
     if _history_exists(spark, history_path):
-        if days is None:
-            days = batch.select("pickup_date")
-        # One row per pickup day: a bounded list (days, not rows).
-        day_list = [r[0] for r in days.distinct().collect()]
+        day_list = [r[0] for r in sizes.select("pickup_date").collect()]
         known = [d for d in day_list if d is not None]
         cond = F.col("pickup_date").isin(known)
         if len(known) < len(day_list):
             cond = cond | F.col("pickup_date").isNull()
-        existing = (spark.read.parquet(history_path).where(cond)
+        existing = (read_history(spark, history_path, batch.schema).where(cond)
                     .select(F.col("unique_row_id").alias("_rid"),
                             F.col("pickup_date").alias("_pd")))
         batch = batch.join(
@@ -118,9 +124,8 @@ def merge_new_rows(batch: DataFrame, history_path: str, days: DataFrame | None =
             (F.col("unique_row_id") == F.col("_rid"))
             & F.col("pickup_date").eqNullSafe(F.col("_pd")),
             "left_anti")
-    salt = F.pmod(F.xxhash64("unique_row_id"), F.lit(files_per_day))
-    (batch.repartition(F.col("pickup_date"), salt)
-     .write.mode("append").partitionBy("pickup_date").parquet(history_path))
+    out = partition_for_write(batch, ["pickup_date"], sizes, F.col("unique_row_id"))
+    out.write.mode("append").partitionBy("pickup_date").parquet(history_path)
 
 
 def history_location(spark: SparkSession, root: str, service: str) -> str:
@@ -140,8 +145,9 @@ def ingest_csv_months(spark: SparkSession, lines: DataFrame, service: str,
     typed = parse_typed(service_files(lines, service), service)
     pickup = schemas.TIME_COLUMNS[service][0]
     days = typed.select(F.to_date(pickup).alias("pickup_date"))
-    merge_new_rows(first_file_rows(stamp_lineage(typed, service)), history_path, days)
-    return spark.read.parquet(history_path)
+    batch = first_file_rows(stamp_lineage(typed, service))
+    merge_new_rows(batch, history_path, days)
+    return read_history(spark, history_path, batch.schema)
 
 
 def ingest_green_csv_months(spark: SparkSession, root: str,
@@ -161,8 +167,14 @@ def ingest_yellow_csv_months(spark: SparkSession, root: str,
 
 
 def histories(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {"green": ingest_green_csv_months(spark, root),
-            "yellow": ingest_yellow_csv_months(spark, root)}
+    """The green and yellow histories of ``root``, loading them if absent."""
+    out = {}
+    for service, load in (("green", ingest_green_csv_months),
+                          ("yellow", ingest_yellow_csv_months)):
+        path = history_location(spark, root, service)
+        out[service] = read_history(spark, path) if _history_exists(spark, path) \
+            else load(spark, root)
+    return out
 
 
 def history_rows_by_source_file(spark: SparkSession, root: str,
@@ -231,8 +243,13 @@ def convert_csv_months_to_parquet(spark: SparkSession, root: str,
     """
     use_utc(spark)
     path = out_path or f"{output_root(spark)}/trips_by_file_month/{run_key(root)}"
-    converted = convert_lines_to_parquet(tables.read_csv_lines(spark, root))
-    (converted.repartition("service", "file_month").write
+    lines = tables.read_csv_lines(spark, root)
+    converted = convert_lines_to_parquet(lines)
+    sizes = (lines.groupBy(csv_lines.service_of("file_name").alias("service"),
+                           csv_lines.file_month_of("file_name").alias("file_month"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    spread = F.concat_ws("|", *[F.col(c).cast("string") for c in converted.columns])
+    (partition_for_write(converted, ["service", "file_month"], sizes, spread).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("service", "file_month").parquet(path))
     out = spark.read.parquet(path)

@@ -24,10 +24,6 @@ from hackney.plans.reports import nanos_instant
 from hackney.sources import tables
 from hackney.sources.sinks import materialize_table
 
-REPORT_SCHEMA = ("model string, column_name string, test string, severity string, "
-                 "failures bigint")
-
-
 def _test_row(failures: DataFrame, model: str, column: str, test: str,
               severity: str) -> DataFrame:
     """Shape a one-row ``failures`` aggregate as a report row."""
@@ -44,23 +40,6 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
               .agg(F.count_if(F.col("_n") > 1).alias("failures")))
 
 
-def not_null_failures(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-
-
-def relationship_failures(df: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Rows whose non-NULL id matches no parent key."""
-    return (df.where(F.col(column).isNotNull())
-              .join(parent_keys, F.col(column) == F.col("_parent_key"), "left_anti")
-              .agg(F.count(F.lit(1)).alias("failures")))
-
-
-def accepted_values_failures(df: DataFrame, column: str, values: Sequence) -> DataFrame:
-    """Distinct non-NULL values outside ``values``."""
-    return (df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
-              .agg(F.count_distinct(column).alias("failures")))
-
-
 def zone_keys(spark: SparkSession, root: str) -> DataFrame:
     """Location ids of the raw zone lookup (Unknown zones included)."""
     return bounded_broadcast(
@@ -104,25 +83,56 @@ DECLARED_TESTS = [
 ]
 
 
+def _relation_report(rel: DataFrame, model: str, tests: list[tuple[str, str, str]],
+                     parents: DataFrame) -> DataFrame:
+    """Report rows for every test declared on one relation.
+
+    All tests except uniqueness come from a single pass: location ids are
+    matched against the broadcast zone keys, and each test is one
+    conditional aggregate.  Uniqueness needs its own grouping by the
+    column.  Both passes start from the same relation, so its shuffles are
+    planned once and reused.
+    """
+    flagged = rel
+    aggs = []
+    for i, (column, test, _) in enumerate(tests):
+        c = F.col(column)
+        if test == "not_null":
+            aggs.append(F.count_if(c.isNull()).alias(f"t{i}"))
+        elif test == "relationships":
+            key = f"_k{i}"
+            flagged = flagged.join(parents.select(F.col("_parent_key").alias(key)),
+                                   c == F.col(key), "left")
+            aggs.append(F.count_if(c.isNotNull() & F.col(key).isNull()).alias(f"t{i}"))
+        elif test == "accepted_values":
+            bad = c.isNotNull() & ~c.isin(ACCEPTED_PAYMENT_TYPES)
+            aggs.append(F.count_distinct(F.when(bad, c)).alias(f"t{i}"))
+    parts = []
+    if aggs:
+        row = flagged.agg(*aggs)
+        entries = [F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+                            F.lit(test).alias("test"), F.lit(severity).alias("severity"),
+                            F.col(f"t{i}").cast("bigint").alias("failures"))
+                   for i, (column, test, severity) in enumerate(tests) if test != "unique"]
+        parts.append(row.select(F.inline(F.array(*entries))))
+    for column, test, severity in tests:
+        if test == "unique":
+            parts.append(_test_row(unique_failures(rel, column), model, column, test, severity))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Failure count and pass, warn or error status of the 19 data tests."""
     relations = _relations(spark, root)
     parents = zone_keys(spark, root)
-    rows = []
-    for model, column, test, severity in DECLARED_TESTS:
-        rel = relations[model]()
-        if test == "unique":
-            failures = unique_failures(rel, column)
-        elif test == "not_null":
-            failures = not_null_failures(rel, column)
-        elif test == "relationships":
-            failures = relationship_failures(rel, column, parents)
-        else:
-            failures = accepted_values_failures(rel, column, ACCEPTED_PAYMENT_TYPES)
-        rows.append(_test_row(failures, model, column, test, severity))
-    report = rows[0]
-    for r in rows[1:]:
-        report = report.unionByName(r)
+    report = None
+    for model, make in relations.items():
+        tests = [(c, t, s) for m, c, t, s in DECLARED_TESTS if m == model]
+        part = _relation_report(make(), model, tests, parents)
+        report = part if report is None else report.unionByName(part)
     return report.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from hackney import schemas
 from hackney.config import checkpoint_root, output_root, run_key, use_utc
 from hackney.sources import csv_lines, tables
-from hackney.streaming.decode import decode_columns, is_json_object
+from hackney.streaming.decode import decode_columns, decode_messages, with_parsed_payload
 from hackney.streaming.sessions import SESSION_KEY, session_aggregate, session_events
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -84,8 +84,8 @@ LANDED_COLUMNS = schemas.MESSAGE_FIELDS
 def run_landing(stream: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
                 available_now: bool = False):
     """Land decodable messages, times still text; set invalid payloads aside."""
-    decoded = (stream.select("topic_partition", "record_offset", "payload",
-                             is_json_object("payload").alias("_ok"), *decode_columns())
+    decoded = (with_parsed_payload(stream)
+               .select("topic_partition", "record_offset", "payload", "_ok", *decode_columns())
                .withWatermark("pickup_timestamp", LANDING_WATERMARK))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -123,7 +123,7 @@ def land_trip_stream(spark: SparkSession, root: str) -> DataFrame:
 def run_route_sessions(stream: DataFrame, table_path: str, checkpoint: str,
                        available_now: bool = False):
     """Upsert closed route sessions (5 s watermark, 5 minute gap)."""
-    decoded = stream.select("topic_partition", "record_offset", *decode_columns())
+    decoded = decode_messages(stream)
     sessions = session_aggregate(session_events(decoded), SESSION_GAP, SESSION_WATERMARK)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
