@@ -37,6 +37,15 @@ def sf001() -> str:
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with NULLs, repeated rows and repeated keys, when present."""
+    path = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")

@@ -20,3 +20,8 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, query, sql):
+    assert_same_rows(query(spark, odd_dir), sql, odd_dir)
