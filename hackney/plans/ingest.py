@@ -25,7 +25,7 @@ from hackney.functions import parse_timestamp, row_fingerprint, timestamp_text_u
 from hackney.operators.layout import partition_for_write
 from hackney.sources import csv_lines, tables
 from hackney.sources.csv_files import typed_csv_columns
-from hackney.sources.sinks import append_to_table, materialize_table, write_jdbc
+from hackney.sources.sinks import append_to_table, materialize_table, path_exists, write_jdbc
 
 FINGERPRINT_COLUMNS = {
     "green": ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime",
@@ -82,11 +82,7 @@ def first_file_rows(stamped: DataFrame) -> DataFrame:
 
 
 def _history_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a history folder exists (a file-system check, no listing)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    return path_exists(spark, path)
 
 
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -34,7 +34,7 @@ from hackney.operators.percentiles import (
 )
 from hackney.operators.quality import check_not_null
 from hackney.plans import staging
-from hackney.plans.models import fact_frame, fhv_frame
+from hackney.plans.models import fact_table, fhv_table
 from hackney.sources import tables
 from hackney.sources.sinks import materialize_table
 
@@ -60,7 +60,13 @@ def in_period(ts: str | Column, start: dt.date, end: dt.date) -> Column:
     return (c >= utc(start)) & (c < utc(end))
 
 
-def pickup_month_keys(ts: str = "pickup_datetime") -> list[Column]:
+def pickup_month_keys() -> list[Column]:
+    """UTC pickup year and month; stored as partition columns of the trip tables."""
+    return [F.col("pickup_year"), F.col("pickup_month")]
+
+
+def calendar_month_keys(ts: str = "pickup_datetime") -> list[Column]:
+    """UTC pickup year and month computed from a timestamp column."""
     return [calendar_year(ts).alias("pickup_year"), calendar_month(ts).alias("pickup_month")]
 
 
@@ -99,8 +105,7 @@ def quarterly_revenue_growth(spark: SparkSession, root: str, year: int = 2020,
     The result is materialized; a NULL revenue fails the run (error
     severity data test).
     """
-    period = (dt.date(year - 1, 1, 1), dt.date(year + 1, 1, 1))
-    fact = fact_frame(spark, root, period).where(in_period("pickup_datetime", *period))
+    fact = fact_table(spark, root).where(F.col("pickup_year").isin(year - 1, year))
     out = materialize_table(quarterly_revenue_of(fact, year), table)
     failures = check_not_null(out, "revenue_quarterly_total_amount").count()
     if failures:
@@ -121,9 +126,8 @@ def monthly_fare_percentiles(spark: SparkSession, root: str, year: int = 2020,
     ``Credit Card`` while the label is ``Credit card``, so only cash
     trips count unless the caller passes the exact label.
     """
-    period = month_bounds(year, month)
-    fact = (fact_frame(spark, root, period)
-            .where(in_period("pickup_datetime", *period)
+    fact = (fact_table(spark, root)
+            .where((F.col("pickup_year") == year) & (F.col("pickup_month") == month)
                    & (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0)
                    & F.col("payment_type_description").isin(list(payments))))
     out = exact_percentiles(fact, ["service_type"], "fare_amount", [0.97, 0.95, 0.90],
@@ -132,7 +136,7 @@ def monthly_fare_percentiles(spark: SparkSession, root: str, year: int = 2020,
 
 
 def _paid_fares(spark, root, payments):
-    return fact_frame(spark, root).where(
+    return fact_table(spark, root).where(
         (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0)
         & F.col("payment_type_description").isin(list(payments)))
 
@@ -176,8 +180,7 @@ def fhv_zone_travel_time_p90(
     ``trip_duration`` is the shortest duration of the group, standing in
     for one trip of it.
     """
-    period = month_bounds(year, month)
-    trips = (fhv_frame(spark, root, period)
+    trips = (fhv_table(spark, root)
              .where((F.col("pickup_year") == year) & (F.col("pickup_month") == month)
                     & F.col("pickup_zone").isin(list(pickup_zones))))
     keys = ["pickup_year", "pickup_month", "pickup_locationid", "dropoff_locationid",
@@ -197,7 +200,7 @@ ROUTE_KEYS = ["pickup_year", "pickup_month", "pickup_locationid", "dropoff_locat
 
 def route_travel_time_all_months(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and p90 travel time per month and location pair."""
-    counted = value_counts(fhv_frame(spark, root), ROUTE_KEYS, trip_duration())
+    counted = value_counts(fhv_table(spark, root), ROUTE_KEYS, trip_duration())
     out = counted.groupBy(*ROUTE_KEYS).agg(
         weighted_rows().alias("trips"),
         weighted_non_null().alias("timed_trips"),
@@ -211,7 +214,7 @@ def approx_route_travel_time_p90(spark: SparkSession, root: str,
                                  accuracy: int = 1000) -> DataFrame:
     """Approximate p90 travel time per month and location pair."""
     d = trip_duration()
-    out = fhv_frame(spark, root).groupBy(*ROUTE_KEYS).agg(
+    out = fhv_table(spark, root).groupBy(*ROUTE_KEYS).agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(d).alias("timed_trips"),
         F.percentile_approx(d.cast("double"), 0.9, accuracy).alias("duration_p90"))
@@ -221,9 +224,9 @@ def approx_route_travel_time_p90(spark: SparkSession, root: str,
 def trip_duration_percentiles_by_service(spark: SparkSession, root: str) -> DataFrame:
     """Exact p50, p90 and p99 duration per service and pickup month."""
     keys = ["service_type", "pickup_year", "pickup_month"]
-    fact = fact_frame(spark, root).select("service_type", *pickup_month_keys(),
+    fact = fact_table(spark, root).select("service_type", *pickup_month_keys(),
                                           trip_duration().alias("d"))
-    fhv = fhv_frame(spark, root).select(F.lit("FHV").alias("service_type"),
+    fhv = fhv_table(spark, root).select(F.lit("FHV").alias("service_type"),
                                         "pickup_year", "pickup_month",
                                         trip_duration().alias("d"))
     return exact_percentiles(fact.unionByName(fhv), keys, "d", [0.5, 0.9, 0.99],
@@ -234,13 +237,13 @@ def trip_duration_percentiles_by_service(spark: SparkSession, root: str) -> Data
 
 def monthly_trips_of(spark: SparkSession, root: str) -> DataFrame:
     keys = ["service_type", "pickup_year", "pickup_month"]
-    taxi = (fact_frame(spark, root)
+    taxi = (fact_table(spark, root)
             .select("service_type", *pickup_month_keys(), "total_amount")
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum("total_amount").alias("revenue"))
             .withColumn("shared_rides", F.lit(None).cast("bigint")))
-    fhv = (fhv_frame(spark, root)
+    fhv = (fhv_table(spark, root)
            .groupBy(F.lit("FHV").alias("service_type"), "pickup_year", "pickup_month")
            .agg(F.count(F.lit(1)).alias("trips"),
                 F.lit(None).cast("decimal(38,9)").alias("revenue"),
@@ -267,7 +270,7 @@ def yoy_monthly_trip_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def borough_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Taxi trips, revenue and tips per pickup borough, service and month."""
-    return (fact_frame(spark, root)
+    return (fact_table(spark, root)
             .groupBy("pickup_borough", "service_type", *pickup_month_keys())
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum("total_amount").alias("revenue"),
@@ -276,7 +279,7 @@ def borough_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_revenue_by_service(spark: SparkSession, root: str) -> DataFrame:
     """Daily taxi trips, revenue, tips and cash trips per service."""
-    return (fact_frame(spark, root)
+    return (fact_table(spark, root)
             .groupBy("service_type", F.to_date("pickup_datetime").alias("pickup_date"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum("total_amount").alias("revenue"),
@@ -287,11 +290,11 @@ def daily_revenue_by_service(spark: SparkSession, root: str) -> DataFrame:
 def od_matrix_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly origin-destination trip counts, taxi and for-hire side by side."""
     keys = ["pickup_year", "pickup_month", "pickup_locationid", "dropoff_locationid"]
-    taxi = (fact_frame(spark, root)
+    taxi = (fact_table(spark, root)
             .groupBy(*pickup_month_keys(), "pickup_locationid", "dropoff_locationid")
             .agg(F.count(F.lit(1)).alias("taxi_trips"))
             .withColumn("fhv_trips", F.lit(0).cast("bigint")))
-    fhv = (fhv_frame(spark, root).groupBy(*keys)
+    fhv = (fhv_table(spark, root).groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("fhv_trips"))
            .withColumn("taxi_trips", F.lit(0).cast("bigint")))
     return (taxi.unionByName(fhv).groupBy(*keys)
@@ -301,7 +304,7 @@ def od_matrix_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def tip_share_by_pickup_zone(spark: SparkSession, root: str) -> DataFrame:
     """Tips as a fraction of fares for card trips, per pickup zone."""
-    card = fact_frame(spark, root).where(
+    card = fact_table(spark, root).where(
         (F.col("payment_type") == 1) & (F.col("fare_amount") > 0))
     out = card.groupBy("pickup_locationid", "pickup_zone").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -314,7 +317,7 @@ def tip_share_by_pickup_zone(spark: SparkSession, root: str) -> DataFrame:
 def payment_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Share of each payment label per service and pickup month."""
     keys = ["service_type", "pickup_year", "pickup_month"]
-    counts = (fact_frame(spark, root)
+    counts = (fact_table(spark, root)
               .groupBy("service_type", *pickup_month_keys(), "payment_type_description")
               .agg(F.count(F.lit(1)).alias("trips")))
     total = F.sum("trips").over(Window.partitionBy(*keys))
@@ -323,7 +326,7 @@ def payment_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_pickup_rank_by_borough(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     """The busiest pickup zones of each borough and month, ties kept."""
-    counts = (fact_frame(spark, root)
+    counts = (fact_table(spark, root)
               .groupBy("pickup_borough", *pickup_month_keys(), "pickup_locationid",
                        "pickup_zone")
               .agg(F.count(F.lit(1)).alias("trips")))
@@ -339,10 +342,11 @@ def airport_trip_summary(spark: SparkSession, root: str) -> DataFrame:
         tables.read_zones(spark, root)
         .where(F.col("service_zone") == "Airports")
         .select(F.col("locationid").alias("_airport")).distinct())
-    trips = (fact_frame(spark, root)
-             .select("service_type", "pickup_datetime", "pickup_locationid", "dropoff_locationid")
-             .unionByName(fhv_frame(spark, root).select(
-                 F.lit("FHV").alias("service_type"), "pickup_datetime",
+    trips = (fact_table(spark, root)
+             .select("service_type", "pickup_year", "pickup_month", "pickup_locationid",
+                     "dropoff_locationid")
+             .unionByName(fhv_table(spark, root).select(
+                 F.lit("FHV").alias("service_type"), "pickup_year", "pickup_month",
                  "pickup_locationid", "dropoff_locationid")))
     pu = airports.select(F.col("_airport").alias("_pu_air"))
     do = airports.select(F.col("_airport").alias("_do_air"))
@@ -360,7 +364,7 @@ def trip_speed_outliers(spark: SparkSession, root: str, max_mph: float = 100) ->
     timed = F.col("dropoff_datetime") > F.col("pickup_datetime")
     # distance / (secs / 3600) > S  <=>  distance * 3600 > S * secs, for secs > 0
     fast = timed & (F.col("trip_distance") * F.lit(3600) > F.lit(max_mph) * secs)
-    return (fact_frame(spark, root)
+    return (fact_table(spark, root)
             .groupBy("service_type", *pickup_month_keys())
             .agg(F.count_if(timed).alias("timed"),
                  F.count_if(fast).alias("too_fast"),
@@ -378,9 +382,9 @@ def approx_distinct_routes_monthly(spark: SparkSession, root: str,
     """
     pair = F.concat_ws(":", F.col("pickup_locationid").cast("string"),
                        F.col("dropoff_locationid").cast("string"))
-    taxi = fact_frame(spark, root).select("service_type", *pickup_month_keys(),
+    taxi = fact_table(spark, root).select("service_type", *pickup_month_keys(),
                                           "pickup_locationid", "dropoff_locationid")
-    fhv = fhv_frame(spark, root).select(F.lit("FHV").alias("service_type"),
+    fhv = fhv_table(spark, root).select(F.lit("FHV").alias("service_type"),
                                         "pickup_year", "pickup_month",
                                         "pickup_locationid", "dropoff_locationid")
     return (taxi.unionByName(fhv)
@@ -396,7 +400,7 @@ def vendor_monthly_share(spark: SparkSession, root: str) -> DataFrame:
     staged = (staging.staged_green(spark, root).withColumn("service", F.lit("Green"))
               .unionByName(staging.staged_yellow(spark, root)
                            .withColumn("service", F.lit("Yellow"))))
-    counts = (staged.groupBy("service", "vendorid", *pickup_month_keys())
+    counts = (staged.groupBy("service", "vendorid", *calendar_month_keys())
               .agg(F.count(F.lit(1)).alias("trips")))
     total = F.sum("trips").over(Window.partitionBy("service", "pickup_year", "pickup_month"))
     return counts.withColumn("share", F.col("trips") / total)
@@ -405,7 +409,7 @@ def vendor_monthly_share(spark: SparkSession, root: str) -> DataFrame:
 def shared_ride_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Share of for-hire trips flagged as shared rides per pickup month."""
     return (staging.staged_fhv(spark, root)
-            .groupBy(*pickup_month_keys())
+            .groupBy(*calendar_month_keys())
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.count_if(F.col("sr_flag") == 1).alias("shared_rides"))
             .withColumn("shared_share", F.col("shared_rides") / F.col("trips")))
@@ -414,7 +418,7 @@ def shared_ride_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
 def fhv_base_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Trips, shared rides and zone coverage per dispatching base and month."""
     return (staging.staged_fhv(spark, root)
-            .groupBy("dispatching_base_num", *pickup_month_keys())
+            .groupBy("dispatching_base_num", *calendar_month_keys())
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.count_if(F.col("sr_flag") == 1).alias("shared_rides"),
                  F.count_distinct("pickup_locationid").alias("pickup_zones"),

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney import schemas
+from hackney.config import output_root, run_key
 from hackney.functions import calendar_month, calendar_year, replace_text
 from hackney.operators.joins import join_known_zones
 from hackney.plans import staging
 from hackney.sources import tables
-from hackney.sources.sinks import materialize_table
+from hackney.sources.sinks import complete_output, materialize_table
 
 FACT_COLUMNS = [
     "tripid", "vendorid", "service_type", "ratecodeid", "pickup_locationid",
@@ -90,12 +91,61 @@ def zone_dimension(spark: SparkSession, root: str, table: str = "dim_zones") ->
     return materialize_table(zone_dim(spark, root), table)
 
 
+FACT_PARTITIONS = ["service_type", "pickup_year", "pickup_month"]
+FHV_PARTITIONS = ["pickup_year", "pickup_month"]
+
+
+def fact_location(spark: SparkSession, root: str) -> str:
+    return f"{output_root(spark)}/fact_trips/{run_key(root)}"
+
+
+def fhv_location(spark: SparkSession, root: str) -> str:
+    return f"{output_root(spark)}/dim_fhv_trips/{run_key(root)}"
+
+
+def _with_month(stored: DataFrame) -> DataFrame:
+    # Partition values are read back as the narrowest type; restore bigint.
+    return (stored.withColumn("pickup_year", F.col("pickup_year").cast("bigint"))
+                  .withColumn("pickup_month", F.col("pickup_month").cast("bigint")))
+
+
 def build_fact_trips(spark: SparkSession, root: str, table: str = "fact_trips") -> DataFrame:
-    """Materialize the trip fact table, replacing the previous one."""
-    return materialize_table(fact_frame(spark, root), table)
+    """Materialize the trip fact table, replacing the previous one.
+
+    The table is stored partitioned by service and pickup year and month,
+    so marts read only the columns and months they use.
+    """
+    frame = fact_frame(spark, root).withColumns({
+        "pickup_year": calendar_year("pickup_datetime"),
+        "pickup_month": calendar_month("pickup_datetime")})
+    stored = materialize_table(frame, table, partition_by=FACT_PARTITIONS,
+                               path=fact_location(spark, root))
+    return stored.select(*FACT_COLUMNS)
 
 
 def build_dim_fhv_trips(spark: SparkSession, root: str,
                         table: str = "dim_fhv_trips") -> DataFrame:
     """Materialize the for-hire trip table, replacing the previous one."""
-    return materialize_table(fhv_frame(spark, root), table)
+    stored = materialize_table(fhv_frame(spark, root), table, partition_by=FHV_PARTITIONS,
+                               path=fhv_location(spark, root))
+    return _with_month(stored).select(*DIM_FHV_COLUMNS)
+
+
+def fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact table of ``root`` (built first if absent).
+
+    Carries ``pickup_year`` and ``pickup_month`` partition columns next
+    to the 26 fact columns; filters on them prune whole months.
+    """
+    path = fact_location(spark, root)
+    if not complete_output(spark, path):
+        build_fact_trips(spark, root)
+    return _with_month(spark.read.parquet(path))
+
+
+def fhv_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored for-hire trip table of ``root`` (built first if absent)."""
+    path = fhv_location(spark, root)
+    if not complete_output(spark, path):
+        build_dim_fhv_trips(spark, root)
+    return _with_month(spark.read.parquet(path)).select(*DIM_FHV_COLUMNS)

@@ -10,7 +10,6 @@ computed once and reused.  An error-severity failure is reported in the
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from hackney.functions import ACCEPTED_PAYMENT_TYPES
 from hackney.operators.joins import bounded_broadcast
 from hackney.plans import models, staging
-from hackney.plans.marts import DataTestError, in_period, quarterly_revenue_of
+from hackney.plans.marts import DataTestError, quarterly_revenue_of
 from hackney.plans.reports import nanos_instant
 from hackney.sources import tables
 from hackney.sources.sinks import materialize_table
@@ -47,14 +46,13 @@ def zone_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _relations(spark: SparkSession, root: str, year: int = 2020) -> dict[str, Callable[[], DataFrame]]:
-    period = (dt.date(year - 1, 1, 1), dt.date(year + 1, 1, 1))
     return {
         "stage_green_trips": lambda: staging.staged_green(spark, root),
         "stage_yellow_trips": lambda: staging.staged_yellow(spark, root),
         "stage_fhv_trips": lambda: staging.staged_fhv(spark, root),
-        "build_dim_fhv_trips": lambda: models.fhv_frame(spark, root),
+        "build_dim_fhv_trips": lambda: models.fhv_table(spark, root),
         "quarterly_revenue_growth": lambda: quarterly_revenue_of(
-            models.fact_frame(spark, root, period).where(in_period("pickup_datetime", *period)),
+            models.fact_table(spark, root).where(F.col("pickup_year").isin(year - 1, year)),
             year),
     }
 
@@ -296,7 +294,7 @@ def fhv_base_text_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def tripid_across_services(spark: SparkSession, root: str) -> DataFrame:
     """Trip keys held by both a green and a yellow fact row."""
-    return (models.fact_frame(spark, root)
+    return (models.fact_table(spark, root)
             .groupBy("tripid")
             .agg(F.count_if(F.col("service_type") == "Green").alias("green_rows"),
                  F.count_if(F.col("service_type") == "Yellow").alias("yellow_rows"))
@@ -310,9 +308,9 @@ def fact_build_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         ("Yellow", tables.read_yellow(spark, root), ["VendorID", "tpep_pickup_datetime"], True),
         ("FHV", tables.read_fhv(spark, root), ["dispatching_base_num", "pickup_datetime"], False),
     ]
-    kept = (models.fact_frame(spark, root).groupBy("service_type")
+    kept = (models.fact_table(spark, root).groupBy("service_type")
             .agg(F.count(F.lit(1)).alias("output_rows"))
-            .unionByName(models.fhv_frame(spark, root)
+            .unionByName(models.fhv_table(spark, root)
                          .agg(F.count(F.lit(1)).alias("output_rows"))
                          .select(F.lit("FHV").alias("service_type"), "output_rows")))
     rows = None

@@ -13,6 +13,19 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of its file system (no listing)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def complete_output(spark: SparkSession, path: str) -> bool:
+    """Whether a job finished writing ``path`` (its success marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def materialize_table(df: DataFrame, name: str,
                       partition_by: Sequence[str] | None = None,
                       path: str | None = None) -> DataFrame:
@@ -26,7 +39,10 @@ def materialize_table(df: DataFrame, name: str,
     writer = df.write.mode("overwrite").option(
         "path", path or table_location(spark, name))
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Adaptive execution splits a large partition value over several
+        # tasks and packs small ones together.
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option(
+            "path", path or table_location(spark, name)).partitionBy(*partition_by)
     writer.format("parquet").saveAsTable(name)
     return spark.table(name)
 
