@@ -200,6 +200,29 @@ def late_rows_by_file(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def history_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: data lines delivered, inserted into the history, skipped.
+
+    Lines are counted once per (file, line number, text), so a redelivered
+    file counts once; skipped lines are those whose fingerprint an
+    earlier file had already inserted.
+    """
+    lines = csv_lines.data_lines(csv_lines.file_lines(tables.read_csv_lines(spark, root)))
+    delivered = (lines.groupBy(csv_lines.service_of("file_name").alias("service"),
+                               csv_lines.base_name("file_name").alias("filename"))
+                 .agg(F.count(F.lit(1)).alias("delivered_rows")))
+    inserted = None
+    for service, hist in histories(spark, root).items():
+        per_file = (hist.groupBy("filename").agg(F.count(F.lit(1)).alias("inserted_rows"))
+                    .withColumn("service", F.lit(service)))
+        inserted = per_file if inserted is None else inserted.unionByName(per_file)
+    return (delivered.join(inserted, ["service", "filename"], "left")
+            .select("service", "filename", "delivered_rows",
+                    F.coalesce("inserted_rows", F.lit(0)).alias("inserted_rows"),
+                    (F.col("delivered_rows") - F.coalesce("inserted_rows", F.lit(0)))
+                    .alias("skipped_rows")))
+
+
 # --- typed Parquet conversion -------------------------------------------
 
 def convert_lines_to_parquet(lines: DataFrame) -> DataFrame:

@@ -68,3 +68,17 @@ FROM ({history}) h GROUP BY filename"""
 LATE_ROWS_BY_FILE_SQL = (_late(INGEST_GREEN_CSV_MONTHS_SQL, "lpep_pickup_datetime")
                          + "\nUNION ALL\n"
                          + _late(INGEST_YELLOW_CSV_MONTHS_SQL, "tpep_pickup_datetime"))
+
+HISTORY_LOAD_AUDIT_SQL = f"""
+WITH d AS (
+  SELECT regexp_extract(file_name, '^([a-z]+)_tripdata_', 1) AS service,
+         regexp_replace(file_name, '\\.gz$', '') AS filename, count(*) AS delivered_rows
+  FROM {_LINES} l WHERE line_number > 1 GROUP BY 1, 2),
+i AS (
+  SELECT 'green' AS service, filename, count(*) AS inserted_rows
+  FROM ({INGEST_GREEN_CSV_MONTHS_SQL}) g GROUP BY 1, 2
+  UNION ALL
+  SELECT 'yellow', filename, count(*) FROM ({INGEST_YELLOW_CSV_MONTHS_SQL}) y GROUP BY 1, 2)
+SELECT d.service, d.filename, d.delivered_rows, coalesce(i.inserted_rows, 0) AS inserted_rows,
+       d.delivered_rows - coalesce(i.inserted_rows, 0) AS skipped_rows
+FROM d LEFT JOIN i USING (service, filename)"""

@@ -22,6 +22,8 @@ from hackney.functions import (
     calendar_year,
     elapsed_seconds,
     growth_rate,
+    nanos_to_timestamp,
+    timestamp_to_nanos,
 )
 from hackney.operators.joins import bounded_broadcast
 from hackney.operators.percentiles import (
@@ -393,13 +395,39 @@ def approx_distinct_routes_monthly(spark: SparkSession, root: str,
                  F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_config_k)).alias("routes")))
 
 
+def borough_flow_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Trips between pickup and dropoff boroughs per service and pickup month."""
+    taxi = fact_table(spark, root).select(
+        "service_type", *pickup_month_keys(), "pickup_borough", "dropoff_borough")
+    fhv = fhv_table(spark, root).select(
+        F.lit("FHV").alias("service_type"), *pickup_month_keys(), "pickup_borough",
+        "dropoff_borough")
+    return (taxi.unionByName(fhv)
+            .groupBy("service_type", "pickup_year", "pickup_month", "pickup_borough",
+                     "dropoff_borough")
+            .agg(F.count(F.lit(1)).alias("trips")))
+
+
 # --- staged-feed marts -------------------------------------------------
 
 def vendor_monthly_share(spark: SparkSession, root: str) -> DataFrame:
-    """Each vendor's share of a taxi service's staged trips per month."""
-    staged = (staging.staged_green(spark, root).withColumn("service", F.lit("Green"))
-              .unionByName(staging.staged_yellow(spark, root)
-                           .withColumn("service", F.lit("Yellow"))))
+    """Each vendor's share of a taxi service's staged trips per month.
+
+    Staging keeps one row per (vendor, raw pickup), so the staged trips of
+    a vendor and month are the distinct keys: only those two columns are
+    read and no survivor has to be chosen.
+    """
+    keys = []
+    for service, raw, pickup in (
+            ("Green", tables.read_green(spark, root), nanos_to_timestamp("lpep_pickup_datetime")),
+            ("Yellow", tables.read_yellow(spark, root),
+             nanos_to_timestamp(timestamp_to_nanos("tpep_pickup_datetime")))):
+        distinct = (raw.where(F.col("VendorID").isNotNull())
+                    .select("VendorID", raw.columns[1]).distinct())
+        keys.append(distinct.select(
+            F.lit(service).alias("service"), F.col("VendorID").cast("bigint").alias("vendorid"),
+            pickup.alias("pickup_datetime")))
+    staged = keys[0].unionByName(keys[1])
     counts = (staged.groupBy("service", "vendorid", *calendar_month_keys())
               .agg(F.count(F.lit(1)).alias("trips")))
     total = F.sum("trips").over(Window.partitionBy("service", "pickup_year", "pickup_month"))

@@ -193,3 +193,11 @@ FROM (SELECT service_type, {_YM}, pickup_locationid, dropoff_locationid FROM fac
       SELECT 'FHV', pickup_year, pickup_month, pickup_locationid, dropoff_locationid
       FROM dim_fhv_trips) t
 GROUP BY 1, 2, 3""", "fact_trips", "dim_fhv_trips")
+
+BOROUGH_FLOW_MONTHLY_SQL = with_models(f"""
+SELECT service_type, pickup_year, pickup_month, pickup_borough, dropoff_borough, count(*) AS trips
+FROM (SELECT service_type, {_YM}, pickup_borough, dropoff_borough FROM fact_trips
+      UNION ALL
+      SELECT 'FHV', pickup_year, pickup_month, pickup_borough, dropoff_borough
+      FROM dim_fhv_trips) t
+GROUP BY 1, 2, 3, 4, 5""", "fact_trips", "dim_fhv_trips")

@@ -80,6 +80,8 @@ CASES = [
     ("route_session_event_counts", sessions.route_session_event_counts,
      T.ROUTE_SESSION_EVENT_COUNTS_SQL),
     ("land_trip_stream", jobs.land_trip_stream, T.LAND_TRIP_STREAM_SQL),
+    ("borough_flow_monthly", marts.borough_flow_monthly, M.BOROUGH_FLOW_MONTHLY_SQL),
+    ("history_load_audit", ingest.history_load_audit, I.HISTORY_LOAD_AUDIT_SQL),
 ]
 
 
