@@ -64,6 +64,13 @@ def join_zone_name(trips: DataFrame, zones: DataFrame, id_col: str | Column,
     return trips.join(dim, key == F.col(f"_{out_col}_id"), "left").drop(f"_{out_col}_id")
 
 
+def join_route_zones(trips: DataFrame, zones: DataFrame, pickup_col: str, dropoff_col: str,
+                     field: str = "zone") -> DataFrame:
+    """Two chained left lookups: pickup and dropoff zone names (NULL if unmatched)."""
+    named = join_zone_name(trips, zones, pickup_col, f"pickup_{field}", field)
+    return join_zone_name(named, zones, dropoff_col, f"dropoff_{field}", field)
+
+
 def join_unseen(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key the target does not hold (anti-join)."""
     return batch.join(target.select(*keys).distinct(), list(keys), "left_anti")

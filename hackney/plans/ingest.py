@@ -253,6 +253,37 @@ def convert_lines_to_parquet(lines: DataFrame) -> DataFrame:
     return text.select(*cols)
 
 
+def convert_csv_files_to_parquet(spark: SparkSession, paths, dst: str) -> None:
+    """Typed Parquet of monthly CSV files on disk (plain or gzip).
+
+    Fields bind by header name; service and month come from each file's
+    name; the service-months written replace their earlier partitions.
+    """
+    use_utc(spark)
+    text = (spark.read.option("header", True).option("inferSchema", False).csv(paths)
+            .withColumn("file_name", F.col("_metadata.file_name")))
+    wanted = [c for c in text.columns if c != "file_name"]
+    pick = [F.col(c) for c in wanted if c.endswith("pickup_datetime")]
+    drop = [F.col(c) for c in wanted if c.endswith("dropoff_datetime")]
+    cols = [csv_lines.service_of("file_name").alias("service"),
+            csv_lines.file_month_of("file_name").alias("file_month")]
+    for name, sql_type in schemas.CONVERTED_COLUMNS:
+        if name == "pickup_datetime":
+            c = parse_timestamp(F.coalesce(*pick)) if pick else F.lit(None).cast("timestamp")
+        elif name == "dropoff_datetime":
+            c = parse_timestamp(F.coalesce(*drop)) if drop else F.lit(None).cast("timestamp")
+        elif name not in wanted:
+            c = F.lit(None).cast(sql_type)
+        elif sql_type == "bigint":
+            c = to_nullable_int(name)
+        else:
+            c = F.col(name).cast(sql_type)
+        cols.append(c.alias(name))
+    (text.select(*cols).hint("rebalance", "service", "file_month").write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("service", "file_month").parquet(dst))
+
+
 def convert_csv_months_to_parquet(spark: SparkSession, root: str,
                                   out_path: str | None = None) -> DataFrame:
     """Typed Parquet of every delivered file, partitioned by service and month.

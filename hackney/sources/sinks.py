@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hackney.config import output_root
 
@@ -85,3 +86,21 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
 def _quote_identifier(name: str) -> str:
     # File stems such as green_tripdata_2019-10 contain '-'.
     return '"' + name.replace('"', '""') + '"'
+
+
+def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Name ``df`` as a temporary view and run ``sql`` against it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
+
+
+def append_partitioned_by_day(df: DataFrame, path: str, ts: str,
+                              day_col: str = "pickup_date") -> None:
+    """Append ``df`` with a date derived from ``ts``, partitioned by that date.
+
+    Rows are grouped by day before writing, so each task writes few files.
+    """
+    dated = df.withColumn(day_col, F.to_date(ts))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (dated.repartition(tasks, day_col).write.mode("append")
+     .partitionBy(day_col).parquet(path))

@@ -128,3 +128,15 @@ def test_publish_month_messages(spark, scratch_dir):
         F.from_json("value", "map<string,string>").alias("m")).first().m
     assert parsed["PULocationID"] == "7" and parsed["tip_amount"] == "1"
     assert set(parsed) == set(schemas.MESSAGE_FIELDS)
+
+
+def test_convert_csv_files_on_disk(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "green_tripdata_2019-10_000.csv.gz")
+    with gzip.open(path, "wt") as fh:
+        fh.write(GREEN_HEADER + "\n"
+                 + _green_line(2, "2019-10-01 08:00:00", "2019-10-01 08:05:00", 7, 8) + "\n")
+    out = os.path.join(scratch_dir, "converted_files")
+    ingest.convert_csv_files_to_parquet(spark, [path], out)
+    (r,) = spark.read.parquet(out).collect()
+    assert (r.service, r.file_month, r.PULocationID, r.trip_type) == ("green", "2019-10", 7, 1)
+    assert str(r.pickup_datetime) == "2019-10-01 08:00:00"
