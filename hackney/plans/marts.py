@@ -25,7 +25,7 @@ from hackney.functions import (
     nanos_to_timestamp,
     timestamp_to_nanos,
 )
-from hackney.operators.joins import bounded_broadcast
+from hackney.operators.joins import bounded_broadcast, join_prior_year
 from hackney.operators.percentiles import (
     approx_percentiles,
     exact_percentiles,
@@ -85,11 +85,11 @@ def quarterly_revenue_of(fact: DataFrame, year: int) -> DataFrame:
         calendar_year("pickup_datetime").alias("revenue_year"),
         calendar_quarter("pickup_datetime").alias("revenue_quarter"),
     ).agg(F.sum("total_amount").alias("revenue_quarterly_total_amount"))
-    cur = per_quarter.where(F.col("revenue_year") == year)
-    prev = per_quarter.where(F.col("revenue_year") == year - 1).select(
-        "service_type", "revenue_quarter",
-        F.col("revenue_quarterly_total_amount").alias("prev_revenue_quarterly_total_amount"))
-    joined = cur.join(prev, ["service_type", "revenue_quarter"], "left")
+    with_prev = join_prior_year(
+        per_quarter.where(F.col("revenue_year").isin(year - 1, year)),
+        ["service_type", "revenue_quarter"], "revenue_year",
+        "revenue_quarterly_total_amount", "prev_revenue_quarterly_total_amount")
+    joined = with_prev.where(F.col("revenue_year") == year)
     # Narrow both sums before dividing so the quotient keeps 14 decimals.
     ratio = growth_rate(F.col("revenue_quarterly_total_amount").cast("decimal(24,9)"),
                         F.col("prev_revenue_quarterly_total_amount").cast("decimal(24,9)"))
@@ -262,9 +262,8 @@ def yoy_monthly_trip_growth(spark: SparkSession, root: str) -> DataFrame:
     """Trips per service and month next to the same month a year earlier."""
     cur = monthly_trips_of(spark, root).select(
         "service_type", "pickup_year", "pickup_month", "trips")
-    prev = cur.select("service_type", (F.col("pickup_year") + 1).alias("pickup_year"),
-                      "pickup_month", F.col("trips").alias("prev_year_trips"))
-    return (cur.join(prev, ["service_type", "pickup_year", "pickup_month"], "left")
+    return (join_prior_year(cur, ["service_type", "pickup_month"], "pickup_year", "trips",
+                            "prev_year_trips")
             .select("service_type", "pickup_year", "pickup_month", "trips",
                     "prev_year_trips",
                     (F.col("trips") / F.col("prev_year_trips") - 1).alias("growth")))

@@ -20,6 +20,7 @@ from hackney import schemas
 from hackney.config import output_root, run_key
 from hackney.functions import calendar_month, calendar_year, replace_text
 from hackney.operators.joins import join_known_zones
+from hackney.operators.relational import union_services
 from hackney.plans import staging
 from hackney.sources import tables
 from hackney.sources.sinks import complete_output, materialize_table
@@ -49,8 +50,7 @@ def zone_dimension_of(zones: DataFrame) -> DataFrame:
 
 def fact_trips_of(green: DataFrame, yellow: DataFrame, dim: DataFrame) -> DataFrame:
     """Union the staged taxi feeds and add zones at both ends."""
-    tagged = (green.withColumn("service_type", F.lit("Green"))
-              .unionByName(yellow.withColumn("service_type", F.lit("Yellow"))))
+    tagged = union_services({"Green": green, "Yellow": yellow})
     return join_known_zones(tagged, dim).select(*FACT_COLUMNS)
 
 
