@@ -87,6 +87,7 @@ def _history_exists(spark: SparkSession, path: str) -> bool:
 
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a history table; with its schema given, no file footers are read."""
+    use_utc(spark)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 

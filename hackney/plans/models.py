@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney import schemas
-from hackney.config import output_root, run_key
+from hackney.config import output_root, run_key, use_utc
 from hackney.functions import calendar_month, calendar_year, replace_text
 from hackney.operators.joins import join_known_zones
 from hackney.operators.relational import union_services
@@ -137,6 +137,7 @@ def fact_table(spark: SparkSession, root: str) -> DataFrame:
     Carries ``pickup_year`` and ``pickup_month`` partition columns next
     to the 26 fact columns; filters on them prune whole months.
     """
+    use_utc(spark)
     path = fact_location(spark, root)
     if not complete_output(spark, path):
         build_fact_trips(spark, root)
@@ -145,6 +146,7 @@ def fact_table(spark: SparkSession, root: str) -> DataFrame:
 
 def fhv_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored for-hire trip table of ``root`` (built first if absent)."""
+    use_utc(spark)
     path = fhv_location(spark, root)
     if not complete_output(spark, path):
         build_dim_fhv_trips(spark, root)
