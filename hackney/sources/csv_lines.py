@@ -107,7 +107,7 @@ def parse_by_header(lines: DataFrame, wanted: Sequence[str] | None = None,
 def header_columns(lines: DataFrame) -> list[str]:
     """Column names across all headers, in first-seen order.
 
-    Only the header lines (one per file) reach the driver.
+    Only the header lines (one per file) reach the Spark driver.
     """
     rows = (header_lines(lines)
             .select(F.posexplode(F.split("_header", ",")).alias("pos", "name"))
@@ -124,7 +124,7 @@ def infer_text_types(parsed: DataFrame, columns: Sequence[str],
     plain decimals ``double``; with ``timestamps``, all
     ``yyyy-MM-dd HH:mm:ss`` texts ``timestamp``; no value at all
     ``double``; otherwise ``string``.  Only one row of flags reaches the
-    driver.
+    Spark driver.
     """
     aggs = []
     for i, c in enumerate(columns):

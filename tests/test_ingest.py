@@ -140,3 +140,31 @@ def test_convert_csv_files_on_disk(spark, scratch_dir):
     (r,) = spark.read.parquet(out).collect()
     assert (r.service, r.file_month, r.PULocationID, r.trip_type) == ("green", "2019-10", 7, 1)
     assert str(r.pickup_datetime) == "2019-10-01 08:00:00"
+
+
+def test_month_file_load_infers_declared_types(spark, sf001):
+    df = ingest.load_month_csv_to_database(spark, sf001)
+    expected = [
+        ("VendorID", "bigint"), ("lpep_pickup_datetime", "timestamp"),
+        ("lpep_dropoff_datetime", "timestamp"), ("store_and_fwd_flag", "string"),
+        ("RatecodeID", "bigint"), ("PULocationID", "bigint"), ("DOLocationID", "bigint"),
+        ("passenger_count", "bigint"), ("trip_distance", "double"), ("fare_amount", "double"),
+        ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"),
+        ("tolls_amount", "double"), ("ehail_fee", "double"), ("improvement_surcharge", "double"),
+        ("total_amount", "double"), ("payment_type", "bigint"), ("trip_type", "bigint"),
+        ("congestion_surcharge", "double")]
+    assert df.dtypes == expected
+    lines = spark.read.parquet(f"{sf001}/trip_csv_lines.parquet")
+    name = ingest.default_month_file(lines)
+    data = lines.where(f"file_name = '{name}' AND line_number > 1").select(
+        "line_number", "line").distinct()
+    assert df.count() == data.count()
+
+
+def test_inferred_scan_covers_both_services(spark, sf001):
+    df = ingest.scan_trip_csv_inferred(spark, sf001)
+    types = dict(df.dtypes)
+    assert types["lpep_pickup_datetime"] == "timestamp" and types["tpep_pickup_datetime"] == "timestamp"
+    assert types["PULocationID"] == "bigint" and types["fare_amount"] == "double"
+    lines = spark.read.parquet(f"{sf001}/trip_csv_lines.parquet").distinct()
+    assert df.count() == lines.where("line_number > 1").count()
