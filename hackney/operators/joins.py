@@ -16,16 +16,25 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Size decisions already taken in this process, by plan: a lookup read
+# again by a later job is not counted again.
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the lookup is unexpectedly large.  Beyond the bound the plain
-    DataFrame is returned and Spark plans a shuffle join.
+    when the lookup is unexpectedly large, and its outcome is remembered
+    for identical plans.  Beyond the bound the plain DataFrame is
+    returned and Spark plans a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def known_zones(zones: DataFrame) -> DataFrame:

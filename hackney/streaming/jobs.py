@@ -120,9 +120,22 @@ def land_trip_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, f"{base}/events")
 
 
+ROCKSDB_STATE_STORE = (
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def run_route_sessions(stream: DataFrame, table_path: str, checkpoint: str,
                        available_now: bool = False):
-    """Upsert closed route sessions (5 s watermark, 5 minute gap)."""
+    """Upsert closed route sessions (5 s watermark, 5 minute gap).
+
+    Open sessions live in the state store.  Unless the session already
+    names a provider, the RocksDB store is used: it keeps state on local
+    disk with only a cache in memory, so many open sessions do not fill
+    the executor heap.  The provider is recorded in the checkpoint.
+    """
+    spark = stream.sparkSession
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     decoded = decode_messages(stream)
     sessions = session_aggregate(session_events(decoded), SESSION_GAP, SESSION_WATERMARK)
 
