@@ -15,15 +15,22 @@ the batch, not the history.
 from __future__ import annotations
 
 import re
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney import schemas
-from hackney.config import output_root, run_key, use_utc
-from hackney.functions import parse_timestamp, row_fingerprint, timestamp_text_utc, to_nullable_int
+from hackney.config import code_key, output_root, run_key, use_utc
+from hackney.functions import (
+    parse_timestamp,
+    row_fingerprint,
+    scalar,
+    timestamp_text_utc,
+    to_nullable_int,
+)
 from hackney.operators.layout import partition_for_write
-from hackney.sources import csv_lines, tables
+from hackney.sources import csv_files, csv_lines, tables
 from hackney.sources.csv_files import typed_csv_columns
 from hackney.sources.sinks import append_to_table, materialize_table, path_exists, write_jdbc
 
@@ -126,8 +133,13 @@ def merge_new_rows(batch: DataFrame, history_path: str, days: DataFrame | None =
 
 
 def history_location(spark: SparkSession, root: str, service: str) -> str:
-    """History folder of ``service`` for the deliveries under ``root``."""
-    return f"{output_root(spark)}/{service}_trip_history/{run_key(root)}"
+    """History folder of ``service`` for the deliveries under ``root``.
+
+    Keyed by the input and by the code that types and fingerprints rows,
+    so a history is only ever extended by the same load logic.
+    """
+    code = code_key(schemas, scalar, csv_lines, csv_files, sys.modules[__name__])
+    return f"{output_root(spark)}/{service}_trip_history/{run_key(root, code)}"
 
 
 def ingest_csv_months(spark: SparkSession, lines: DataFrame, service: str,

@@ -13,12 +13,15 @@ zones never shuffles the trips.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney import schemas
-from hackney.config import output_root, run_key, use_utc
-from hackney.functions import calendar_month, calendar_year, replace_text
+from hackney.config import code_key, output_root, run_key, use_utc
+from hackney.functions import calendar_month, calendar_year, replace_text, scalar
+from hackney.operators import dedup, joins, relational
 from hackney.operators.joins import join_known_zones
 from hackney.operators.relational import union_services
 from hackney.plans import staging
@@ -95,12 +98,18 @@ FACT_PARTITIONS = ["service_type", "pickup_year", "pickup_month"]
 FHV_PARTITIONS = ["pickup_year", "pickup_month"]
 
 
+def _model_code() -> str:
+    return code_key(schemas, scalar, dedup, joins, relational, staging, sys.modules[__name__])
+
+
 def fact_location(spark: SparkSession, root: str) -> str:
-    return f"{output_root(spark)}/fact_trips/{run_key(root)}"
+    """Folder of the stored fact table built from ``root`` by this code."""
+    return f"{output_root(spark)}/fact_trips/{run_key(root, _model_code())}"
 
 
 def fhv_location(spark: SparkSession, root: str) -> str:
-    return f"{output_root(spark)}/dim_fhv_trips/{run_key(root)}"
+    """Folder of the stored for-hire table built from ``root`` by this code."""
+    return f"{output_root(spark)}/dim_fhv_trips/{run_key(root, _model_code())}"
 
 
 def _with_month(stored: DataFrame) -> DataFrame:
