@@ -240,11 +240,12 @@ def history_load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def convert_lines_to_parquet(lines: DataFrame) -> DataFrame:
     """Bind delivered lines by header name into one typed trip layout."""
-    header_names = csv_lines.header_columns(lines)
+    header_names, width = csv_lines.header_layout(lines)
     pick = next((c for c in header_names if c.endswith("pickup_datetime")), None)
     drop = next((c for c in header_names if c.endswith("dropoff_datetime")), None)
     wanted = sorted(set(header_names))
-    text = csv_lines.parse_by_header(csv_lines.file_lines(lines), wanted, keep=("file_name",))
+    text = csv_lines.parse_by_header(csv_lines.file_lines(lines), wanted, keep=("file_name",),
+                                     width=width)
     pickup_text = F.coalesce(*[F.col(c) for c in wanted if c.endswith("pickup_datetime")]) \
         if pick else F.lit(None)
     dropoff_text = F.coalesce(*[F.col(c) for c in wanted if c.endswith("dropoff_datetime")]) \
@@ -346,8 +347,8 @@ def load_file_frame(lines: DataFrame, file_name: str) -> DataFrame:
     values, and text otherwise.
     """
     one = csv_lines.file_lines(lines.where(F.col("file_name") == file_name))
-    names = csv_lines.header_columns(one)
-    text = csv_lines.parse_by_header(one, names, keep=())
+    names, width = csv_lines.header_layout(one)
+    text = csv_lines.parse_by_header(one, names, keep=(), width=width)
     infer = [n for n in names if n not in ("lpep_pickup_datetime", "lpep_dropoff_datetime")]
     types = csv_lines.infer_text_types(text, infer, timestamps=False)
     cols = []
@@ -404,8 +405,8 @@ def scan_trip_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
     """Delivered trip lines bound by header name, types inferred per column."""
     use_utc(spark)
     lines = csv_lines.file_lines(tables.read_csv_lines(spark, root))
-    names = csv_lines.header_columns(lines)
-    text = csv_lines.parse_by_header(lines, names, keep=("file_name",))
+    names, width = csv_lines.header_layout(lines)
+    text = csv_lines.parse_by_header(lines, names, keep=("file_name",), width=width)
     types = csv_lines.infer_text_types(text, names)
     cols = [F.col("file_name")]
     for n in names:

@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from hackney.functions.scalar import is_decimal_text, is_int_text, is_time_text
 from hackney.operators.joins import bounded_broadcast
 
-# Widest record parsed when binding by header names; extra fields are
-# surplus values and are ignored.
-MAX_FIELDS = 64
 
 
 def file_lines(lines: DataFrame) -> DataFrame:
@@ -80,13 +77,20 @@ def parse_positional(lines: DataFrame, columns: Sequence[str],
 
 def parse_by_header(lines: DataFrame, wanted: Sequence[str] | None = None,
                     keep: Sequence[str] = ("file_name", "line_number"),
-                    max_fields: int = MAX_FIELDS) -> DataFrame:
+                    width: int | None = None) -> DataFrame:
     """Bind each data line's fields by its file's header names.
 
     ``wanted`` lists the columns to return (NULL where a file's header
-    lacks them); by default every column named by some header is found
-    with ``header_columns`` first.  Values stay text.
+    lacks them); by default every column named by some header.  Lines are
+    parsed into as many fields as the widest header has (``width``, found
+    from the headers when not given); fields beyond it are surplus and
+    ignored.  Values stay text.
     """
+    if wanted is None or width is None:
+        names, found = header_layout(lines)
+        wanted = names if wanted is None else wanted
+        width = found if width is None else width
+    max_fields = max(width, 1)
     headers = bounded_broadcast(header_lines(lines))
     values = F.from_csv(F.col("line"), _generic_schema(max_fields))
     joined = (data_lines(lines).join(headers, "file_name", "inner")
@@ -94,8 +98,6 @@ def parse_by_header(lines: DataFrame, wanted: Sequence[str] | None = None,
                       values.alias("_r")))
     arr = F.array(*[F.col(f"_r.c{i}") for i in range(max_fields)])
     joined = joined.select(*keep, "_names", arr.alias("_vals"))
-    if wanted is None:
-        wanted = header_columns(lines)
     cols = []
     for name in wanted:
         pos = F.array_position(F.col("_names"), name)
@@ -104,16 +106,22 @@ def parse_by_header(lines: DataFrame, wanted: Sequence[str] | None = None,
     return joined.select(*keep, *cols)
 
 
-def header_columns(lines: DataFrame) -> list[str]:
-    """Column names across all headers, in first-seen order.
+def header_layout(lines: DataFrame) -> tuple[list[str], int]:
+    """Column names across all headers (first-seen order) and the widest header.
 
-    Only the header lines (one per file) reach the Spark driver.
+    Only one row per distinct header field reaches the Spark driver.
     """
     rows = (header_lines(lines)
             .select(F.posexplode(F.split("_header", ",")).alias("pos", "name"))
-            .groupBy("name").agg(F.min("pos").alias("pos"))
+            .groupBy("name").agg(F.min("pos").alias("pos"), F.max("pos").alias("last"))
             .orderBy("pos", "name").collect())
-    return [r.name for r in rows]
+    width = max((r["last"] for r in rows), default=-1) + 1
+    return [r.name for r in rows], width
+
+
+def header_columns(lines: DataFrame) -> list[str]:
+    """Column names across all headers, in first-seen order."""
+    return header_layout(lines)[0]
 
 
 def infer_text_types(parsed: DataFrame, columns: Sequence[str],
