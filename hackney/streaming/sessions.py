@@ -9,7 +9,7 @@ more than the gap.  ``event_hour`` is the session's first event time and
 Two executions share these semantics:
 
 * ``route_sessions`` for a whole topic read as a batch.  Sessions are
-  first found inside (route, day) blocks in parallel, then sessions that
+  first found inside (route, hour) blocks in parallel, then sessions that
   touch across block borders are merged, so a hot route does not put all
   of its events in one task.
 * ``session_aggregate`` for a stream: Spark's stateful ``session_window``
@@ -37,8 +37,15 @@ def session_events(decoded: DataFrame) -> DataFrame:
 
 
 def route_sessions(events: DataFrame, gap_seconds: int = GAP_SECONDS,
-                   block_seconds: int = 86_400) -> DataFrame:
-    """Sessions per route with event count, distance and tip sums (batch)."""
+                   block_seconds: int = 3_600) -> DataFrame:
+    """Sessions per route with event count, distance and tip sums (batch).
+
+    Level one finds sessions inside each (route, hour) block, so a task
+    holds at most one hour of one route.  Level two merges sessions that
+    continue across block borders; since sessions are separated by more
+    than the gap, a route has at most ``block_seconds / gap_seconds``
+    local sessions per block, so this step is small even for a hot route.
+    """
     t = F.unix_seconds("dropoff_timestamp")
     e = events.select(*ROUTE, t.alias("_t"), "trip_distance", "tip_amount")
     e = e.withColumn("_blk", F.call_function("div", F.col("_t"), F.lit(block_seconds)))
