@@ -129,6 +129,7 @@ def test_fingerprint_has_no_separator(spark):
 
 
 def test_message_numbers_decode_from_text_or_numbers(spark, scratch_dir):
+    # Made-up payloads; the last one is deliberately truncated JSON.
     payloads = ['{"passenger_count": "12"}', '{"passenger_count": 12}', '{"passenger_count": ""}',
                 '{"passenger_count": "one"}', '{"passenger_count": "1"']
     msgs = [dict(topic_partition=0, record_offset=i, payload=p,

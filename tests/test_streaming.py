@@ -60,6 +60,7 @@ def test_landing_resumes_without_duplicates(spark, scratch_dir):
     out = os.path.join(scratch_dir, "landed")
     ckpt = os.path.join(scratch_dir, "ckpt")
     _add_file(spark, src, "a", [_msg(0, 1000, 1), _msg(1, 1100, 1)])
+    # A made-up, deliberately truncated payload that must be set aside.
     bad = (0, 2, dt.datetime(2025, 3, 1, tzinfo=UTC), None, '{"lpep_pickup_datetime": "2019-')
     _add_file(spark, src, "b", [bad])
     for _ in range(2):
