@@ -76,13 +76,13 @@ GROUP BY z.zone ORDER BY trip_cnt ASC, z.zone ASC NULLS LAST LIMIT 3"""
 _RAW_TAXI = f"""(SELECT 'Green' AS service, {_G_PICKUP} AS pickup, payment_type,
                  congestion_surcharge FROM green_trips
                 UNION ALL
-                SELECT 'Yellow', CAST(tpep_pickup_datetime AS TIMESTAMP), payment_type,
+                SELECT 'Yellow', make_timestamp(epoch_us(tpep_pickup_datetime)), payment_type,
                  congestion_surcharge FROM yellow_trips)"""
 
 _RAW_PICKUPS = f"""(SELECT 'Green' AS service, {_G_PICKUP} AS pickup,
                     CAST(PULocationID AS BIGINT) AS loc FROM green_trips
                    UNION ALL
-                   SELECT 'Yellow', CAST(tpep_pickup_datetime AS TIMESTAMP),
+                   SELECT 'Yellow', make_timestamp(epoch_us(tpep_pickup_datetime)),
                     CAST(PULocationID AS BIGINT) FROM yellow_trips
                    UNION ALL
                    SELECT 'FHV', {_F_PICKUP}, CAST(PUlocationID AS BIGINT) FROM fhv_trips)"""
