@@ -127,3 +127,15 @@ SELECT topic_partition, record_offset, 'bad_number' FROM m
 WHERE ok AND ({_bad_int('PULocationID')} OR {_bad_int('DOLocationID')}
               OR {_bad_int('passenger_count')} OR {_bad_dec('trip_distance')}
               OR {_bad_dec('tip_amount')})"""
+
+# Positions of the message fields in the green CSV header (1-based).
+_GREEN_FIELD_POS = {"lpep_pickup_datetime": 2, "lpep_dropoff_datetime": 3, "PULocationID": 6,
+                    "DOLocationID": 7, "passenger_count": 8, "trip_distance": 9,
+                    "tip_amount": 13}
+
+PUBLISH_TRIP_EVENTS_SQL = """
+SELECT json_object({fields}) AS value
+FROM (SELECT string_split(line, ',') AS f
+      FROM (SELECT DISTINCT file_name, line_number, line FROM trip_csv_lines) l
+      WHERE file_name LIKE 'green_tripdata_2019-10%' AND line_number > 1) s""".format(
+    fields=", ".join(f"'{k}', coalesce(f[{i}], '')" for k, i in _GREEN_FIELD_POS.items()))

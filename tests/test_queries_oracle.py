@@ -93,3 +93,15 @@ def test_matches_reference_sql(spark, sf001, name, query, sql):
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, query, sql):
     assert_same_rows(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_published_messages_match_reference_sql(spark, sf001):
+    import json
+    from collections import Counter
+
+    from tests.oracle import duck_rows
+    got = Counter(json.dumps(json.loads(r.value), sort_keys=True)
+                  for r in jobs.publish_trip_events(spark, sf001).collect())
+    _, rows = duck_rows(T.PUBLISH_TRIP_EVENTS_SQL, sf001)
+    want = Counter(json.dumps(json.loads(v), sort_keys=True) for (v,) in rows)
+    assert got == want and sum(got.values()) > 0
