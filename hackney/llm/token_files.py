@@ -43,10 +43,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
 
     @F.arrow_udf("array<int>")
     def encode(split: pa.Array, whole: pa.Array) -> pa.Array:
-        found, first = held.value.encode(split, whole)
-        return pa.ListArray.from_arrays(
-            pa.array(first + np.arange(len(first)), pa.int32()),
-            pa.array(np.insert(found, first[1:], end_id), pa.int32()))
+        return held.value.encode(split, whole, end_id)
 
     return docs.withColumn(ids, encode(split, whole))
 

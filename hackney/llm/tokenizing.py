@@ -26,31 +26,40 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# Byte-level vocabularies write each byte as a letter: printable Latin-1
+# characters as themselves, the other bytes in turn from U+0100 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_LETTERS = {b: 0x100 + i for i, b in enumerate(sorted({*range(0x100)} - {*_PRINTED}))}
+
+
 class PreTokenEncoder:
-    """Token ids of pre-tokens: a fixed table first, then a cache, then the library.
+    """Token ids of pre-tokens: a fixed table first, then a cache, then the tokenizer.
 
-    It is broadcast with the table of ``frequent`` pre-tokens; each worker
-    fills a cache of its own, which it keeps from task to task.
+    It is made for byte-level BPE files.  It is broadcast with the table
+    of ``frequent`` pre-tokens; each worker fills a cache of its own, which
+    it keeps from task to task.
     """
 
     def __init__(self, path: str, frequent: list[str] = ()):
         with open(path, encoding="utf-8") as file:
             self.vocabulary = file.read()
+        self.frequent = list(frequent)
         self._start()
-        self.frequent = dict(zip(frequent, self._encode(frequent)))
 
     def _start(self) -> None:
         self.tokenizer = Tokenizer.from_str(self.vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache: dict[str, np.ndarray] = {}
+        self.number: dict[str, int] = {}  # of each known pre-token
+        self.flat, self.sizes = np.zeros(0, np.int32), np.zeros(0, int)
+        self._learn(self.frequent)
 
     def __getstate__(self):
         return self.vocabulary, self.frequent
 
     def __setstate__(self, state):
-        self.vocabulary, self.frequent = state
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks
+        self.vocabulary, self.frequent = state
         self._start()
 
     @property
@@ -58,54 +67,68 @@ class PreTokenEncoder:
         """Strings that the library recognises before it splits a text."""
         return [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in
-                self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+    def _learn(self, pre_tokens: list[str]) -> None:
+        tokenize = self.tokenizer.model.tokenize
+        found = [[t.id for t in tokenize(p.encode().decode("latin-1").translate(_LETTERS))]
+                 for p in pre_tokens]
+        self.number.update(zip(pre_tokens, range(len(self.sizes), len(self.sizes) + len(found))))
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, found), int, len(found)))
+        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(found), np.int32))
+
+    def _numbers(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The number of each pre-token, after learning those not yet known."""
+        codes = pre_tokens.dictionary_encode()
+        distinct = codes.dictionary.to_pylist()
+        new = [p for p in distinct if p not in self.number]
+        if len(self.number) + len(new) > len(self.frequent) + CACHE_SIZE:
+            kept = len(self.frequent)
+            self.sizes = self.sizes[:kept]
+            self.flat = self.flat[:self.sizes.sum()]
+            self.number = dict(zip(self.frequent, range(kept)))
+            new = [p for p in distinct if p not in self.number]
+        self._learn(new)
+        known = np.fromiter(map(self.number.__getitem__, distinct), int, len(distinct))
+        return known[codes.indices.to_numpy()]
+
+    def _whole(self, texts: pa.Array) -> list[tuple[int, list[int]]]:
+        """Place and ids of each text that the library takes as it is."""
+        places = np.flatnonzero(texts.is_valid()).tolist()
+        return [(i, self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids)
+                for i in places]
 
-    def ids(self, pre_tokens: list[str]) -> list[np.ndarray]:
-        """The ids of each of some distinct pre-tokens."""
-        new = [p for p in pre_tokens if p not in self.frequent and p not in self.cache]
-        if len(self.cache) + len(new) > CACHE_SIZE:
-            self.cache = {p: self.cache[p] for p in pre_tokens if p in self.cache}
-        self.cache.update(zip(new, self._encode(new)))
-        return [self.frequent[p] if p in self.frequent else self.cache[p] for p in pre_tokens]
-
-    def encode(self, split: pa.Array, whole: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of some texts, and where each text's begin.
+    def counts(self, split: pa.Array, whole: pa.Array) -> np.ndarray:
+        """The number of tokens of each text.
 
         ``split`` lists a text's pre-tokens, or is NULL where ``whole`` has
         the text itself.
         """
-        codes = split.flatten().dictionary_encode()
-        known = self.ids(codes.dictionary.to_pylist())
-        codes = codes.indices.to_numpy()
-        unsplit = np.flatnonzero(whole.is_valid())
-        known += chain.from_iterable(
-            self._encode([whole[i].as_py()]) for i in unsplit.tolist())
-        # A text that was not split counts as one more pre-token.
-        counts = split.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(int)
-        codes = np.insert(codes, np.cumsum(counts)[unsplit],
-                          np.arange(len(known) - len(unsplit), len(known)))
-        counts[unsplit] += 1
-        sizes = np.fromiter(map(len, known), int, len(known))
-        begin = np.cumsum(sizes) - sizes
-        taken = sizes[codes]
-        ends = np.cumsum(taken)
-        place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin[codes] - ends + taken, taken)
-        flat = np.concatenate([np.zeros(0, np.int32), *known])
-        first = np.append(0, ends)[np.append(0, np.cumsum(counts))]
-        return flat[place], first
-
-    def counts(self, split: pa.Array, whole: pa.Array) -> np.ndarray:
-        """The number of tokens of each text."""
-        codes = split.flatten().dictionary_encode()
-        sizes = np.fromiter(map(len, self.ids(codes.dictionary.to_pylist())), int)
-        total = np.append(0, np.cumsum(sizes[codes.indices.to_numpy()]))
-        lengths = split.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        out = np.diff(total[np.append(0, np.cumsum(lengths, dtype=int))])
-        for i in np.flatnonzero(whole.is_valid()).tolist():
-            out[i] = len(self._encode([whole[i].as_py()])[0])
-        return out
+        numbers = self._numbers(split.flatten())
+        total = np.append(0, np.cumsum(self.sizes[numbers]))
+        counts = np.diff(total[_borders(split)])
+        for i, ids in self._whole(whole):
+            counts[i] = len(ids)
+        return counts
+
+    def encode(self, split: pa.Array, whole: pa.Array, end_id: int) -> pa.Array:
+        """The ids of each text, closed by ``end_id``; arguments as in ``counts``."""
+        numbers = self._numbers(split.flatten())
+        sizes = self.sizes[numbers]
+        total = np.append(0, np.cumsum(sizes))
+        begin = np.cumsum(self.sizes) - self.sizes
+        ids = self.flat[np.arange(total[-1]) + np.repeat(begin[numbers] - total[:-1], sizes)]
+        borders = total[_borders(split)]
+        for i, own in reversed(self._whole(whole)):
+            ids = np.insert(ids, borders[i], own)
+            borders[i + 1:] += len(own)
+        return pa.ListArray.from_arrays(
+            pa.array(borders + np.arange(len(borders)), pa.int32()),
+            pa.array(np.insert(ids, borders[1:], end_id), pa.int32()))
+
+
+def _borders(lists: pa.Array) -> np.ndarray:
+    """Where each list begins among all elements, and where the last one ends."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.append(0, np.cumsum(sizes, dtype=int))
 
 
 def split_or_whole(text: Column, pattern: str, odd: str, special: list[str],
