@@ -22,24 +22,27 @@ BLOCK_ROWS = 1000
 
 def deal_buckets(rows: DataFrame, bucket: str = "bucket",
                  block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``rows`` ordered by ``pairing``, which holds rows to compare with each other.
+    """``rows`` with a column ``pairing`` that is equal for rows to compare.
 
-    Buckets of one row are left out.  Of two blocks that meet, only rows
-    of different ``block`` are to be compared, as each block also meets
-    itself.
+    Buckets of one row are left out.  A bucket of several blocks has a
+    pairing for each block and for each two blocks; in the latter, where
+    ``across`` is true, only rows of different ``block`` are still to be
+    compared.
     """
-    blocks = F.ceil(F.count("*").over(Window.partitionBy(bucket)) / F.lit(block_rows))
-    shared = (rows.withColumns({"_size": F.count("*").over(Window.partitionBy(bucket)),
-                                "_blocks": blocks})
-              .where(F.col("_size") > 1))
-    own = F.when(F.col("_blocks") == 1, F.lit(0)).otherwise(
-        F.floor(F.rand(7) * F.col("_blocks")).cast("int"))
-    met = (shared.withColumn("block", own)
-           .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks").cast("int") - 1)))
-           .withColumn("pairing", F.xxhash64(bucket, F.least("block", "_other"),
-                                             F.greatest("block", "_other"))))
-    return (met.drop("_size", "_blocks", "_other").repartition("pairing")
-            .sortWithinPartitions("pairing"))
+    shared = rows.withColumn(
+        "_size", F.count("*").over(Window.partitionBy(bucket))).where("_size > 1")
+    blocks = F.ceil(F.col("_size") / block_rows).cast("int")
+    own = F.when(blocks == 1, 0).otherwise(F.floor(F.rand(7) * blocks)).cast("int")
+    return (shared.withColumns({"block": own, "_blocks": blocks})
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+            .withColumns({"across": F.col("block") != F.col("_other"), "pairing": F.xxhash64(
+                bucket, F.least("block", "_other"), F.greatest("block", "_other"))})
+            .drop("_size", "_blocks", "_other"))
+
+
+def bring_together(dealt: DataFrame) -> DataFrame:
+    """``dealt`` with the rows of each pairing next to each other in one partition."""
+    return dealt.repartition("pairing").sortWithinPartitions("pairing")
 
 
 def whole_pairings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -113,7 +113,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     postings = classes.select("id", "fingerprint", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")))
         for i, m in enumerate(signed)])).alias("bucket"))
-    links = linking.deal_buckets(postings).mapInArrow(_linked(max_bits), "id long, linked long")
+    links = linking.bring_together(linking.deal_buckets(postings)).mapInArrow(
+        _linked(max_bits), "id long, linked long")
     components = linking.connected_components(links)
     named = classes.join(components, "id", "left").select(
         "fingerprint", F.coalesce("component_id", "id").alias("component_id"))
