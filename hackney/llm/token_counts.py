@@ -17,7 +17,7 @@ from hackney.llm.tokenizing import PreTokenEncoder, split_or_whole, tokenizer_fi
 from hackney.sources.tables import scan_parquet, table_path
 
 # How byte-level BPE vocabularies of this kind split texts.
-PRE_TOKEN = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PRE_TOKEN = (r"(?U) ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Characters that are newer than the running Java's Unicode tables.
 UNASSIGNED = r"\p{Cn}"
@@ -34,9 +34,10 @@ def frequent_pre_tokens(pre_tokens: DataFrame, most: int = FREQUENT,
     sketches = (pre_tokens.select(F.explode("split").alias("piece"))
                 .groupBy((F.spark_partition_id() % MERGES).alias("merge"))
                 .agg(F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("sketch")))
-    top = sketches.agg(F.expr(
+    # Grouped, as an aggregate of all rows would also merge sketches of empty partitions.
+    top = sketches.groupBy(F.lit(0)).agg(F.expr(
         f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"))
-    return [item["item"] for item in (top.first()["top"] or [])]
+    return [item["item"] for row in top.collect() for item in row["top"] or []]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", counted: str = "n_tokens",

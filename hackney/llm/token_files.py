@@ -21,7 +21,7 @@ from hackney.llm.tokenizing import PreTokenEncoder, split_or_whole, tokenizer_fi
 from hackney.sources.tables import scan_parquet, table_path
 
 # How the vocabulary splits lower-cased texts.
-PRE_TOKEN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+PRE_TOKEN = r"(?U)\p{L}+|'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+"
 
 # Beyond Latin letters and common punctuation, the library normalises texts itself.
 UNUSUAL = r"[^\x00-įı-˿‐-‧‰-⁞₠-₿]"
