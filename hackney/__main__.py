@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,9 @@ def main(argv: list[str] | None = None) -> None:
         result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
+    # A report of data tests fails the run once all of them have reported.
+    if {"test", "status"} <= set(result.columns) and result.where("status = 'error'").count():
+        sys.exit("data tests failed")
 
 
 if __name__ == "__main__":

@@ -45,16 +45,3 @@ def run_key(*parts: str) -> str:
     """Short stable digest naming per-input state folders."""
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
-
-def code_key(*modules) -> str:
-    """Digest of the source of ``modules``.
-
-    Stored tables that are reused across jobs are keyed by it, so a change
-    to the code that builds them starts a new table instead of reading
-    one built by other logic.
-    """
-    digest = hashlib.sha1()
-    for module in modules:
-        with open(module.__file__, "rb") as fh:
-            digest.update(fh.read())
-    return digest.hexdigest()[:16]

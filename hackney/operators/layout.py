@@ -11,12 +11,15 @@ list: days or months, not rows) to spread each value over
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hackney.operators.joins import bounded_broadcast
+
 ROWS_PER_FILE = 2_000_000
 
 
@@ -32,16 +35,10 @@ def partition_for_write(df: DataFrame, keys: Sequence[str], sizes: DataFrame,
     # all small key values into one task, which would write every file
     # serially.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [(tuple(r[k] for k in keys), math.ceil(r["n"] / rows_per_file))
-           for r in sizes.where(F.col("n") > rows_per_file).collect()]
-    if not hot:
-        return df.repartition(tasks, *[F.col(k) for k in keys])
-    splits = F.lit(1)
-    for values, k in hot:
-        match = None
-        for key, v in zip(keys, values):
-            cond = F.col(key).eqNullSafe(F.lit(v))
-            match = cond if match is None else match & cond
-        splits = F.when(match, F.lit(k)).otherwise(splits)
-    salt = F.pmod(F.xxhash64(spread_by), splits)
-    return df.repartition(tasks, *[F.col(k) for k in keys], salt)
+    split = sizes.select(*[F.col(k).alias(f"_{k}") for k in keys],
+                         F.ceil(F.col("n") / rows_per_file).alias("_splits"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return (df.join(bounded_broadcast(split), same, "left")
+            .repartition(tasks, *[F.col(k) for k in keys],
+                         F.pmod(F.xxhash64(spread_by), F.coalesce("_splits", F.lit(1))))
+            .select(*[F.col(f"`{c}`") for c in df.columns]))

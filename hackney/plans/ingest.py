@@ -15,24 +15,32 @@ the batch, not the history.
 from __future__ import annotations
 
 import re
-import sys
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney import schemas
-from hackney.config import code_key, output_root, run_key, use_utc
+from hackney.config import output_root, run_key, use_utc
 from hackney.functions import (
     parse_timestamp,
     row_fingerprint,
-    scalar,
     timestamp_text_utc,
     to_nullable_int,
 )
+from hackney.operators.joins import bounded_broadcast
 from hackney.operators.layout import partition_for_write
-from hackney.sources import csv_files, csv_lines, tables
+from hackney.sources import csv_lines, tables
 from hackney.sources.csv_files import typed_csv_columns
-from hackney.sources.sinks import append_to_table, materialize_table, path_exists, write_jdbc
+from hackney.sources.sinks import (
+    append_to_table,
+    complete_output,
+    input_state,
+    materialize_table,
+    path_exists,
+    publish_folder,
+    write_jdbc,
+)
 
 FINGERPRINT_COLUMNS = {
     "green": ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime",
@@ -45,7 +53,7 @@ FINGERPRINT_COLUMNS = {
 def service_files(lines: DataFrame, service: str) -> DataFrame:
     """Distinct lines of the files named ``<service>_tripdata_*``."""
     return csv_lines.file_lines(
-        lines.where(F.col("file_name").startswith(f"{service}_tripdata_")))
+        lines.where(csv_lines.base_name("file_name").startswith(f"{service}_tripdata_")))
 
 
 def parse_typed(lines: DataFrame, service: str, keep=("file_name", "line_number")) -> DataFrame:
@@ -61,7 +69,11 @@ def parse_trip_csv_typed(spark: SparkSession, root: str, service: str = "green")
 
 
 def stamp_lineage(typed: DataFrame, service: str) -> DataFrame:
-    """Prepend ``unique_row_id`` and ``filename``; append ``pickup_date``."""
+    """Prepend ``unique_row_id`` and ``filename``; append ``pickup_date`` and ``_file``.
+
+    ``_file`` is the file's full name, as ``x.csv`` and ``x.csv.gz`` are
+    two files though both are stored as ``x.csv``.
+    """
     pickup = schemas.TIME_COLUMNS[service][0]
     parts = []
     for c in FINGERPRINT_COLUMNS[service]:
@@ -70,7 +82,7 @@ def stamp_lineage(typed: DataFrame, service: str) -> DataFrame:
         row_fingerprint(*parts).alias("unique_row_id"),
         csv_lines.base_name("file_name").alias("filename"),
         *schemas.CSV_COLUMNS[service],
-        F.to_date(pickup).alias("pickup_date"))
+        F.to_date(pickup).alias("pickup_date"), F.col("file_name").alias("_file"))
 
 
 def first_file_rows(stamped: DataFrame) -> DataFrame:
@@ -82,21 +94,24 @@ def first_file_rows(stamped: DataFrame) -> DataFrame:
     fingerprint shared by many rows does not land in one task.
     """
     first = (stamped.groupBy("unique_row_id")
-             .agg(F.min("filename").alias("_first_file")))
+             .agg(F.min("_file").alias("_first_file")))
     return (stamped.join(first, "unique_row_id", "inner")
-            .where(F.col("filename") == F.col("_first_file"))
-            .drop("_first_file"))
+            .where(F.col("_file") == F.col("_first_file"))
+            .drop("_first_file", "_file"))
 
 
 def _history_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
+    return complete_output(spark, f"{path}/load=0")
 
 
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a history table; with its schema given, no file footers are read."""
+    """Read a history table; with its schema given, no file footers are read.
+
+    It consists of one folder for each load that added rows.
+    """
     use_utc(spark)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(path).drop("load")
 
 
 def merge_new_rows(batch: DataFrame, history_path: str, days: DataFrame | None = None) -> None:
@@ -105,41 +120,45 @@ def merge_new_rows(batch: DataFrame, history_path: str, days: DataFrame | None =
     Rows whose ``unique_row_id`` the history already holds are skipped;
     nothing is ever updated.  ``days`` gives one row per batch row with its
     ``pickup_date`` (a cheap projection of the batch's source; default the
-    batch itself).  Its per-day counts, a list bounded by the number of
-    days, decide which history partitions the anti-join reads and how
-    many tasks write each day, so a day holding a large share of the
-    batch is written in parallel.
+    batch itself).  Its per-day counts decide which history partitions
+    the anti-join reads and how many tasks write each day, so a day
+    holding a large share of the batch is written in parallel.
+
+    The new rows become visible all at once, when they are complete; what
+    an interrupted load has written is never read.
     """
     spark = batch.sparkSession
     if days is None:
         days = batch.select("pickup_date")
     sizes = days.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("n"))
-    if _history_exists(spark, history_path):
-        day_list = [r[0] for r in sizes.select("pickup_date").collect()]
-        known = [d for d in day_list if d is not None]
-        cond = F.col("pickup_date").isin(known)
-        if len(known) < len(day_list):
-            cond = cond | F.col("pickup_date").isNull()
-        existing = (read_history(spark, history_path, batch.schema).where(cond)
-                    .select(F.col("unique_row_id").alias("_rid"),
-                            F.col("pickup_date").alias("_pd")))
-        batch = batch.join(
-            existing,
-            (F.col("unique_row_id") == F.col("_rid"))
-            & F.col("pickup_date").eqNullSafe(F.col("_pd")),
-            "left_anti")
-    out = partition_for_write(batch, ["pickup_date"], sizes, F.col("unique_row_id"))
-    out.write.mode("append").partitionBy("pickup_date").parquet(history_path)
+    while True:
+        load = 0
+        while path_exists(spark, f"{history_path}/load={load}"):
+            load += 1
+        new = batch
+        if load:
+            existing = (read_history(spark, history_path, batch.schema)
+                        .join(bounded_broadcast(sizes.select(F.col("pickup_date").alias("_day"))),
+                              F.col("pickup_date").eqNullSafe(F.col("_day")), "left_semi")
+                        .select(F.col("unique_row_id").alias("_rid"),
+                                F.col("pickup_date").alias("_pd")))
+            new = batch.join(
+                existing,
+                (F.col("unique_row_id") == F.col("_rid"))
+                & F.col("pickup_date").eqNullSafe(F.col("_pd")),
+                "left_anti")
+        # Names with a leading _ are no part of the table.
+        work = f"{history_path}/_work/{uuid4().hex}"
+        (partition_for_write(new, ["pickup_date"], sizes, F.col("unique_row_id"))
+         .write.partitionBy("pickup_date").parquet(work))
+        # Another session may have added rows meanwhile; these count as held then.
+        if publish_folder(spark, work, f"{history_path}/load={load}"):
+            return
 
 
 def history_location(spark: SparkSession, root: str, service: str) -> str:
-    """History folder of ``service`` for the deliveries under ``root``.
-
-    Keyed by the input and by the code that types and fingerprints rows,
-    so a history is only ever extended by the same load logic.
-    """
-    code = code_key(schemas, scalar, csv_lines, csv_files, sys.modules[__name__])
-    return f"{output_root(spark)}/{service}_trip_history/{run_key(root, code)}"
+    """History folder of ``service`` for the deliveries under ``root``."""
+    return f"{output_root(spark)}/{service}_trip_history/{run_key(root)}"
 
 
 def ingest_csv_months(spark: SparkSession, lines: DataFrame, service: str,
@@ -176,13 +195,20 @@ def ingest_yellow_csv_months(spark: SparkSession, root: str,
 
 
 def histories(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The green and yellow histories of ``root``, loading them if absent."""
+    """The green and yellow histories of ``root``, with all files delivered so far.
+
+    Deliveries that have not changed since the last load are not read again.
+    """
     out = {}
+    delivered = input_state(spark, tables.table_path(root, tables.CSV_LINES))
     for service, load in (("green", ingest_green_csv_months),
                           ("yellow", ingest_yellow_csv_months)):
         path = history_location(spark, root, service)
-        out[service] = read_history(spark, path) if _history_exists(spark, path) \
-            else load(spark, root)
+        mark = f"{path}/_loaded/{delivered}"
+        if not complete_output(spark, mark):
+            load(spark, root)
+            spark.range(0).write.mode("overwrite").parquet(mark)
+        out[service] = read_history(spark, path)
     return out
 
 
@@ -334,7 +360,7 @@ def table_name_for(file_name: str) -> str:
 
 def default_month_file(lines: DataFrame, service: str = "green", month: str = "2019-10") -> str:
     """Lowest file name of one service and month."""
-    row = (lines.where(F.col("file_name").startswith(f"{service}_tripdata_{month}"))
+    row = (lines.where(csv_lines.base_name("file_name").startswith(f"{service}_tripdata_{month}"))
            .agg(F.min("file_name").alias("f")).first())
     return row.f
 
@@ -379,7 +405,7 @@ def load_month_csv_to_database(spark: SparkSession, root: str, file_name: str |
         return spark.read.jdbc(url, f'"{name}"', properties=properties or {})
     # Catalog names allow letters, digits and '_' only.
     catalog_name = re.sub(r"[^A-Za-z0-9_]", "_", name)
-    return materialize_table(frame, catalog_name, path=f"{output_root(spark)}/{catalog_name}")
+    return materialize_table(frame, catalog_name)
 
 
 # --- Parquet append and the zone lookup ---------------------------------

@@ -13,20 +13,17 @@ zones never shuffles the trips.
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney import schemas
-from hackney.config import code_key, output_root, run_key, use_utc
-from hackney.functions import calendar_month, calendar_year, replace_text, scalar
-from hackney.operators import dedup, joins, relational
+from hackney.config import output_root, run_key, use_utc
+from hackney.functions import calendar_month, calendar_year, replace_text
 from hackney.operators.joins import join_known_zones
 from hackney.operators.relational import union_services
 from hackney.plans import staging
 from hackney.sources import tables
-from hackney.sources.sinks import complete_output, materialize_table
+from hackney.sources.sinks import complete_build, input_state, materialize_table
 
 FACT_COLUMNS = [
     "tripid", "vendorid", "service_type", "ratecodeid", "pickup_locationid",
@@ -98,18 +95,22 @@ FACT_PARTITIONS = ["service_type", "pickup_year", "pickup_month"]
 FHV_PARTITIONS = ["pickup_year", "pickup_month"]
 
 
-def _model_code() -> str:
-    return code_key(schemas, scalar, dedup, joins, relational, staging, sys.modules[__name__])
+# Part of the stored tables' location: raise it when their rows change in meaning.
+MODEL_VERSION = "2"
+
+
+def _location(spark: SparkSession, root: str, table: str, feeds: list[str]) -> str:
+    """Folder for builds of ``table`` from the feeds' present files."""
+    state = input_state(spark, *[tables.table_path(root, f) for f in [*feeds, tables.ZONES]])
+    return f"{output_root(spark)}/{table}/{run_key(root, state, MODEL_VERSION)}"
 
 
 def fact_location(spark: SparkSession, root: str) -> str:
-    """Folder of the stored fact table built from ``root`` by this code."""
-    return f"{output_root(spark)}/fact_trips/{run_key(root, _model_code())}"
+    return _location(spark, root, "fact_trips", [tables.GREEN, tables.YELLOW])
 
 
 def fhv_location(spark: SparkSession, root: str) -> str:
-    """Folder of the stored for-hire table built from ``root`` by this code."""
-    return f"{output_root(spark)}/dim_fhv_trips/{run_key(root, _model_code())}"
+    return _location(spark, root, "dim_fhv_trips", [tables.FHV])
 
 
 def _with_month(stored: DataFrame) -> DataFrame:
@@ -141,22 +142,22 @@ def build_dim_fhv_trips(spark: SparkSession, root: str,
 
 
 def fact_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored fact table of ``root`` (built first if absent).
+    """The stored fact table of ``root``, built first if its feeds have changed.
 
     Carries ``pickup_year`` and ``pickup_month`` partition columns next
     to the 26 fact columns; filters on them prune whole months.
     """
     use_utc(spark)
     path = fact_location(spark, root)
-    if not complete_output(spark, path):
+    if complete_build(spark, path) is None:
         build_fact_trips(spark, root)
-    return _with_month(spark.read.parquet(path))
+    return _with_month(spark.read.parquet(complete_build(spark, path)))
 
 
 def fhv_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored for-hire trip table of ``root`` (built first if absent)."""
+    """The stored for-hire trip table of ``root``, built first if its feeds have changed."""
     use_utc(spark)
     path = fhv_location(spark, root)
-    if not complete_output(spark, path):
+    if complete_build(spark, path) is None:
         build_dim_fhv_trips(spark, root)
-    return _with_month(spark.read.parquet(path)).select(*DIM_FHV_COLUMNS)
+    return _with_month(spark.read.parquet(complete_build(spark, path))).select(*DIM_FHV_COLUMNS)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.config import output_root
+from hackney.config import output_root, run_key
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -32,20 +35,74 @@ def materialize_table(df: DataFrame, name: str,
                       path: str | None = None) -> DataFrame:
     """Replace table ``name`` with the rows of ``df`` and return the table.
 
-    The table is stored as Parquet at ``path`` (default: under the
-    session's warehouse folder) and registered in the catalog, so later
-    jobs read it back instead of recomputing its lineage.
+    Every build is written to a new folder under ``path`` (default: under
+    the session's warehouse folder), and the catalog's table then points
+    to it.  Earlier builds stay, as other sessions may be reading them.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").option(
-        "path", path or table_location(spark, name))
+    build = f"{path or table_location(spark, name)}/{uuid4().hex}"
+    writer = df.write
     if partition_by:
         # Adaptive execution splits a large partition value over several
         # tasks and packs small ones together.
-        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option(
-            "path", path or table_location(spark, name)).partitionBy(*partition_by)
-    writer.format("parquet").saveAsTable(name)
-    return spark.table(name)
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.parquet(build)
+    try:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, path=build, source="parquet")
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
+    except AnalysisException as e:
+        # Another session has named a build of its own at the same moment.
+        if e.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
+    return spark.read.parquet(build)
+
+
+def complete_build(spark: SparkSession, path: str) -> str | None:
+    """A finished build under ``path``; interrupted ones do not count."""
+    if not path_exists(spark, path):
+        return None
+    return next((b for b in sorted(_children(spark, path)) if complete_output(spark, b)), None)
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    folder, fs = _file_system(spark, path)
+    return [f.getPath().toString() for f in fs.listStatus(folder)]
+
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """A key for the files at ``paths``: it changes when files are added or changed."""
+    found = []
+    for path in paths:
+        folder, fs = _file_system(spark, path)
+        files = fs.listFiles(folder, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return run_key(*sorted(found))
+
+
+def publish_folder(spark: SparkSession, work: str, path: str) -> bool:
+    """Move the finished folder ``work`` to ``path``; false if ``path`` is taken."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs
+    source, target = fs.Path(work), fs.Path(path)
+    files = fs.FileContext.getFileContext(
+        source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(fs.Options.Rename, 0)
+    try:
+        files.rename(source, target, options)
+    except Py4JJavaError:
+        if path_exists(spark, path):
+            return False
+        raise
+    return True
 
 
 def rewrite_parquet(df: DataFrame, path: str, files: int = 4) -> None:
@@ -57,18 +114,23 @@ def rewrite_parquet(df: DataFrame, path: str, files: int = 4) -> None:
 
 
 def append_to_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Append ``df`` to table ``name`` (created if absent), nothing deduplicated.
+    """Append ``df`` to table ``name``, nothing deduplicated.
 
+    A table that the catalog knows keeps its own location.  One that it
+    does not know is created at ``path``, with the rows that are there.
     Returns one row: ``rows_added`` and the table's new ``table_rows``.
     """
     spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        path = path or table_location(spark, name)
+        if not path_exists(spark, path):
+            df.limit(0).write.parquet(path)
+        spark.catalog.createTable(name, path=path, source="parquet")
     added = df.count()
-    (df.write.mode("append").format("parquet")
-       .option("path", path or table_location(spark, name)).saveAsTable(name))
+    df.select(*spark.table(name).columns).write.insertInto(name)
     spark.catalog.refreshTable(name)
-    total = spark.table(name).count()
     return spark.createDataFrame(
-        [(added, total)], "rows_added bigint, table_rows bigint")
+        [(added, spark.table(name).count())], "rows_added bigint, table_rows bigint")
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",

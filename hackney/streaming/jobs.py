@@ -28,8 +28,14 @@ from pyspark.sql import functions as F
 from hackney import schemas
 from hackney.config import checkpoint_root, output_root, run_key, use_utc
 from hackney.sources import csv_lines, tables
+from hackney.sources.sinks import path_exists
 from hackney.streaming.decode import decode_columns, decode_messages, with_parsed_payload
-from hackney.streaming.sessions import SESSION_KEY, session_aggregate, session_events
+from hackney.streaming.sessions import (
+    SESSION_KEY,
+    session_aggregate,
+    session_events,
+    topic_sessions,
+)
 
 TRIGGER_INTERVAL = "10 seconds"
 LANDING_WATERMARK = "15 seconds"
@@ -100,7 +106,12 @@ def run_landing(stream: DataFrame, table_path: str, rejects_path: str, checkpoin
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*LANDED_COLUMNS)
+    """The landed messages; none if no message could be decoded yet."""
+    none = spark.createDataFrame([], schemas.TRIP_MESSAGES)
+    landed = with_parsed_payload(none).select(*decode_columns()).select(*LANDED_COLUMNS)
+    if not path_exists(spark, table_path):
+        return landed
+    return spark.read.schema(landed.schema).parquet(table_path).select(*LANDED_COLUMNS)
 
 
 def land_trip_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -148,12 +159,36 @@ def run_route_sessions(stream: DataFrame, table_path: str, checkpoint: str,
 
 def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed session table: the latest write of each key wins."""
-    rows = spark.read.parquet(table_path)
+    none = decode_messages(spark.createDataFrame([], schemas.TRIP_MESSAGES))
+    columns = session_aggregate(none, SESSION_GAP, SESSION_WATERMARK).schema
+    rows = spark.read.schema(columns.add("batch_id", "long")).parquet(table_path)
     w = Window.partitionBy(*[F.col(c) for c in SESSION_KEY]).orderBy(F.col("batch_id").desc())
     return (rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
             .select(*SESSION_KEY, "session_duration", "num_hits"))
 
 
+def route_sessions_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Run the session stream over the topic until caught up; return all sessions.
+
+    Closed sessions are upserted into the keyed table, and a rerun resumes
+    from the checkpoint.  Sessions that are still open at the end of the
+    topic stay open in the stream, so that later events can extend them;
+    the result adds them as they stand.
+    """
+    source = tables.table_path(root, tables.MESSAGES)
+    table = f"{output_root(spark)}/route_sessions/{run_key(source)}"
+    checkpoint = f"{checkpoint_root(spark)}/route_sessions/{run_key(source, table)}"
+    run_route_sessions(read_trip_stream(spark, source), table, checkpoint,
+                       available_now=True).awaitTermination()
+    every = topic_sessions(spark, root).select(*SESSION_KEY, "session_duration")
+    if not path_exists(spark, table):
+        return every
+    closed = read_sessions(spark, table).select(*SESSION_KEY, "session_duration")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in SESSION_KEY]
+    still_open = every.alias("a").join(closed.alias("b"), same, "left_anti")
+    return closed.unionByName(still_open)
+
+
 # --- export to the topic -----------------------------------------------
 
 def trip_messages_from_lines(lines: DataFrame, month: str = "2019-10") -> DataFrame:
@@ -163,7 +198,7 @@ def trip_messages_from_lines(lines: DataFrame, month: str = "2019-10") -> DataFr
     an empty field the empty string.  Fields a header lacks are left out.
     """
     month_lines = csv_lines.file_lines(
-        lines.where(F.col("file_name").startswith(f"green_tripdata_{month}")))
+        lines.where(csv_lines.base_name("file_name").startswith(f"green_tripdata_{month}")))
     text = csv_lines.parse_by_header(month_lines, schemas.MESSAGE_FIELDS, keep=("file_name",))
     headers = csv_lines.header_lines(month_lines).select(
         "file_name", F.split("_header", ",").alias("_names"))

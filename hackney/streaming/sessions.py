@@ -87,11 +87,6 @@ def topic_sessions(spark: SparkSession, root: str) -> DataFrame:
     return route_sessions(session_events(decode_messages(tables.read_trip_messages(spark, root))))
 
 
-def route_sessions_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed session table after the whole topic, all sessions closed."""
-    return topic_sessions(spark, root).select(*SESSION_KEY, "session_duration")
-
-
 def route_session_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Route sessions with their event count, distance and tip sums."""
     return topic_sessions(spark, root).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hackney.functions import nanos_to_timestamp, row_fingerprint, timestamp_text_utc
 from hackney.plans import marts, models, quality, reports, staging
 from hackney.plans.quality import DataTestError
+from hackney.streaming import jobs
 from tests.conftest import data_dir
 from tests.tables import fhv, green, make_root, ns, yellow
 
@@ -154,5 +155,5 @@ def test_sessions_merge_within_gap(spark, scratch_dir):
     from hackney.streaming import sessions
     got = sorted((r.event_hour.timestamp() if r.event_hour.tzinfo else
                   r.event_hour.replace(tzinfo=dt.timezone.utc).timestamp(), r.session_duration)
-                 for r in sessions.route_sessions_upsert(spark, root).collect())
+                 for r in jobs.route_sessions_upsert(spark, root).collect())
     assert got == [(1000, 600), (1601, 300)]

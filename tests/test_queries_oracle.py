@@ -76,7 +76,7 @@ CASES = [
      T.UNPARSEABLE_TRIP_MESSAGES_SQL),
     ("message_disorder_by_partition", decode.message_disorder_by_partition,
      T.MESSAGE_DISORDER_BY_PARTITION_SQL),
-    ("route_sessions_upsert", sessions.route_sessions_upsert, T.ROUTE_SESSIONS_UPSERT_SQL),
+    ("route_sessions_upsert", jobs.route_sessions_upsert, T.ROUTE_SESSIONS_UPSERT_SQL),
     ("route_session_event_counts", sessions.route_session_event_counts,
      T.ROUTE_SESSION_EVENT_COUNTS_SQL),
     ("land_trip_stream", jobs.land_trip_stream, T.LAND_TRIP_STREAM_SQL),

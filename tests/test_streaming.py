@@ -85,3 +85,17 @@ def test_batch_sessions_match_across_day_blocks(spark):
     (s,) = sessions.route_sessions(events).collect()
     assert s.num_hits == 5 and s.session_duration == 800 + 300
     assert s.total_distance == 5.0
+
+
+def test_topic_without_decodable_messages_lands_nothing(spark, scratch_dir):
+    import datetime as dt
+
+    from tests.conftest import data_dir
+    from tests.tables import make_root
+
+    # Deliberately broken payload, made up for the test.
+    root = make_root(spark, scratch_dir, data_dir(), messages=[dict(
+        topic_partition=0, record_offset=0, payload="{broken",
+        publish_time=dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc))])
+    landed = jobs.land_trip_stream(spark, root)
+    assert landed.columns == schemas.MESSAGE_FIELDS and landed.count() == 0
