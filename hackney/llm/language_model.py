@@ -39,6 +39,9 @@ HELD_PARTS = 10
 # Chances are told apart by their logarithm to base 2, in steps of 1 / STEPS.
 STEPS = 8
 
+# Texts are counted and scored in portions of about this many bytes.
+PORTION_BYTES = 1 << 22
+
 END = np.uint64(0)  # stands for the end of a text, and so for the start of the next
 GROUPS = 64         # of first words, by how often they were seen
 
@@ -77,6 +80,14 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(sizes)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        begin = 0
+        for piece in w.pieces(batch["text"], PORTION_BYTES):
+            yield batch.slice(begin, len(piece))
+            begin += len(piece)
+
+
 def _counted(keys: np.ndarray, held: np.ndarray) -> pa.RecordBatch:
     distinct, at = np.unique(keys, return_inverse=True)
     return pa.RecordBatch.from_arrays(
@@ -148,7 +159,7 @@ def train(docs: DataFrame, text: str = "text", held: Column | None = None,
     schema = "key long, all long, held long"
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             tokens, sizes = _tokens(batch["text"])
             yield _counted(tokens, np.repeat(_flags(batch["held"]), sizes))
 
@@ -162,7 +173,7 @@ def train(docs: DataFrame, text: str = "text", held: Column | None = None,
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = partial.value.words.all >= total / pair_parts  # else no pair can be
-        for batch in batches:
+        for batch in _portions(batches):
             tokens, sizes = _tokens(batch["text"])
             place, before, key = _pair_places(partial.value, tokens)
             kept = np.flatnonzero(key >= 0)
@@ -186,7 +197,7 @@ def _held_weights(held: DataFrame, counts: DataFrame, model: Model, total: int)
     sent = held.sparkSession.sparkContext.broadcast(model)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             tokens, _ = _tokens(batch["text"])
             _, group, estimate = _estimates(sent.value, tokens, without_held=True)
             level = np.round(np.log2(np.maximum(estimate, 1e-30)) * STEPS).astype(int)
@@ -211,6 +222,27 @@ def _held_weights(held: DataFrame, counts: DataFrame, model: Model, total: int)
     return learn_weights(rows["group"].to_numpy(int), estimates, rows["times"].to_numpy(float))
 
 
+def _frequent_scores(texts: pa.Array, model: Model) -> pa.Array:
+    """Sums over each text's frequent words, and its other words with their groups."""
+    tokens, sizes = _tokens(texts)
+    place, group, pair = _estimates(model, tokens, without_held=False)
+    of, known = np.repeat(np.arange(len(texts)), sizes), place >= 0
+    times = np.append(model.words.all, 0)[place]
+    weights = model.weights[group]
+    chance = (weights[:, 0] * pair + weights[:, 1] * times / max(1, model.tokens)
+              + weights[:, 2] / (model.distinct + 1))
+    base = (times + 1) / (model.tokens + model.distinct + 1)
+    sums = [np.bincount(of[known], np.log10(x[known]), len(texts)) for x in (base, chance)]
+    ends = pa.array(np.append(0, np.cumsum(np.bincount(of[~known], minlength=len(texts)))),
+                    pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.array(sizes), pa.array(np.bincount(of[known], minlength=len(texts))),
+         *map(pa.array, sums),
+         pa.ListArray.from_arrays(ends, pa.array(tokens[~known].view(np.int64))),
+         pa.ListArray.from_arrays(ends, pa.array(group[~known].astype(np.int8)))],
+        ["n_tokens", "n_known", "base_score", "score", "words", "groups"])
+
+
 def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_id",
           text: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
@@ -225,24 +257,8 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_i
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, "
                  "words array<long>, groups array<tinyint>")
     def frequent(texts: pa.Array) -> pa.Array:
-        model = sent.value
-        tokens, sizes = _tokens(texts)
-        place, group, pair = _estimates(model, tokens, without_held=False)
-        of, known = np.repeat(np.arange(len(texts)), sizes), place >= 0
-        times = np.append(model.words.all, 0)[place]
-        weights = model.weights[group]
-        chance = (weights[:, 0] * pair + weights[:, 1] * times / max(1, model.tokens)
-                  + weights[:, 2] / (model.distinct + 1))
-        base = (times + 1) / (model.tokens + model.distinct + 1)
-        sums = [np.bincount(of[known], np.log10(x[known]), len(texts)) for x in (base, chance)]
-        ends = pa.array(np.append(0, np.cumsum(np.bincount(of[~known], minlength=len(texts)))),
-                        pa.int32())
-        return pa.StructArray.from_arrays(
-            [pa.array(sizes), pa.array(np.bincount(of[known], minlength=len(texts))),
-             *map(pa.array, sums),
-             pa.ListArray.from_arrays(ends, pa.array(tokens[~known].view(np.int64))),
-             pa.ListArray.from_arrays(ends, pa.array(group[~known].astype(np.int8)))],
-            ["n_tokens", "n_known", "base_score", "score", "words", "groups"])
+        return pa.concat_arrays([_frequent_scores(p, sent.value)
+                                 for p in w.pieces(texts, PORTION_BYTES)])
 
     found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                         frequent(F.col(text)).alias("sums"))

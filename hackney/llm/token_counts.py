@@ -35,7 +35,7 @@ def frequent_pre_tokens(pre_tokens: DataFrame, most: int = FREQUENT,
                 .groupBy((F.spark_partition_id() % MERGES).alias("merge"))
                 .agg(F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("sketch")))
     # Grouped, as an aggregate of all rows would also merge sketches of empty partitions.
-    top = sketches.groupBy(F.lit(0)).agg(F.expr(
+    top = sketches.groupBy(F.lit("all").alias("all")).agg(F.expr(
         f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"))
     return [item["item"] for row in top.collect() for item in row["top"] or []]
 
