@@ -1,17 +1,18 @@
 """Log-probabilities of texts under an interpolated word-pair model.
 
-The chance of a word after another is a mixture of three estimates: how
-often the pair follows from its first word, how often the word occurs at
-all, and a uniform chance.  The mixture depends on how often the first
-word was seen, in steps of powers of two; its weights are learned by
+The chance of a word after another is a mixture of how often the pair
+follows from its first word and how often the word occurs at all, which is
+itself mixed with a uniform chance.  The mixture depends on how often the
+first word was seen, in steps of powers of two; its weights are learned by
 expectation-maximisation on documents whose own counts are taken out of
 the estimates (deleted interpolation).
 
-Counts cover the whole training corpus.  Words and pairs that make up
-more than a fixed share of it are few by necessity, and every worker
-holds them; a document's other words meet their counts in a join, in
-which no key can be frequent.  Pairs below that share stay out of the
-model, and their chance falls to the other two estimates.
+Counts cover every word and pair of the training corpus.  Words that make
+up more than a fixed share of it are few by necessity, and every worker
+holds them; so it does with pairs.  In pairs, the other words stand in
+groups by their hash, each of which counts as one word.  A document's
+other words and pairs meet their counts in a join, in which no key can be
+frequent.
 """
 
 from __future__ import annotations
@@ -31,19 +32,24 @@ from hackney.sources.tables import scan_parquet, table_path
 # A word or pair is frequent if it makes up at least one part in so many of
 # all training tokens, so there are never more frequent ones than that.
 WORD_PARTS = 1 << 22
-PAIR_PARTS = 1 << 20
+PAIR_PARTS = 1 << 21
+
+# Other words are put into groups of about so many, and into at most 2 ** MOST_BITS groups.
+GROUPED_WORDS, MOST_BITS = 16, 20
 
 # One training document in so many teaches the mixture weights.
 HELD_PARTS = 10
 
-# Chances are told apart by their logarithm to base 2, in steps of 1 / STEPS.
+# Ratios of chances are told apart by their logarithm to base 2, in steps of 1 / STEPS.
 STEPS = 8
+NEVER = -(1 << 15)  # stands for the logarithm of 0
 
 # Texts are counted and scored in portions of about this many bytes.
 PORTION_BYTES = 1 << 22
 
 END = np.uint64(0)  # stands for the end of a text, and so for the start of the next
-GROUPS = 64         # of first words, by how often they were seen
+LEVELS = 64         # of first words, by how often they were seen
+WORD_SIGN = np.uint64(1 << 63)  # makes the keys of words negative; those of pairs are not
 
 
 class Counts(NamedTuple):
@@ -62,12 +68,31 @@ class Counts(NamedTuple):
 
 
 class Model(NamedTuple):
-    tokens: int         # in training, ends of texts included
+    """Classes are the frequent words in order, then the 2 ** ``bits`` groups of other words."""
+
+    tokens: int           # in training, ends of texts included
     distinct: int
-    words: Counts       # the frequent ones
-    pairs: Counts       # keyed by the places of both words
-    first: np.ndarray   # by word: occurrences as the first of a frequent pair
-    weights: np.ndarray | None = None  # by group of first words: pair, word, uniform
+    words: Counts         # the frequent ones
+    bits: int
+    all: np.ndarray       # occurrences of each class
+    held: np.ndarray      # those of them in held-out documents
+    kinds: np.ndarray     # words in each class; a group has one more, for words never seen
+    pairs: Counts | None = None       # the frequent ones
+    word_share: float = 0.5           # against the uniform chance
+    pair_share: np.ndarray | None = None  # by level of the first word
+
+    def classes(self, tokens: np.ndarray) -> np.ndarray:
+        place = self.words.find(tokens)
+        group = (tokens >> np.uint64(1)) >> np.uint64(63 - self.bits)
+        return np.where(place >= 0, place, len(self.words.keys) + group.astype(int))
+
+    def pair_keys(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return before * len(self.all) + after
+
+    def class_chances(self, all: np.ndarray) -> np.ndarray:
+        """The chance of each class whatever comes before it, given its occurrences."""
+        return (self.word_share * all / max(1, all.sum())
+                + (1 - self.word_share) * self.kinds / self.kinds.sum())
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +105,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(sizes)
 
 
+def _before(model: Model, classes: np.ndarray) -> np.ndarray:
+    """The class of the token before each; every text begins after an end."""
+    return np.append(model.classes(np.array([END])), classes[:-1])
+
+
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         begin = 0
@@ -95,16 +125,9 @@ def _counted(keys: np.ndarray, held: np.ndarray) -> pa.RecordBatch:
          pa.array(np.bincount(at, held, len(distinct)).astype(int))], ["key", "all", "held"])
 
 
-def _pair_places(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of each token and the one before it among frequent words, and the pair's key."""
-    place = model.words.find(tokens)
-    before = np.append(model.words.find(np.array([END])), place[:-1])
-    key = np.where((place >= 0) & (before >= 0), before * len(model.words.keys) + place, -1)
-    return place, before, key
-
-
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(F.sum("all").alias("all"), F.sum("held").alias("held"))
+    return counts.groupBy("key").agg(
+        F.sum("all").alias("all"), F.sum("held").alias("held")).persist(StorageLevel.DISK_ONLY)
 
 
 def _collected(counts: DataFrame, least: float, kind: type) -> Counts:
@@ -114,43 +137,58 @@ def _collected(counts: DataFrame, least: float, kind: type) -> Counts:
     return Counts(keys[order], rows["all"].to_numpy()[order], rows["held"].to_numpy()[order])
 
 
-def _estimates(model: Model, tokens: np.ndarray, without_held: bool):
-    """Place of each token, group of the one before it, and the pair estimate."""
-    place, before, key = _pair_places(model, tokens)
-    pair = model.pairs.find(key)
-    seen, counts = model.first[:, 0], model.pairs.all
-    if without_held:
-        seen, counts = seen - model.first[:, 1], counts - model.pairs.held
-    seen = np.where(before >= 0, np.append(seen, 0)[before], 0)
-    times = np.where(pair >= 0, np.append(counts, 0)[pair], 0)
-    return place, np.frexp(seen.astype(float))[1], times / np.maximum(seen, 1)
+def _flags(column: pa.Array) -> np.ndarray:
+    return column.fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def learn_weights(group: np.ndarray, estimates: np.ndarray, times: np.ndarray,
+def learn_weights(level: np.ndarray, estimates: np.ndarray, times: np.ndarray,
                   rounds: int = 50) -> np.ndarray:
-    """Mixture weights of each group by expectation-maximisation.
+    """Mixture weights of each level by expectation-maximisation.
 
-    ``estimates`` has a column for each part of the mixture.  Each part
-    that a group can use is credited with one more token than it earned,
-    so that none vanishes.
+    ``estimates`` has a column for each part of the mixture; at level 0
+    the first part is never used.  Each part that a level can use is
+    credited with one more token than it earned, so that none vanishes.
     """
-    usable = np.ones((GROUPS, estimates.shape[1]))
-    usable[0, 0] = 0  # words without frequent pairs
+    usable = np.ones((LEVELS, estimates.shape[1]))
+    usable[0, 0] = 0
     weights = usable / usable.sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        parts = weights[group] * estimates
+        parts = weights[level] * estimates
         parts *= (times / parts.sum(axis=1))[:, None]
-        earned = usable + np.stack([np.bincount(group, p, GROUPS) for p in parts.T], axis=1)
+        earned = usable + np.stack([np.bincount(level, p, LEVELS) for p in parts.T], axis=1)
         weights = earned / earned.sum(axis=1, keepdims=True)
     return weights
 
 
+def _classes_of(counts: DataFrame, word_parts: int) -> Model:
+    """The classes of all counted words, and how far word counts are to be trusted."""
+    total, distinct = counts.agg(F.coalesce(F.sum("all"), F.lit(0)), F.count("*")).first()
+    words = _collected(counts, total / word_parts, np.uint64)
+    groups = (distinct - len(words.keys)) // GROUPED_WORDS
+    bits = min(MOST_BITS, max(0, groups.bit_length() - 1))
+    group = F.shiftrightunsigned(F.shiftrightunsigned("key", 1), 63 - bits)
+    rows = (counts.where(F.col("all") < total / word_parts).groupBy(group.alias("group"))
+            .agg(F.sum("all").alias("all"), F.sum("held").alias("held"), F.count("*").alias("kinds"))
+            .toArrow())
+    sums = np.zeros((3, 1 << bits), int)
+    sums[:, rows["group"].to_numpy()] = [rows[c].to_numpy() for c in ("all", "held", "kinds")]
+    model = Model(total, distinct, words, bits, np.append(words.all, sums[0]),
+                  np.append(words.held, sums[1]),
+                  np.append(np.ones(len(words.keys), int), sums[2] + 1))
+    rest = model.all - model.held
+    shares = learn_weights(np.ones(len(rest), int), np.stack(
+        [rest / max(1, rest.sum()), model.kinds / model.kinds.sum()], axis=1), model.held)
+    return model._replace(word_share=shares[1, 0])
+
+
 def train(docs: DataFrame, text: str = "text", held: Column | None = None,
           word_parts: int = WORD_PARTS, pair_parts: int = PAIR_PARTS) -> tuple[Model, DataFrame]:
-    """Learn a model from all texts of ``docs``; also returns the count of every word.
+    """Learn a model from all texts of ``docs``.
 
-    ``held`` tells which documents teach the mixture weights, by default
-    those whose text has a checksum divisible by HELD_PARTS.
+    Also returns the counts of all pairs and of the words that are not
+    frequent, which ``score`` takes.  ``held`` tells which documents teach
+    the mixture weights, by default those whose text has a checksum
+    divisible by HELD_PARTS.
     """
     context = docs.sparkSession.sparkContext
     if held is None:
@@ -163,84 +201,81 @@ def train(docs: DataFrame, text: str = "text", held: Column | None = None,
             tokens, sizes = _tokens(batch["text"])
             yield _counted(tokens, np.repeat(_flags(batch["held"]), sizes))
 
-    counts = _summed(texts.mapInArrow(count_words, schema)).persist(StorageLevel.DISK_ONLY)
-    total, distinct, held_total = counts.agg(
-        F.coalesce(F.sum("all"), F.lit(0)), F.count("*"),
-        F.coalesce(F.sum("held"), F.lit(0))).first()
-    words = _collected(counts, total / word_parts, np.uint64)
-    model = Model(total, distinct, words, Counts(*[np.zeros(0, int)] * 3), np.zeros((0, 2)))
-    partial = context.broadcast(model)
+    word_counts = _summed(texts.mapInArrow(count_words, schema))
+    model = _classes_of(word_counts, word_parts)
+    word_counts.unpersist()
+    sent = context.broadcast(model)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = partial.value.words.all >= total / pair_parts  # else no pair can be
+        frequent = len(sent.value.words.keys)
         for batch in _portions(batches):
             tokens, sizes = _tokens(batch["text"])
-            place, before, key = _pair_places(partial.value, tokens)
-            kept = np.flatnonzero(key >= 0)
-            kept = kept[often[place[kept]] & often[before[kept]]]
-            yield _counted(key[kept], np.repeat(_flags(batch["held"]), sizes)[kept])
+            classes, flags = sent.value.classes(tokens), np.repeat(_flags(batch["held"]), sizes)
+            other = classes >= frequent
+            yield _counted(sent.value.pair_keys(_before(sent.value, classes), classes), flags)
+            yield _counted((tokens[other] | WORD_SIGN).view(np.int64), flags[other])
 
-    pairs = _collected(_summed(texts.mapInArrow(count_pairs, schema)), total / pair_parts, np.int64)
-    first = pairs.keys // max(1, len(words.keys))
-    model = model._replace(pairs=pairs, first=np.stack(
-        [np.bincount(first, n, len(words.keys)) for n in (pairs.all, pairs.held)], axis=1))
-    return model._replace(weights=_held_weights(
-        texts.where("held"), counts, model, total - held_total)), counts
+    counts = _summed(texts.mapInArrow(count_pairs, schema))
+    pairs = counts.where("key >= 0")
+    model = model._replace(pairs=_collected(pairs, model.tokens / pair_parts, np.int64),
+                           pair_share=_pair_shares(pairs.where("held > 0"), model))
+    return model, counts
 
 
-def _flags(column: pa.Array) -> np.ndarray:
-    return column.fill_null(False).to_numpy(zero_copy_only=False)
-
-
-def _held_weights(held: DataFrame, counts: DataFrame, model: Model, total: int) -> np.ndarray:
-    """Mixture weights from held-out texts, without their own counts."""
-    sent = held.sparkSession.sparkContext.broadcast(model)
+def _pair_shares(pairs: DataFrame, model: Model) -> np.ndarray:
+    """Weights of the pair estimate, from held-out pairs without their own counts."""
+    sent = pairs.sparkSession.sparkContext.broadcast(model)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _portions(batches):
-            tokens, _ = _tokens(batch["text"])
-            _, group, estimate = _estimates(sent.value, tokens, without_held=True)
-            level = np.round(np.log2(np.maximum(estimate, 1e-30)) * STEPS).astype(int)
-            level[estimate <= 0] = 1
-            order = np.lexsort((level, group, tokens))
-            rows = np.stack([tokens.view(np.int64), group, level])[:, order]
-            new = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)))
+        rest = sent.value.all - sent.value.held
+        chances = sent.value.class_chances(rest)
+        for batch in batches:
+            key, all, held = (batch[c].to_numpy() for c in ("key", "all", "held"))
+            before, after = np.divmod(key, len(rest))
+            ratio = (all - held) / np.maximum(1, rest[before]) / chances[after]
+            steps = np.full(len(key), NEVER)
+            steps[ratio > 0] = np.round(np.log2(ratio[ratio > 0]) * STEPS)
             yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, rows[:, new]), pa.array(np.diff(np.append(new, len(tokens))))],
-                ["key", "group", "level", "times"])
-
-    seen = (held.select("text").mapInArrow(observe, "key long, group long, level long, times long")
-            .groupBy("key", "group", "level").agg(F.sum("times").alias("times")))
-    rest = F.col("all") - F.col("held")
-    rows = (seen.join(counts, "key")
-            .groupBy("group", "level", F.when(rest > 0, F.round(F.log2(rest) * STEPS)).alias("often"))
-            .agg(F.sum("times").alias("times")).toPandas())
-    often = 2.0 ** (rows["often"].astype(float) / STEPS)
-    estimates = np.stack([np.where(rows["level"] > 0, 0, 2.0 ** (rows["level"] / STEPS)),
-                          often.fillna(0) / max(1, total),
-                          np.full(len(rows), 1 / (model.distinct + 1))], axis=1)
-    return learn_weights(rows["group"].to_numpy(int), estimates, rows["times"].to_numpy(float))
-
-
-def _frequent_scores(texts: pa.Array, model: Model) -> pa.Array:
-    """Sums over each text's frequent words, and its other words with their groups."""
+                [pa.array(np.frexp(rest[before].astype(float))[1], pa.int32()),
+                 pa.array(steps, pa.int32()), pa.array(held)], ["level", "ratio", "times"])
+
+    rows = (pairs.mapInArrow(observe, "level int, ratio int, times long")
+            .groupBy("level", "ratio").agg(F.sum("times").alias("times")).toPandas())
+    ratio = np.where(rows["ratio"] == NEVER, 0, 2.0 ** (rows["ratio"].astype(float) / STEPS))
+    return learn_weights(rows["level"].to_numpy(int), np.stack([ratio, np.ones(len(rows))], axis=1),
+                         rows["times"].to_numpy(float))[:, 0]
+
+
+def _local_scores(texts: pa.Array, model: Model, chances: np.ndarray) -> pa.Array:
+    """What a worker can tell of each text, and the words and pairs whose counts it lacks.
+
+    A pair adds log(1 + gain * count) to a text's score.
+    """
     tokens, sizes = _tokens(texts)
-    place, group, pair = _estimates(model, tokens, without_held=False)
-    of, known = np.repeat(np.arange(len(texts)), sizes), place >= 0
-    times = np.append(model.words.all, 0)[place]
-    weights = model.weights[group]
-    chance = (weights[:, 0] * pair + weights[:, 1] * times / max(1, model.tokens)
-              + weights[:, 2] / (model.distinct + 1))
-    base = (times + 1) / (model.tokens + model.distinct + 1)
-    sums = [np.bincount(of[known], np.log10(x[known]), len(texts)) for x in (base, chance)]
-    ends = pa.array(np.append(0, np.cumsum(np.bincount(of[~known], minlength=len(texts)))),
-                    pa.int32())
+    of, classes = np.repeat(np.arange(len(texts)), sizes), model.classes(tokens)
+    before, known = _before(model, classes), classes < len(model.words.keys)
+    share = model.pair_share[np.frexp(model.all[before].astype(float))[1]]
+    chance = (1 - share) * chances[classes]
+    gain = (share / np.maximum(1, model.all[before]) / chance).astype(np.float32)
+    key = model.pair_keys(before, classes)
+    pair = model.pairs.find(key)
+    chance *= 1 + gain * np.where(pair >= 0, np.append(model.pairs.all, 0)[pair], 0)
+    # A group's chance is shared out among its words by their counts plus one.
+    chance[~known] /= (model.all + model.kinds)[classes[~known]]
+    base = np.where(known, model.all[classes] + 1, 1) / (model.tokens + model.distinct + 1)
+
+    word, pair = np.flatnonzero(~known), np.flatnonzero((pair < 0) & (gain > 0))
+    order = np.argsort(np.append(of[word], of[pair]), kind="stable")
+    ends = np.append(0, np.cumsum(np.bincount(of[word], minlength=len(texts))
+                                  + np.bincount(of[pair], minlength=len(texts))))
+    keys = np.append((tokens[word] | WORD_SIGN).view(np.int64), key[pair])[order]
+    gains = np.append(np.zeros(len(word), np.float32), gain[pair])[order]
     return pa.StructArray.from_arrays(
         [pa.array(sizes), pa.array(np.bincount(of[known], minlength=len(texts))),
-         *map(pa.array, sums),
-         pa.ListArray.from_arrays(ends, pa.array(tokens[~known].view(np.int64))),
-         pa.ListArray.from_arrays(ends, pa.array(group[~known].astype(np.int8)))],
-        ["n_tokens", "n_known", "base_score", "score", "words", "groups"])
+         *[pa.array(np.bincount(of, np.log10(x), len(texts))) for x in (base, chance)],
+         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+             [pa.array(keys), pa.array(gains)], ["key", "gain"]))],
+        ["n_tokens", "n_known", "base_score", "score", "others"])
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_id",
@@ -252,39 +287,35 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_i
     are lower-cased for A-Z; the end of a text is a token too, so a NULL or
     empty text has one.  Repeated rows are all scored.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast((model, model.class_chances(model.all)))
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, "
-                 "words array<long>, groups array<tinyint>")
-    def frequent(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_frequent_scores(p, sent.value)
+                 "others array<struct<key:long,gain:float>>")
+    def local(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_local_scores(p, *sent.value)
                                  for p in w.pieces(texts, PORTION_BYTES)])
 
     found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
-                        frequent(F.col(text)).alias("sums"))
-    # Each row sends its other words to their counts, and its sums along with
-    # them under a key of its own.
-    sent_on = F.concat(
-        F.array(F.struct(F.xxhash64("row").alias("key"), F.lit(-1).cast("tinyint").alias("group"))),
-        F.arrays_zip(F.col("sums.words").alias("key"), F.col("sums.groups").alias("group")))
-    each = found.select("row", "doc_id", "sums", F.explode(sent_on).alias("word")).select(
-        "row", "doc_id", "word.*", *[F.when(F.col("word.group") < 0, F.col(f"sums.{c}")).alias(c)
-                                     for c in ("n_tokens", "n_known", "base_score", "score")])
-    share = F.element_at(F.array(*[F.lit(float(x)) for x in model.weights[:, 1]]),
-                         F.col("group") + 1) / max(1, model.tokens)
-    rest = F.element_at(F.array(*[F.lit(float(x)) for x in model.weights[:, 2]]),
-                        F.col("group") + 1) / (model.distinct + 1)
+                        local(F.col(text)).alias("sums"))
+    # Each row sends its other words and pairs to their counts, and first, under
+    # a key of its own, what is known already.
+    own = F.struct(F.xxhash64("row").alias("key"), F.lit(0).cast("float").alias("gain"))
+    each = found.select("row", "doc_id", "sums", F.posexplode(
+        F.concat(F.array(own), "sums.others")).alias("place", "other")).select(
+            "row", "other.*", F.when(F.col("place") == 0, F.struct(
+                "doc_id", "sums.n_tokens", "sums.n_known", "sums.base_score", "sums.score"))
+            .alias("sums"))
+    first, word = F.col("sums").isNotNull(), F.col("key") < 0
     times = F.coalesce("all", F.lit(0))
-    word = F.col("group") >= 0
     return (each.join(counts.select("key", "all"), "key", "left")
-            .groupBy("row", "doc_id").agg(
-                F.max("n_tokens").alias("n_tokens"),
-                F.sum(F.when(word, (times > 0).cast("long")).otherwise(F.col("n_known")))
-                .alias("n_known"),
-                F.sum(F.when(word, F.log10((times + 1) / (model.tokens + model.distinct + 1)))
-                      .otherwise(F.col("base_score"))).alias("base_score"),
-                F.sum(F.when(word, F.log10(times * share + rest)).otherwise(F.col("score")))
-                .alias("score"))
+            .groupBy("row").agg(
+                F.max("sums.doc_id").alias("doc_id"), F.max("sums.n_tokens").alias("n_tokens"),
+                F.sum(F.when(first, F.col("sums.n_known")).when(word, (times > 0).cast("long"))
+                      .otherwise(0)).alias("n_known"),
+                F.sum(F.when(first, F.col("sums.base_score")).when(word, F.log10(times + 1))
+                      .otherwise(0.0)).alias("base_score"),
+                F.sum(F.when(first, F.col("sums.score")).when(word, F.log10(times + 1))
+                      .otherwise(F.log10(1 + F.col("gain") * times))).alias("score"))
             .drop("row"))
 
 
@@ -293,7 +324,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = scan_parquet(spark, table_path(data_dir, "documents")).select("doc_id", "text")
     key = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     model, counts = train(docs.where(key % 7 != 2), held=F.floor(key / 7) % HELD_PARTS == 0)
-    out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     return score(docs, model, counts).select(
-        "doc_id", out.alias("held_out"), "n_tokens", "n_known",
+        "doc_id", (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2)
+        .alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -112,19 +112,37 @@ def test_scores(docs):
         assert row.base_score == pytest.approx(base) and row.score <= 0
 
 
-def test_chances_after_a_word_add_up_to_one(spark):
+@pytest.mark.parametrize("parts", [1 << 21, 8])
+def test_chances_after_a_word_add_up_to_one(spark, parts):
+    """Also where few words are frequent and the others stand in a group."""
     # Made-up sentences over a few words.
     texts = [(i, " ".join("abcde"[(i * k + k // 3) % 5] for k in range(40))) for i in range(60)]
-    model, _ = language_model.train(spark.createDataFrame(texts, "doc_id long, text string"))
-    words, size = model.words, len(model.words.keys)
+    model, counts = language_model.train(spark.createDataFrame(texts, "doc_id long, text string"),
+                                         word_parts=parts, pair_parts=parts)
+    found = {r.key: r["all"] for r in counts.where("key >= 0").collect()}
+    size, lower = len(model.all), model.class_chances(model.all)
     for before in range(size):
-        keys = model.pairs.find(np.arange(before * size, (before + 1) * size))
-        pair = np.where(keys >= 0, np.append(model.pairs.all, 0)[keys], 0)
-        group = np.frexp(float(model.first[before, 0]))[1]
-        weights = model.weights[group]
-        chances = (weights[0] * pair / max(1, pair.sum()) + weights[1] * words.all / model.tokens
-                   + weights[2] / (model.distinct + 1))
-        assert chances.sum() + weights[2] / (model.distinct + 1) == pytest.approx(1)
+        share = model.pair_share[np.frexp(float(model.all[before]))[1]]
+        pair = np.array([found.get(before * size + after, 0) for after in range(size)])
+        chances = share * pair / max(1, model.all[before]) + (1 - share) * lower
+        assert chances.sum() == pytest.approx(1) and pair.sum() == model.all[before]
+
+
+def test_pairs_seen_together_score_higher(spark):
+    # Made-up texts in which each word has one successor.
+    rows = [(i, " ".join(f"w{(i + k) % 50}" for k in range(30))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    new = spark.createDataFrame([(0, "w7 w8 w9 w10 w11"), (1, "w7 w9 w11 w8 w10")],
+                                "doc_id long, text string")
+    by_parts = []
+    for parts in (1 << 21, 100, 8):
+        model, counts = language_model.train(docs, pair_parts=parts)
+        ordered, mixed = sorted(language_model.score(new, model, counts).collect())
+        assert ordered.base_score == pytest.approx(mixed.base_score)
+        assert ordered.score > mixed.score + 3
+        by_parts.append(ordered.score)
+    # Frequent or not, a pair counts the same.
+    assert by_parts == pytest.approx([by_parts[0]] * 3, abs=1e-5)
 
 
 def test_grades_on_held_out_documents(spark):
