@@ -32,7 +32,7 @@ from hackney.sources.tables import scan_parquet, table_path
 # A word or pair is frequent if it makes up at least one part in so many of
 # all training tokens, so there are never more frequent ones than that.
 WORD_PARTS = 1 << 22
-PAIR_PARTS = 1 << 21
+PAIR_PARTS = 1 << 22
 
 # Other words are put into groups of about so many, and into at most 2 ** MOST_BITS groups.
 GROUPED_WORDS, MOST_BITS = 16, 20
@@ -246,35 +246,42 @@ def _pair_shares(pairs: DataFrame, model: Model) -> np.ndarray:
                          rows["times"].to_numpy(float))[:, 0]
 
 
-def _local_scores(texts: pa.Array, model: Model, chances: np.ndarray) -> pa.Array:
-    """What a worker can tell of each text, and the words and pairs whose counts it lacks.
+def _pair_gains(model: Model, before: np.ndarray, after: np.ndarray, times: np.ndarray,
+                chances: np.ndarray) -> np.ndarray:
+    """What pairs seen so many times add to the score of a text that holds them."""
+    share = model.pair_share[_levels(model, before)]
+    often = times / np.maximum(1, model.all[before])
+    return np.log10(1 + share * often / ((1 - share) * chances[after]))
 
-    A pair adds log(1 + gain * count) to a text's score.
-    """
+
+def _levels(model: Model, classes: np.ndarray) -> np.ndarray:
+    return np.frexp(model.all[classes].astype(float))[1]
+
+
+def _local_scores(texts: pa.Array, model: Model, chances: np.ndarray) -> pa.Array:
+    """What a worker can tell of each text, and the words and pairs whose counts it lacks."""
     tokens, sizes = _tokens(texts)
     of, classes = np.repeat(np.arange(len(texts)), sizes), model.classes(tokens)
     before, known = _before(model, classes), classes < len(model.words.keys)
-    share = model.pair_share[np.frexp(model.all[before].astype(float))[1]]
-    chance = (1 - share) * chances[classes]
-    gain = (share / np.maximum(1, model.all[before]) / chance).astype(np.float32)
-    key = model.pair_keys(before, classes)
-    pair = model.pairs.find(key)
-    chance *= 1 + gain * np.where(pair >= 0, np.append(model.pairs.all, 0)[pair], 0)
+    chance = (1 - model.pair_share[_levels(model, before)]) * chances[classes]
     # A group's chance is shared out among its words by their counts plus one.
     chance[~known] /= (model.all + model.kinds)[classes[~known]]
     base = np.where(known, model.all[classes] + 1, 1) / (model.tokens + model.distinct + 1)
+    key = model.pair_keys(before, classes)
+    pair = model.pairs.find(key)
+    often, chance = pair >= 0, np.log10(chance)
+    chance[often] += _pair_gains(model, before[often], classes[often],
+                                 model.pairs.all[pair[often]], chances)
 
-    word, pair = np.flatnonzero(~known), np.flatnonzero((pair < 0) & (gain > 0))
+    word, pair = np.flatnonzero(~known), np.flatnonzero(~often)
     order = np.argsort(np.append(of[word], of[pair]), kind="stable")
     ends = np.append(0, np.cumsum(np.bincount(of[word], minlength=len(texts))
                                   + np.bincount(of[pair], minlength=len(texts))))
     keys = np.append((tokens[word] | WORD_SIGN).view(np.int64), key[pair])[order]
-    gains = np.append(np.zeros(len(word), np.float32), gain[pair])[order]
     return pa.StructArray.from_arrays(
         [pa.array(sizes), pa.array(np.bincount(of[known], minlength=len(texts))),
-         *[pa.array(np.bincount(of, np.log10(x), len(texts))) for x in (base, chance)],
-         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-             [pa.array(keys), pa.array(gains)], ["key", "gain"]))],
+         *[pa.array(np.bincount(of, x, len(texts))) for x in (np.log10(base), chance)],
+         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))],
         ["n_tokens", "n_known", "base_score", "score", "others"])
 
 
@@ -289,33 +296,39 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_i
     """
     sent = docs.sparkSession.sparkContext.broadcast((model, model.class_chances(model.all)))
 
-    @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, "
-                 "others array<struct<key:long,gain:float>>")
+    @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, others array<long>")
     def local(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_local_scores(p, *sent.value)
                                  for p in w.pieces(texts, PORTION_BYTES)])
 
+    @F.arrow_udf("double")
+    def gain(keys: pa.Array, times: pa.Array) -> pa.Array:
+        known, chances = sent.value
+        keys, times = keys.to_numpy(), times.to_numpy()
+        gains, pair = np.log10(times + 1), keys >= 0
+        gains[pair] = _pair_gains(known, *np.divmod(keys[pair], len(known.all)), times[pair],
+                                  chances)
+        return pa.array(gains)
+
     found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                         local(F.col(text)).alias("sums"))
     # Each row sends its other words and pairs to their counts, and first, under
     # a key of its own, what is known already.
-    own = F.struct(F.xxhash64("row").alias("key"), F.lit(0).cast("float").alias("gain"))
     each = found.select("row", "doc_id", "sums", F.posexplode(
-        F.concat(F.array(own), "sums.others")).alias("place", "other")).select(
-            "row", "other.*", F.when(F.col("place") == 0, F.struct(
+        F.concat(F.array(F.xxhash64("row")), "sums.others")).alias("place", "key")).select(
+            "row", "key", F.when(F.col("place") == 0, F.struct(
                 "doc_id", "sums.n_tokens", "sums.n_known", "sums.base_score", "sums.score"))
             .alias("sums"))
     first, word = F.col("sums").isNotNull(), F.col("key") < 0
-    times = F.coalesce("all", F.lit(0))
-    return (each.join(counts.select("key", "all"), "key", "left")
+    gained = F.coalesce("gain", F.lit(0.0))
+    return (each.join(counts.select("key", gain("key", "all").alias("gain")), "key", "left")
             .groupBy("row").agg(
                 F.max("sums.doc_id").alias("doc_id"), F.max("sums.n_tokens").alias("n_tokens"),
-                F.sum(F.when(first, F.col("sums.n_known")).when(word, (times > 0).cast("long"))
-                      .otherwise(0)).alias("n_known"),
-                F.sum(F.when(first, F.col("sums.base_score")).when(word, F.log10(times + 1))
-                      .otherwise(0.0)).alias("base_score"),
-                F.sum(F.when(first, F.col("sums.score")).when(word, F.log10(times + 1))
-                      .otherwise(F.log10(1 + F.col("gain") * times))).alias("score"))
+                F.sum(F.when(first, F.col("sums.n_known"))
+                      .otherwise((word & F.col("gain").isNotNull()).cast("long"))).alias("n_known"),
+                F.sum(F.when(first, F.col("sums.base_score")).when(word, gained).otherwise(0.0))
+                .alias("base_score"),
+                F.sum(F.when(first, F.col("sums.score")).otherwise(gained)).alias("score"))
             .drop("row"))
 
 
