@@ -15,9 +15,11 @@ the batch, not the history.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney import schemas
@@ -264,66 +266,88 @@ def history_load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # --- typed Parquet conversion -------------------------------------------
 
-def convert_lines_to_parquet(lines: DataFrame) -> DataFrame:
-    """Bind delivered lines by header name into one typed trip layout."""
-    header_names, width = csv_lines.header_layout(lines)
-    pick = next((c for c in header_names if c.endswith("pickup_datetime")), None)
-    drop = next((c for c in header_names if c.endswith("dropoff_datetime")), None)
-    wanted = sorted(set(header_names))
-    text = csv_lines.parse_by_header(csv_lines.file_lines(lines), wanted, keep=("file_name",),
-                                     width=width)
-    pickup_text = F.coalesce(*[F.col(c) for c in wanted if c.endswith("pickup_datetime")]) \
-        if pick else F.lit(None)
-    dropoff_text = F.coalesce(*[F.col(c) for c in wanted if c.endswith("dropoff_datetime")]) \
-        if drop else F.lit(None)
-    cols = [csv_lines.service_of("file_name").alias("service"),
-            csv_lines.file_month_of("file_name").alias("file_month")]
-    for name, sql_type in schemas.CONVERTED_COLUMNS:
-        if name == "pickup_datetime":
-            c = parse_timestamp(pickup_text)
-        elif name == "dropoff_datetime":
-            c = parse_timestamp(dropoff_text)
-        elif name not in wanted:
+def typed_trip_columns(names: Sequence[str], layout: Sequence[tuple[str, str]]) -> list[Column]:
+    """The columns of ``layout`` from text columns ``names``, whatever their case.
+
+    Each service has its own prefix for pickup and dropoff times.  Columns
+    that the text lacks are NULL.
+    """
+    cols = []
+    for name, sql_type in layout:
+        held = [n for n in names if n.lower() == name.lower()
+                or sql_type == "timestamp" and n.lower().endswith(name.lower())]
+        if not held:
             c = F.lit(None).cast(sql_type)
+        elif sql_type == "timestamp":
+            c = parse_timestamp(F.coalesce(*held))
         elif sql_type == "bigint":
-            c = to_nullable_int(name)
+            c = to_nullable_int(held[0])
         else:
-            c = F.col(name).cast(sql_type)
+            c = F.col(held[0]).cast(sql_type)
         cols.append(c.alias(name))
-    return text.select(*cols)
+    return cols
+
+
+def convert_lines_to_parquet(lines: DataFrame, layout=schemas.CONVERTED_COLUMNS) -> DataFrame:
+    """Bind delivered lines by header name into one typed trip layout."""
+    names, width = csv_lines.header_layout(lines)
+    text = csv_lines.parse_by_header(csv_lines.file_lines(lines), names, keep=("file_name",),
+                                     width=width)
+    return text.select(csv_lines.service_of("file_name").alias("service"),
+                       csv_lines.file_month_of("file_name").alias("file_month"),
+                       *typed_trip_columns(names, layout))
 
 
 def convert_csv_files_to_parquet(spark: SparkSession, paths, dst: str) -> None:
-    """Typed Parquet of monthly CSV files on disk (plain or gzip).
+    """Typed Parquet of monthly CSV files on disk (plain or gzip), taxi and for-hire.
 
-    Fields bind by header name; service and month come from each file's
-    name; the service-months written replace their earlier partitions.
+    Fields bind by header name, and files of different headers may be
+    mixed: files of equal headers are read together.  Service and month
+    come from each file's name; the service-months written replace their
+    earlier partitions.
     """
     use_utc(spark)
-    text = (spark.read.option("header", True).option("inferSchema", False).csv(paths)
-            .withColumn("file_name", F.col("_metadata.file_name")))
-    wanted = [c for c in text.columns if c != "file_name"]
-    pick = [F.col(c) for c in wanted if c.endswith("pickup_datetime")]
-    drop = [F.col(c) for c in wanted if c.endswith("dropoff_datetime")]
-    cols = [csv_lines.service_of("file_name").alias("service"),
-            csv_lines.file_month_of("file_name").alias("file_month")]
-    for name, sql_type in schemas.CONVERTED_COLUMNS:
-        if name == "pickup_datetime":
-            c = parse_timestamp(F.coalesce(*pick)) if pick else F.lit(None).cast("timestamp")
-        elif name == "dropoff_datetime":
-            c = parse_timestamp(F.coalesce(*drop)) if drop else F.lit(None).cast("timestamp")
-        elif name not in wanted:
-            c = F.lit(None).cast(sql_type)
-        elif sql_type == "bigint":
-            c = to_nullable_int(name)
-        else:
-            c = F.col(name).cast(sql_type)
-        cols.append(c.alias(name))
-    (text.select(*cols).hint("rebalance", "service", "file_month").write
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(paths).inputFiles():
+        layouts.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    own = {name.lower() for name, _ in schemas.CONVERTED_COLUMNS}
+    layout = schemas.CONVERTED_COLUMNS + [
+        c for c in schemas.CONVERTED_FHV_COLUMNS if c[0].lower() not in own]
+    trips = [reader.csv(files).select(
+        csv_lines.service_of(F.col("_metadata.file_name")).alias("service"),
+        csv_lines.file_month_of(F.col("_metadata.file_name")).alias("file_month"),
+        *typed_trip_columns(names, layout)) for names, files in layouts.items()]
+    (reduce(DataFrame.unionByName, trips).hint("rebalance", "service", "file_month").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("service", "file_month").parquet(dst))
 
 
+def _write_file_months(lines: DataFrame, converted: DataFrame, keys: list[str], path: str) -> None:
+    """Write converted lines by ``keys``, replacing only the partitions they hold."""
+    sizes = (lines.groupBy(csv_lines.service_of("file_name").alias("service"),
+                           csv_lines.file_month_of("file_name").alias("file_month"))
+             .agg(F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(F.sum("n").alias("n")))
+    spread = F.concat_ws("|", *[F.col(c).cast("string") for c in converted.columns])
+    (partition_for_write(converted, keys, sizes, spread).write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
+
+
+def convert_fhv_csv_months_to_parquet(spark: SparkSession, root: str,
+                                      out_path: str | None = None) -> DataFrame:
+    """Typed Parquet of every delivered for-hire file, partitioned by file month.
+
+    Only the months being converted are replaced.  Base numbers keep their
+    case and blanks.
+    """
+    path = out_path or f"{output_root(spark)}/fhv_trips_by_file_month/{run_key(root)}"
+    lines = tables.read_csv_lines(spark, root, tables.FHV_CSV_LINES)
+    converted = convert_lines_to_parquet(lines, schemas.CONVERTED_FHV_COLUMNS).drop("service")
+    _write_file_months(lines, converted, ["file_month"], path)
+    return spark.read.schema(converted.schema).parquet(path).select(*converted.columns)
+
+
 def convert_csv_months_to_parquet(spark: SparkSession, root: str,
                                   out_path: str | None = None) -> DataFrame:
     """Typed Parquet of every delivered file, partitioned by service and month.
@@ -335,13 +359,7 @@ def convert_csv_months_to_parquet(spark: SparkSession, root: str,
     path = out_path or f"{output_root(spark)}/trips_by_file_month/{run_key(root)}"
     lines = tables.read_csv_lines(spark, root)
     converted = convert_lines_to_parquet(lines)
-    sizes = (lines.groupBy(csv_lines.service_of("file_name").alias("service"),
-                           csv_lines.file_month_of("file_name").alias("file_month"))
-             .agg(F.count(F.lit(1)).alias("n")))
-    spread = F.concat_ws("|", *[F.col(c).cast("string") for c in converted.columns])
-    (partition_for_write(converted, ["service", "file_month"], sizes, spread).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("service", "file_month").parquet(path))
+    _write_file_months(lines, converted, ["service", "file_month"], path)
     out = spark.read.parquet(path)
     return out.select("service", "file_month",
                       *[n for n, _ in schemas.CONVERTED_COLUMNS])

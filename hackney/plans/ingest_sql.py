@@ -82,3 +82,24 @@ i AS (
 SELECT d.service, d.filename, d.delivered_rows, coalesce(i.inserted_rows, 0) AS inserted_rows,
        d.delivered_rows - coalesce(i.inserted_rows, 0) AS skipped_rows
 FROM d LEFT JOIN i USING (service, filename)"""
+
+
+def _by_header(name: str, sql_type: str) -> str:
+    v = f"nullif(l.f[list_position(h.names, '{name}')], '')"
+    if sql_type == "timestamp":
+        v = f"strptime({v}, '%Y-%m-%d %H:%M:%S')"
+    elif sql_type == "bigint":
+        v = f"CAST(CAST({v} AS DECIMAL(38,9)) AS BIGINT)"
+    return f"{v} AS {name}"
+
+
+_FHV_LINES = """(SELECT DISTINCT file_name, line_number, string_split(line, ',') AS f
+  FROM fhv_csv_lines)"""
+
+CONVERT_FHV_CSV_MONTHS_TO_PARQUET_SQL = f"""
+SELECT regexp_extract(l.file_name, '_tripdata_([0-9]{{4}}-[0-9]{{2}})', 1) AS file_month,
+  {', '.join(_by_header(n, t) for n, t in schemas.CONVERTED_FHV_COLUMNS)}
+FROM {_FHV_LINES} l
+JOIN (SELECT DISTINCT file_name, f AS names FROM {_FHV_LINES} x WHERE line_number = 1) h
+  ON h.file_name = l.file_name
+WHERE l.line_number > 1"""

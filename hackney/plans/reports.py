@@ -257,3 +257,55 @@ def approx_top_pickup_zones(spark: SparkSession, root: str,
     month_total = F.sum("est_trips").over(Window.partitionBy("pickup_year", "pickup_month"))
     return (counts.withColumn("month_trips", month_total.cast("bigint"))
             .where(F.col("est_trips") >= F.lit(support) * F.col("month_trips")))
+
+
+def peak_trips_underway_daily(spark: SparkSession, root: str, max_hours: int = 24) -> DataFrame:
+    """Each day's largest number of trips underway at once per service, and when.
+
+    This is the fleet that the day needed.  A trip counts from its pickup
+    up to its dropoff, also past midnight; copies of a trip count once, and
+    trips that end before they begin or last over ``max_hours`` are left out.
+    """
+    def seconds(c: str, per_second: int) -> Column:  # to the nearest, halves away from zero
+        size = F.floor((F.abs(c) + per_second // 2) / per_second)
+        return F.when(F.col(c) < 0, -size).otherwise(size)
+
+    def trips(service: str, raw: DataFrame, columns: list[str], per_second: int) -> DataFrame:
+        key, pickup, dropoff, *zones = columns
+        return (raw.select(key, F.col(pickup).alias("_from"), F.col(dropoff).alias("_to"), *zones)
+                .distinct().select(F.lit(service).alias("service"),
+                                   seconds("_from", per_second).alias("from"),
+                                   seconds("_to", per_second).alias("to")))
+
+    yellow = tables.read_yellow(spark, root).withColumns(
+        {c: F.unix_micros(c) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")})
+    every = (trips("Green", tables.read_green(spark, root),
+                   ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID",
+                    "DOLocationID"], NANOS)
+             .union(trips("Yellow", yellow,
+                          ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                           "PULocationID", "DOLocationID"], 1_000_000))
+             .union(trips("FHV", tables.read_fhv(spark, root),
+                          ["dispatching_base_num", "pickup_datetime", "dropOff_datetime",
+                           "PUlocationID", "DOlocationID"], NANOS)))
+    day = 86_400
+    # A trip takes part in every day that it touches, from midnight at the earliest.
+    daily = (every.where((F.col("to") > F.col("from"))
+                         & (F.col("to") - F.col("from") <= max_hours * 3600))
+             .withColumn("day", F.explode(F.sequence(F.floor(F.col("from") / day),
+                                                     F.floor((F.col("to") - 1) / day)))))
+    changes = F.array(F.struct(F.greatest("from", F.col("day") * day).alias("at"),
+                               F.lit(1).alias("change")),
+                      F.struct(F.col("to").alias("at"), F.lit(-1).alias("change")))
+    # Changes add up per second first, so a day's window holds its seconds, not its trips.
+    seconds_of_day = (daily.select("service", "day", F.explode(changes).alias("c"))
+                      .where(F.col("c.at") < (F.col("day") + 1) * day)
+                      .groupBy("service", "day", F.col("c.at").alias("at"))
+                      .agg(F.sum("c.change").alias("change")))
+    underway = seconds_of_day.withColumn("trips", F.sum("change").over(
+        Window.partitionBy("service", "day").orderBy("at")))
+    peak = F.max(F.struct("trips", (-F.col("at")).alias("before")))
+    return (underway.groupBy("service", "day").agg(peak.alias("peak"))
+            .select("service", F.date_from_unix_date(F.col("day").cast("int")).alias("service_date"),
+                    F.col("peak.trips").alias("peak_trips"),
+                    F.timestamp_seconds(-F.col("peak.before")).alias("peak_at")))

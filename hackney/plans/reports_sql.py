@@ -116,3 +116,31 @@ SELECT pickup_year, pickup_month, locationid, est_trips, month_trips FROM (
                loc AS locationid, count(*) AS est_trips
         FROM {_RAW_PICKUPS} t WHERE loc IS NOT NULL GROUP BY 1, 2, 3) c) r
 WHERE est_trips >= 0.01 * month_trips"""
+
+
+def _underway(service: str, table: str, key: str, pickup: str, dropoff: str) -> str:
+    return (f"SELECT DISTINCT '{service}' AS service, {key} AS k, {pickup} AS f, {dropoff} AS t, "
+            f"PULocationID AS p, DOLocationID AS d FROM {table}")
+
+
+# Counts the trips underway at every pickup and at every midnight that trips pass.
+PEAK_TRIPS_UNDERWAY_DAILY_SQL = f"""
+WITH raw AS (
+  SELECT service, CAST(round(f::DECIMAL(38,0) / {_NS}) AS BIGINT) AS f,
+         CAST(round(t::DECIMAL(38,0) / {_NS}) AS BIGINT) AS t
+  FROM (SELECT service, f, t FROM ({_underway(
+      'Green', 'green_trips', 'VendorID', 'lpep_pickup_datetime', 'lpep_dropoff_datetime')})
+    UNION ALL SELECT service, f, t FROM ({_underway(
+      'FHV', 'fhv_trips', 'dispatching_base_num', 'pickup_datetime', 'dropOff_datetime')})
+    UNION ALL SELECT service, f, t FROM ({_underway(
+      'Yellow', 'yellow_trips', 'VendorID', 'epoch_us(tpep_pickup_datetime) * 1000',
+      'epoch_us(tpep_dropoff_datetime) * 1000')}))),
+trips AS (SELECT * FROM raw WHERE t > f AND t - f <= 86400),
+moments AS (SELECT DISTINCT service, f AS moment FROM trips
+  UNION SELECT service, (t - 1) // 86400 * 86400 FROM trips WHERE (t - 1) // 86400 > f // 86400),
+counted AS (SELECT m.service, m.moment, count(*) AS n FROM moments m JOIN trips s
+  ON s.service = m.service AND s.f <= m.moment AND s.t > m.moment GROUP BY ALL)
+SELECT service, CAST(make_timestamp(moment * 1000000) AS DATE) AS service_date, n AS peak_trips,
+       make_timestamp(moment * 1000000) AS peak_at
+FROM counted QUALIFY row_number() OVER (PARTITION BY service, moment // 86400 ORDER BY n DESC, moment) = 1
+"""

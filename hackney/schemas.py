@@ -173,6 +173,17 @@ CONVERTED_COLUMNS = [
     ("congestion_surcharge", "double"),
 ]
 
+# The same for the for-hire files.
+CONVERTED_FHV_COLUMNS = [
+    ("dispatching_base_num", "string"),
+    ("pickup_datetime", "timestamp"),
+    ("dropOff_datetime", "timestamp"),
+    ("PUlocationID", "bigint"),
+    ("DOlocationID", "bigint"),
+    ("SR_Flag", "bigint"),
+    ("Affiliated_base_number", "string"),
+]
+
 # Staged taxi trips (green and yellow), in output order.
 STAGED_TAXI_COLUMNS = [
     "tripid", "vendorid", "ratecodeid", "pickup_locationid",

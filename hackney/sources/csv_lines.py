@@ -77,14 +77,15 @@ def parse_positional(lines: DataFrame, columns: Sequence[str],
 
 def parse_by_header(lines: DataFrame, wanted: Sequence[str] | None = None,
                     keep: Sequence[str] = ("file_name", "line_number"),
-                    width: int | None = None) -> DataFrame:
+                    width: int | None = None, header: str | None = None) -> DataFrame:
     """Bind each data line's fields by its file's header names.
 
     ``wanted`` lists the columns to return (NULL where a file's header
     lacks them); by default every column named by some header.  Lines are
     parsed into as many fields as the widest header has (``width``, found
     from the headers when not given); fields beyond it are surplus and
-    ignored.  Values stay text.
+    ignored.  Values stay text.  ``header`` names a column to return the
+    header's names in.
     """
     if wanted is None or width is None:
         names, found = header_layout(lines)
@@ -98,7 +99,7 @@ def parse_by_header(lines: DataFrame, wanted: Sequence[str] | None = None,
                       values.alias("_r")))
     arr = F.array(*[F.col(f"_r.c{i}") for i in range(max_fields)])
     joined = joined.select(*keep, "_names", arr.alias("_vals"))
-    cols = []
+    cols = [F.col("_names").alias(header)] if header else []
     for name in wanted:
         pos = F.array_position(F.col("_names"), name)
         cols.append(F.when(pos > 0, F.try_element_at(F.col("_vals"), pos.cast("int")))

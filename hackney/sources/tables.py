@@ -19,6 +19,7 @@ YELLOW = "yellow_trips"
 FHV = "fhv_trips"
 ZONES = "taxi_zones"
 CSV_LINES = "trip_csv_lines"
+FHV_CSV_LINES = "fhv_csv_lines"
 MESSAGES = "trip_messages"
 
 
@@ -58,10 +59,10 @@ def read_zones(spark: SparkSession, root: str) -> DataFrame:
     return scan_parquet(spark, table_path(root, ZONES), schemas.ZONES)
 
 
-def read_csv_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, root: str, name: str = CSV_LINES) -> DataFrame:
     """Monthly CSV deliveries as a line table (file, line number, text)."""
     use_utc(spark)
-    return scan_parquet(spark, table_path(root, CSV_LINES))
+    return scan_parquet(spark, table_path(root, name))
 
 
 def read_trip_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -199,13 +199,11 @@ def trip_messages_from_lines(lines: DataFrame, month: str = "2019-10") -> DataFr
     """
     month_lines = csv_lines.file_lines(
         lines.where(csv_lines.base_name("file_name").startswith(f"green_tripdata_{month}")))
-    text = csv_lines.parse_by_header(month_lines, schemas.MESSAGE_FIELDS, keep=("file_name",))
-    headers = csv_lines.header_lines(month_lines).select(
-        "file_name", F.split("_header", ",").alias("_names"))
-    with_names = text.join(headers, "file_name", "inner")
+    text = csv_lines.parse_by_header(month_lines, schemas.MESSAGE_FIELDS, keep=(),
+                                     header="_names")
     fields = [F.when(F.array_contains("_names", n), F.coalesce(F.col(n), F.lit(""))).alias(n)
               for n in schemas.MESSAGE_FIELDS]
-    return with_names.select(F.to_json(F.struct(*fields)).alias("value"))
+    return text.select(F.to_json(F.struct(*fields)).alias("value"))
 
 
 def write_topic(messages: DataFrame, topic: str = TOPIC, kafka_options: dict | None = None,

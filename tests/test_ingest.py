@@ -142,6 +142,32 @@ def test_convert_csv_files_on_disk(spark, scratch_dir):
     assert str(r.pickup_datetime) == "2019-10-01 08:00:00"
 
 
+def test_convert_files_of_several_layouts_on_disk(spark, scratch_dir):
+    # Made-up deliveries of three services, for-hire ids written as decimals.
+    files = {
+        "green_tripdata_2020-01_000.csv": [GREEN_HEADER, _green_line(
+            2, "2020-01-01 08:00:00", "2020-01-01 08:05:00", 7, 8)],
+        "yellow_tripdata_2020-01_000.csv": [
+            "VendorID,tpep_pickup_datetime,PULocationID", "1,2020-01-02 09:00:00,5"],
+        "fhv_tripdata_2020-01_000.csv": [
+            "dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,"
+            "SR_Flag,Affiliated_base_number",
+            "B00001 ,2020-01-03 10:00:00,2020-01-03 10:30:00,74.0,75.0,,b00002"]}
+    folder = os.path.join(scratch_dir, "mixed_deliveries")
+    os.mkdir(folder)
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(text) + "\n")
+    out = os.path.join(scratch_dir, "converted_mixed")
+    ingest.convert_csv_files_to_parquet(spark, folder, out)
+    rows = {r.service: r for r in spark.read.parquet(out).collect()}
+    assert {s: (r.PULocationID, r.pickup_datetime.day) for s, r in rows.items()} == {
+        "green": (7, 1), "yellow": (5, 2), "fhv": (74, 3)}
+    assert (rows["fhv"].dispatching_base_num, rows["fhv"].Affiliated_base_number) == (
+        "B00001 ", "b00002")
+    assert rows["fhv"].dropoff_datetime.minute == 30 and rows["green"].SR_Flag is None
+
+
 def test_month_file_load_infers_declared_types(spark, sf001):
     df = ingest.load_month_csv_to_database(spark, sf001)
     expected = [

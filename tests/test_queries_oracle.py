@@ -82,6 +82,10 @@ CASES = [
     ("land_trip_stream", jobs.land_trip_stream, T.LAND_TRIP_STREAM_SQL),
     ("borough_flow_monthly", marts.borough_flow_monthly, M.BOROUGH_FLOW_MONTHLY_SQL),
     ("history_load_audit", ingest.history_load_audit, I.HISTORY_LOAD_AUDIT_SQL),
+    ("convert_fhv_csv_months_to_parquet", ingest.convert_fhv_csv_months_to_parquet,
+     I.CONVERT_FHV_CSV_MONTHS_TO_PARQUET_SQL),
+    ("peak_trips_underway_daily", reports.peak_trips_underway_daily,
+     R.PEAK_TRIPS_UNDERWAY_DAILY_SQL),
 ]
 
 
