@@ -304,8 +304,8 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_i
     @F.arrow_udf("double")
     def gain(keys: pa.Array, times: pa.Array) -> pa.Array:
         known, chances = sent.value
-        keys, times = keys.to_numpy(), times.to_numpy()
-        gains, pair = np.log10(times + 1), keys >= 0
+        keys, times = keys.to_numpy(), times.fill_null(0).to_numpy()
+        gains, pair = np.log10(times + 1), (keys >= 0) & (times > 0)
         gains[pair] = _pair_gains(known, *np.divmod(keys[pair], len(known.all)), times[pair],
                                   chances)
         return pa.array(gains)
@@ -320,15 +320,15 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_i
                 "doc_id", "sums.n_tokens", "sums.n_known", "sums.base_score", "sums.score"))
             .alias("sums"))
     first, word = F.col("sums").isNotNull(), F.col("key") < 0
-    gained = F.coalesce("gain", F.lit(0.0))
-    return (each.join(counts.select("key", gain("key", "all").alias("gain")), "key", "left")
+    return (each.join(counts.select("key", "all"), "key", "left")
+            .withColumn("gain", gain("key", "all"))  # after the join, which keeps its partitions
             .groupBy("row").agg(
                 F.max("sums.doc_id").alias("doc_id"), F.max("sums.n_tokens").alias("n_tokens"),
                 F.sum(F.when(first, F.col("sums.n_known"))
-                      .otherwise((word & F.col("gain").isNotNull()).cast("long"))).alias("n_known"),
-                F.sum(F.when(first, F.col("sums.base_score")).when(word, gained).otherwise(0.0))
+                      .otherwise((word & F.col("all").isNotNull()).cast("long"))).alias("n_known"),
+                F.sum(F.when(first, F.col("sums.base_score")).when(word, F.col("gain")).otherwise(0.0))
                 .alias("base_score"),
-                F.sum(F.when(first, F.col("sums.score")).otherwise(gained)).alias("score"))
+                F.sum(F.when(first, F.col("sums.score")).otherwise(F.col("gain"))).alias("score"))
             .drop("row"))
 
 
