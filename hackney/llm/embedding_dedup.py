@@ -3,9 +3,11 @@
 Iterative quantisation turns the principal axes of a sample until the
 signs of the rotated vectors, their binary codes, lose as little as
 possible; each bit then splits the vectors about evenly.  Codes of near
-vectors differ in few bits, so they agree in at least one of several
-substrings.  One Hamming table for each substring brings such vectors
-together, and the original vectors decide which of them are linked.
+vectors differ in few bits, so they may agree in a whole substring.  One
+Hamming table for each substring brings such vectors together, and the
+original vectors decide which of them are linked.  Further rotations give
+further codes and tables, until pairs that are only just near enough are
+found as well.
 """
 
 from __future__ import annotations
@@ -27,38 +29,76 @@ LEAST_COSINE = 0.9
 SAMPLE = 10_000
 ROTATIONS = 30
 
-# Substrings of the code: how many bits each has, and how far apart they begin.
-SUBSTRING_BITS, SUBSTRING_STEP = 16, 8
+# Substrings have at least so many bits, and more in large tables, where
+# chance alone should bring about so many vectors together.
+SUBSTRING_BITS, CHANCE_ROWS = 12, 32
+
+# Rotations are added until this share of pairs at the least cosine meets.
+LEAST_FOUND, MOST_CODES, TRIAL_PAIRS = 0.95, 64, 5000
 
 
 class Coder(NamedTuple):
     mean: np.ndarray
-    axes: np.ndarray  # one column for each bit, 64 at most
+    axes: list[np.ndarray]  # for each code, one column for each bit, 64 at most
+
+    @property
+    def bits(self) -> int:
+        return self.axes[0].shape[1]
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
-        bits = np.zeros((len(vectors), 64), bool)
-        bits[:, :self.axes.shape[1]] = (vectors - self.mean) @ self.axes > 0
-        return np.packbits(bits, axis=1, bitorder="little").view("<u8")[:, 0]
+        """One row for each vector, with a column for each rotation."""
+        bits = np.zeros((len(vectors), len(self.axes), 64), bool)
+        for i, axes in enumerate(self.axes):
+            bits[:, i, :self.bits] = (vectors - self.mean) @ axes > 0
+        return np.packbits(bits, axis=2, bitorder="little").view("<u8")[:, :, 0]
+
 
+def learn_coder(sample: np.ndarray, least_cosine: float = LEAST_COSINE,
+                width: int = SUBSTRING_BITS, rotations: int = ROTATIONS) -> Coder:
+    """Principal axes of unit vectors, in as many rotations as near pairs need to meet.
 
-def learn_coder(sample: np.ndarray, rotations: int = ROTATIONS) -> Coder:
-    """Principal axes of unit vectors, rotated to the least quantisation error."""
+    The first rotation has the least quantisation error, the others are random.
+    """
     mean = sample.mean(axis=0)
     centred = sample - mean
     _, axes = np.linalg.eigh(centred.T @ centred)
     axes = axes[:, ::-1][:, :64]
     projected = centred @ axes
-    turned = np.linalg.qr(np.random.default_rng(0).normal(size=(axes.shape[1],) * 2))[0]
+    rng = np.random.default_rng(0)
+
+    def rotation() -> np.ndarray:
+        return np.linalg.qr(rng.normal(size=(axes.shape[1],) * 2))[0]
+
+    turned = rotation()
     for _ in range(rotations):
         left, _, right = np.linalg.svd(projected.T @ np.where(projected @ turned > 0, 1.0, -1.0))
         turned = left @ right
-    return Coder(mean, axes @ turned)
-
-
-def substring_masks(bits: int, width: int = SUBSTRING_BITS, step: int = SUBSTRING_STEP) -> list[int]:
-    """Masks for the overlapping substrings of a code, taken as a ring."""
-    return [sum(1 << (begin + i) % bits for i in range(min(width, bits)))
-            for begin in range(0, bits, step)]
+    coder = Coder(mean, [axes @ turned])
+    one, other = _pairs_at(sample, least_cosine, rng)
+    apart = np.ones(len(one), bool)
+    while True:
+        last = coder._replace(axes=coder.axes[-1:])
+        differ = last.codes(one) ^ last.codes(other)
+        apart &= ((differ & np.array(substring_masks(coder.bits, width), np.uint64)) != 0).all(axis=1)
+        if apart.sum() <= (1 - LEAST_FOUND) * len(apart) or len(coder.axes) == MOST_CODES:
+            return coder
+        coder.axes.append(axes @ rotation())
+
+
+def _pairs_at(sample: np.ndarray, cosine: float, rng) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the sample, and each turned towards another one up to the given cosine."""
+    one, towards = (sample[rng.integers(len(sample), size=TRIAL_PAIRS)] for _ in range(2))
+    across = towards - np.einsum("ij,ij->i", one, towards)[:, None] * one
+    length = np.linalg.norm(across, axis=1, keepdims=True)
+    some = length[:, 0] > 1e-6
+    one, across = one[some], across[some] / length[some]
+    return one, cosine * one + np.sqrt(max(0.0, 1 - cosine ** 2)) * across
+
+
+def substring_masks(bits: int, width: int = SUBSTRING_BITS) -> list[int]:
+    """Masks for the substrings of a code, which do not overlap."""
+    width = min(width, bits)
+    return [(1 << width) - 1 << begin for begin in range(0, bits - width + 1, width)]
 
 
 def unit_vectors(lists: pa.Array, size: int) -> np.ndarray:
@@ -72,22 +112,25 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def _linked(masks: list[int], size: int, least_cosine: float):
+def _linked(tables: list[tuple[int, int]], size: int, least_cosine: float):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.array(masks, np.uint64)
+        of, masks = (np.array(x, kind) for x, kind in zip(zip(*tables), (int, np.uint64)))
         for rows in linking.whole_pairings(batches):
-            ids, codes = rows["id"].to_numpy(), rows["code"].to_numpy().view(np.uint64)
+            ids = rows["id"].to_numpy()
+            codes = rows["codes"].combine_chunks().flatten().to_numpy().view(np.uint64)
+            codes = codes.reshape(len(ids), -1)
             table, block = rows["table"].to_numpy(), rows["block"].to_numpy()
             across = rows["across"].to_numpy()
             vectors = unit_vectors(rows["vector"].combine_chunks(), size)
             links, partners = linking.Links(ids), np.zeros(len(ids), int)
             for one, other in linking.pairs(rows["pairing"].to_numpy()):
-                # Each pair counts once: in the first table in which it meets.
-                meet = ((codes[one] ^ codes[other])[:, None] & tables) == 0
-                new = (meet.argmax(axis=1) == table[one]) & (
-                    ~across[one] | (block[one] != block[other]))
+                new = ~across[one] | (block[one] != block[other])
                 one, other = one[new], other[new]
                 near = np.einsum("ij,ij->i", vectors[one], vectors[other]) >= least_cosine
+                one, other = one[near], other[near]
+                # Each pair counts once: in the first table in which it meets.
+                meet = ((codes[one] ^ codes[other])[:, of] & masks) == 0
+                near = meet.argmax(axis=1) == table[one]
                 links.add(one[near], other[near])
                 partners += np.bincount(one[near], minlength=len(ids))
                 partners += np.bincount(other[near], minlength=len(ids))
@@ -116,28 +159,32 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     sound = given.where(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
-    size = sound.agg(F.mode(F.size("vector"))).first()[0]
+    size, rows = sound.agg(F.mode(F.size("vector")), F.count("*")).first()
     if size is None:
         return given.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     sound = sound.where(F.size("vector") == size)
     chosen = sound.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
-    coder = learn_coder(unit_vectors(chosen["vector"].combine_chunks(), size))
-    masks = substring_masks(coder.axes.shape[1])
-
-    @F.arrow_udf("long")
-    def code(lists: pa.Array) -> pa.Array:
-        return pa.array(coder.codes(unit_vectors(lists, size)).view(np.int64))
-
-    tables = F.explode(F.array(*[F.struct(
+    width = min(64, max(SUBSTRING_BITS, (rows // CHANCE_ROWS).bit_length()))
+    coder = learn_coder(unit_vectors(chosen["vector"].combine_chunks(), size), least_cosine, width)
+    tables = [(i, mask) for i in range(len(coder.axes))
+              for mask in substring_masks(coder.bits, width)]
+
+    @F.arrow_udf("array<long>")
+    def codes(lists: pa.Array) -> pa.Array:
+        found = coder.codes(unit_vectors(lists, size)).view(np.int64)
+        ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))
+
+    entries = F.explode(F.array(*[F.struct(
         F.lit(i).alias("table"), F.xxhash64(
-            F.lit(i), F.col("code").bitwiseAND(F.lit(_signed(m)).cast("long"))).alias("bucket"))
-        for i, m in enumerate(masks)]))
-    postings = (sound.select("id", code("vector").alias("code"))
-                .select("id", "code", tables.alias("entry")).select("id", "code", "entry.*"))
+            F.lit(i), F.get("codes", F.lit(of)).bitwiseAND(F.lit(_signed(mask)).cast("long")))
+        .alias("bucket")) for i, (of, mask) in enumerate(tables)]))
+    postings = (sound.select("id", codes("vector").alias("codes"))
+                .select("id", "codes", entries.alias("entry")).select("id", "codes", "entry.*"))
     met = linking.deal_buckets(postings).drop("bucket").join(sound, "id")
     found = linking.bring_together(met).mapInArrow(
-        _linked(masks, size, least_cosine), "id long, linked long, partners long").checkpoint()
+        _linked(tables, size, least_cosine), "id long, linked long, partners long").checkpoint()
     counts = found.groupBy("id").agg(F.sum("partners").alias("partners"))
     components = linking.connected_components(found.select("id", "linked"))
     return (given.select("id").join(counts, "id", "left").join(components, "id", "left")

@@ -62,6 +62,22 @@ def test_vectors_link_as_by_brute_force(spark):
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("low, high", [(0.9, 0.92), (0.92, 0.95), (0.95, 1)])
+@pytest.mark.parametrize("size", [32, 64])
+def test_pairs_near_the_threshold_are_found(spark, size, low, high):
+    # Made-up vectors, each with one partner at a cosine within the band.
+    rng = np.random.default_rng(4)
+    one, across = rng.normal(size=(2, 1500, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    across -= (across * one).sum(axis=1, keepdims=True) * one
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    cosine = rng.uniform(low + 1e-6, high, (1500, 1))
+    rows = np.concatenate([one, cosine * one + np.sqrt(1 - cosine ** 2) * across]).tolist()
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_vectors(table).where("vec_id >= 1500 and n_links > 0").count()
+    assert found >= 0.9 * 1500
+
+
 def test_blocks_compare_each_pair_once(spark):
     rows = spark.range(50).select("id", F.lit(1).alias("bucket"))
     dealt = linking.deal_buckets(rows, block_rows=10).toPandas()
