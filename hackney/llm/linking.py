@@ -27,12 +27,13 @@ def deal_buckets(rows: DataFrame, bucket: str = "bucket",
     Buckets of one row are left out.  A bucket of several blocks has a
     pairing for each block and for each two blocks; in the latter, where
     ``across`` is true, only rows of different ``block`` are still to be
-    compared.
+    compared.  A row's block follows from its ``id``, so a task that runs
+    again deals its rows as before.
     """
     shared = rows.withColumn(
         "_size", F.count("*").over(Window.partitionBy(bucket))).where("_size > 1")
     blocks = F.ceil(F.col("_size") / block_rows).cast("int")
-    own = F.when(blocks == 1, 0).otherwise(F.floor(F.rand(7) * blocks)).cast("int")
+    own = F.when(blocks == 1, 0).otherwise(F.pmod(F.xxhash64("id"), blocks)).cast("int")
     return (shared.withColumns({"block": own, "_blocks": blocks})
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumns({"across": F.col("block") != F.col("_other"), "pairing": F.xxhash64(

@@ -90,6 +90,13 @@ def test_blocks_compare_each_pair_once(spark):
     assert len(seen) == 50 * 49 // 2
 
 
+def test_blocks_do_not_depend_on_the_order_of_rows(spark):
+    rows = spark.range(5000).select("id", F.lit(1).alias("bucket"))
+    dealt = [{(r.id, r.block) for r in linking.deal_buckets(given, block_rows=100).collect()}
+             for given in (rows.coalesce(1), rows.orderBy(F.desc("id")))]
+    assert dealt[0] == dealt[1] and len(dealt[0]) == 5000
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select("id", (F.col("id") - 1).alias("linked"))
     rows = linking.connected_components(links).collect()
