@@ -7,12 +7,10 @@ first word was seen, in steps of powers of two; its weights are learned by
 expectation-maximisation on documents whose own counts are taken out of
 the estimates (deleted interpolation).
 
-Counts cover every word and pair of the training corpus.  Words that make
-up more than a fixed share of it are few by necessity, and every worker
-holds them; so it does with pairs.  In pairs, the other words stand in
-groups by their hash, each of which counts as one word.  A document's
-other words and pairs meet their counts in a join, in which no key can be
-frequent.
+Counts cover every word and pair of the training corpus, each on its own.
+Words that make up more than a fixed share of it are few by necessity, and
+every worker holds them; so it does with pairs.  A document's other words
+and pairs meet their counts in a join, in which no key can be frequent.
 """
 
 from __future__ import annotations
@@ -34,9 +32,6 @@ from hackney.sources.tables import scan_parquet, table_path
 WORD_PARTS = 1 << 22
 PAIR_PARTS = 1 << 22
 
-# Other words are put into groups of about so many, and into at most 2 ** MOST_BITS groups.
-GROUPED_WORDS, MOST_BITS = 16, 20
-
 # One training document in so many teaches the mixture weights.
 HELD_PARTS = 10
 
@@ -47,9 +42,10 @@ NEVER = -(1 << 15)  # stands for the logarithm of 0
 # Texts are counted and scored in portions of about this many bytes.
 PORTION_BYTES = 1 << 22
 
-END = np.uint64(0)  # stands for the end of a text, and so for the start of the next
-LEVELS = 64         # of first words, by how often they were seen
 WORD_SIGN = np.uint64(1 << 63)  # makes the keys of words negative; those of pairs are not
+END = WORD_SIGN     # stands for the end of a text, and so for the start of the next
+HASHED = 1 << 62    # keys of pairs from here on are hashes; lower ones name two frequent words
+LEVELS = 64         # of first words, by how often they were seen
 
 
 class Counts(NamedTuple):
@@ -68,31 +64,33 @@ class Counts(NamedTuple):
 
 
 class Model(NamedTuple):
-    """Classes are the frequent words in order, then the 2 ** ``bits`` groups of other words."""
-
     tokens: int           # in training, ends of texts included
+    held: int             # those of them in held-out documents
     distinct: int
     words: Counts         # the frequent ones
-    bits: int
-    all: np.ndarray       # occurrences of each class
-    held: np.ndarray      # those of them in held-out documents
-    kinds: np.ndarray     # words in each class; a group has one more, for words never seen
     pairs: Counts | None = None       # the frequent ones
     word_share: float = 0.5           # against the uniform chance
     pair_share: np.ndarray | None = None  # by level of the first word
 
-    def classes(self, tokens: np.ndarray) -> np.ndarray:
-        place = self.words.find(tokens)
-        group = (tokens >> np.uint64(1)) >> np.uint64(63 - self.bits)
-        return np.where(place >= 0, place, len(self.words.keys) + group.astype(int))
+    def chances(self, times: np.ndarray, held: int = 0) -> np.ndarray:
+        """The chance of words seen so many times, whatever comes before them."""
+        return (self.word_share * times / max(1, self.tokens - held)
+                + (1 - self.word_share) / (self.distinct + 1))  # one more, for words never seen
 
     def pair_keys(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        return before * len(self.all) + after
+        """The key of each pair of tokens."""
+        return self._keys(before, after, self.words.find(before), self.words.find(after))
 
-    def class_chances(self, all: np.ndarray) -> np.ndarray:
-        """The chance of each class whatever comes before it, given its occurrences."""
-        return (self.word_share * all / max(1, all.sum())
-                + (1 - self.word_share) * self.kinds / self.kinds.sum())
+    def _keys(self, before, after, first, second) -> np.ndarray:
+        mixed = before * np.uint64(0x9E3779B97F4A7C15) + after
+        return np.where((first >= 0) & (second >= 0), first * len(self.words.keys) + second,
+                        (mixed >> np.uint64(2)).astype(np.int64) | HASHED)
+
+    def pairs_of(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each token: the one before, the places of both words and the pair's key."""
+        before, second = np.append(END, tokens[:-1]), self.words.find(tokens)
+        first = np.append(self.words.find(np.array([END])), second[:-1])
+        return before, first, second, self._keys(before, tokens, first, second)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,16 +98,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, int)]
     for piece in w.pieces(texts):
         words = w.find_words(piece, w.NOT_BLANK)
-        found.append(np.insert(w.hash_words(words), words.first[1:], END))
+        found.append(np.insert(w.hash_words(words) | WORD_SIGN, words.first[1:], END))
         sizes.append(np.diff(words.first) + 1)
     return np.concatenate(found), np.concatenate(sizes)
 
 
-def _before(model: Model, classes: np.ndarray) -> np.ndarray:
-    """The class of the token before each; every text begins after an end."""
-    return np.append(model.classes(np.array([END])), classes[:-1])
-
-
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         begin = 0
@@ -118,16 +111,20 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin += len(piece)
 
 
-def _counted(keys: np.ndarray, held: np.ndarray) -> pa.RecordBatch:
+def _counted(keys: np.ndarray, held: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
+    """Occurrences of each key, and ``others``, which are equal for equal keys."""
     distinct, at = np.unique(keys, return_inverse=True)
+    one = np.zeros(len(distinct), int)
+    one[at] = np.arange(len(keys))
     return pa.RecordBatch.from_arrays(
         [pa.array(distinct.view(np.int64)), pa.array(np.bincount(at, minlength=len(distinct))),
-         pa.array(np.bincount(at, held, len(distinct)).astype(int))], ["key", "all", "held"])
+         pa.array(np.bincount(at, held, len(distinct)).astype(int)),
+         *[pa.array(x[one]) for x in others.values()]], ["key", "all", "held", *others])
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(
-        F.sum("all").alias("all"), F.sum("held").alias("held")).persist(StorageLevel.DISK_ONLY)
+    others = [F.max(c).alias(c) for c in counts.columns if c not in ("key", "all", "held")]
+    return counts.groupBy("key").agg(F.sum("all").alias("all"), F.sum("held").alias("held"), *others)
 
 
 def _collected(counts: DataFrame, least: float, kind: type) -> Counts:
@@ -160,24 +157,18 @@ def learn_weights(level: np.ndarray, estimates: np.ndarray, times: np.ndarray,
     return weights
 
 
-def _classes_of(counts: DataFrame, word_parts: int) -> Model:
-    """The classes of all counted words, and how far word counts are to be trusted."""
-    total, distinct = counts.agg(F.coalesce(F.sum("all"), F.lit(0)), F.count("*")).first()
-    words = _collected(counts, total / word_parts, np.uint64)
-    groups = (distinct - len(words.keys)) // GROUPED_WORDS
-    bits = min(MOST_BITS, max(0, groups.bit_length() - 1))
-    group = F.shiftrightunsigned(F.shiftrightunsigned("key", 1), 63 - bits)
-    rows = (counts.where(F.col("all") < total / word_parts).groupBy(group.alias("group"))
-            .agg(F.sum("all").alias("all"), F.sum("held").alias("held"), F.count("*").alias("kinds"))
-            .toArrow())
-    sums = np.zeros((3, 1 << bits), int)
-    sums[:, rows["group"].to_numpy()] = [rows[c].to_numpy() for c in ("all", "held", "kinds")]
-    model = Model(total, distinct, words, bits, np.append(words.all, sums[0]),
-                  np.append(words.held, sums[1]),
-                  np.append(np.ones(len(words.keys), int), sums[2] + 1))
-    rest = model.all - model.held
+def _frequent_words(counts: DataFrame, word_parts: int) -> Model:
+    """The frequent words, and how far word counts are to be trusted."""
+    total, held, distinct = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("all", "held")],
+                                       F.count("*")).first()
+    model = Model(total, held, distinct, _collected(counts, total / word_parts, np.uint64))
+    # Different counts are few: they add up to the number of tokens at most.
+    rows = (counts.where("held > 0").groupBy((F.col("all") - F.col("held")).alias("rest"))
+            .agg(F.sum("held").alias("times")).toArrow())
+    rest = rows["rest"].to_numpy()
     shares = learn_weights(np.ones(len(rest), int), np.stack(
-        [rest / max(1, rest.sum()), model.kinds / model.kinds.sum()], axis=1), model.held)
+        [rest / max(1, total - held), np.full(len(rest), 1 / (distinct + 1))], axis=1),
+        rows["times"].to_numpy())
     return model._replace(word_share=shares[1, 0])
 
 
@@ -201,86 +192,135 @@ def train(docs: DataFrame, text: str = "text", held: Column | None = None,
             tokens, sizes = _tokens(batch["text"])
             yield _counted(tokens, np.repeat(_flags(batch["held"]), sizes))
 
-    word_counts = _summed(texts.mapInArrow(count_words, schema))
-    model = _classes_of(word_counts, word_parts)
-    word_counts.unpersist()
+    word_counts = _summed(texts.mapInArrow(count_words, schema)).persist(StorageLevel.DISK_ONLY)
+    model = _frequent_words(word_counts, word_parts)
+    rare = word_counts.where(F.col("all") < model.tokens / word_parts)
     sent = context.broadcast(model)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = len(sent.value.words.keys)
+    def count_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
             tokens, sizes = _tokens(batch["text"])
-            classes, flags = sent.value.classes(tokens), np.repeat(_flags(batch["held"]), sizes)
-            other = classes >= frequent
-            yield _counted(sent.value.pair_keys(_before(sent.value, classes), classes), flags)
-            yield _counted((tokens[other] | WORD_SIGN).view(np.int64), flags[other])
-
-    counts = _summed(texts.mapInArrow(count_pairs, schema))
-    pairs = counts.where("key >= 0")
-    model = model._replace(pairs=_collected(pairs, model.tokens / pair_parts, np.int64),
-                           pair_share=_pair_shares(pairs.where("held > 0"), model))
+            key = sent.value.pairs_of(tokens)[-1]
+            some = key < HASHED
+            yield _counted(key[some], np.repeat(_flags(batch["held"]), sizes)[some])
+
+    def count_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _portions(batches):
+            tokens, sizes = _tokens(batch["text"])
+            before, first, second, key = sent.value.pairs_of(tokens)
+            some = key >= HASHED
+            key = key[some]
+            # A frequent word is named by its place, and part of the key keeps its pairs apart.
+            sides = [np.where(place[some] >= 0, key >> 32 << 32 | place[some],
+                              word[some].view(np.int64))
+                     for word, place in ((before, first), (tokens, second))]
+            yield _counted(key, np.repeat(_flags(batch["held"]), sizes)[some],
+                           before=sides[0], after=sides[1])
+
+    def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = sent.value.words
+        for batch in batches:
+            columns = [batch[c] for c in ("key", "all", "held")]
+            for side, name in (("before", "first"), ("after", "second")):
+                place = batch[side].to_numpy()
+                known = place >= 0
+                for kind, of in ((name, words.all), (f"{name}_held", words.held)):
+                    times = batch[kind].fill_null(0).to_numpy().copy()
+                    times[known] = of[place[known] & 0xFFFFFFFF]
+                    columns.append(pa.array(times))
+            yield pa.RecordBatch.from_arrays(columns, [
+                "key", "all", "held", "first", "first_held", "second", "second_held"])
+
+    others = _summed(texts.mapInArrow(count_others, f"{schema}, before long, after long"))
+    for side, name in (("before", "first"), ("after", "second")):
+        others = others.join(rare.select(F.col("key").alias(side), F.col("all").alias(name),
+                                         F.col("held").alias(f"{name}_held")), side, "left")
+    others = others.mapInArrow(add_frequent, f"{schema}, first long, first_held long, "
+                               "second long, second_held long").persist(StorageLevel.DISK_ONLY)
+    none = [F.lit(0).cast("long").alias(c) for c in ("first", "second")]
+    counts = _summed(texts.mapInArrow(count_known, schema).select("*", *none)
+                     .union(others.select("key", "all", "held", "first", "second"))
+                     .union(rare.select("*", *none))).persist(StorageLevel.DISK_ONLY)
+    known = counts.where(F.col("key").between(0, HASHED - 1))
+    model = model._replace(pairs=_collected(known, model.tokens / pair_parts, np.int64),
+                           pair_share=_pair_shares(known, others, model))
+    others.unpersist()
+    word_counts.unpersist()
     return model, counts
 
 
-def _pair_shares(pairs: DataFrame, model: Model) -> np.ndarray:
+def _pair_shares(known: DataFrame, others: DataFrame, model: Model) -> np.ndarray:
     """Weights of the pair estimate, from held-out pairs without their own counts."""
-    sent = pairs.sparkSession.sparkContext.broadcast(model)
+    sent = known.sparkSession.sparkContext.broadcast(model)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = sent.value.all - sent.value.held
-        chances = sent.value.class_chances(rest)
+        words = sent.value.words
         for batch in batches:
-            key, all, held = (batch[c].to_numpy() for c in ("key", "all", "held"))
-            before, after = np.divmod(key, len(rest))
-            ratio = (all - held) / np.maximum(1, rest[before]) / chances[after]
-            steps = np.full(len(key), NEVER)
+            all, held = (batch[c].to_numpy() for c in ("all", "held"))
+            if "first_held" in batch.schema.names:
+                first, second = (batch[c].to_numpy() - batch[f"{c}_held"].to_numpy()
+                                 for c in ("first", "second"))
+            else:
+                first, second = (words.all[i] - words.held[i] for i in np.divmod(
+                    batch["key"].to_numpy(), max(1, len(words.keys))))
+            ratio = (all - held) / np.maximum(1, first) / sent.value.chances(
+                second, sent.value.held)
+            steps = np.full(len(all), NEVER)
             steps[ratio > 0] = np.round(np.log2(ratio[ratio > 0]) * STEPS)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.frexp(rest[before].astype(float))[1], pa.int32()),
-                 pa.array(steps, pa.int32()), pa.array(held)], ["level", "ratio", "times"])
+                [pa.array(_levels(first), pa.int32()), pa.array(steps, pa.int32()),
+                 pa.array(held)], ["level", "ratio", "times"])
 
-    rows = (pairs.mapInArrow(observe, "level int, ratio int, times long")
-            .groupBy("level", "ratio").agg(F.sum("times").alias("times")).toPandas())
+    seen = [pairs.where("held > 0").mapInArrow(observe, "level int, ratio int, times long")
+            for pairs in (known, others)]
+    rows = (seen[0].union(seen[1]).groupBy("level", "ratio").agg(F.sum("times").alias("times"))
+            .toPandas())
     ratio = np.where(rows["ratio"] == NEVER, 0, 2.0 ** (rows["ratio"].astype(float) / STEPS))
     return learn_weights(rows["level"].to_numpy(int), np.stack([ratio, np.ones(len(rows))], axis=1),
                          rows["times"].to_numpy(float))[:, 0]
 
 
-def _pair_gains(model: Model, before: np.ndarray, after: np.ndarray, times: np.ndarray,
-                chances: np.ndarray) -> np.ndarray:
-    """What pairs seen so many times add to the score of a text that holds them."""
-    share = model.pair_share[_levels(model, before)]
-    often = times / np.maximum(1, model.all[before])
-    return np.log10(1 + share * often / ((1 - share) * chances[after]))
+def _word_gains(model: Model, times: np.ndarray) -> np.ndarray:
+    """What words seen so many times add to a score: their own chance, and what
+    they leave to the chance of any word after them."""
+    return np.log10(model.chances(times) * (1 - model.pair_share[_levels(times)]))
+
+
+def _pair_gains(model: Model, times: np.ndarray, first: np.ndarray,
+                second: np.ndarray) -> np.ndarray:
+    """What pairs add to a score, given how often they and their words were seen."""
+    share = model.pair_share[_levels(first)]
+    return np.log10(1 + share * times / np.maximum(1, first) / (
+        (1 - share) * model.chances(second)))
 
 
-def _levels(model: Model, classes: np.ndarray) -> np.ndarray:
-    return np.frexp(model.all[classes].astype(float))[1]
+def _levels(times: np.ndarray) -> np.ndarray:
+    return np.frexp(times.astype(float))[1]
 
 
-def _local_scores(texts: pa.Array, model: Model, chances: np.ndarray) -> pa.Array:
+def _local_scores(texts: pa.Array, model: Model) -> pa.Array:
     """What a worker can tell of each text, and the words and pairs whose counts it lacks."""
     tokens, sizes = _tokens(texts)
-    of, classes = np.repeat(np.arange(len(texts)), sizes), model.classes(tokens)
-    before, known = _before(model, classes), classes < len(model.words.keys)
-    chance = (1 - model.pair_share[_levels(model, before)]) * chances[classes]
-    # A group's chance is shared out among its words by their counts plus one.
-    chance[~known] /= (model.all + model.kinds)[classes[~known]]
-    base = np.where(known, model.all[classes] + 1, 1) / (model.tokens + model.distinct + 1)
-    key = model.pair_keys(before, classes)
-    pair = model.pairs.find(key)
-    often, chance = pair >= 0, np.log10(chance)
-    chance[often] += _pair_gains(model, before[often], classes[often],
-                                 model.pairs.all[pair[often]], chances)
+    of = np.repeat(np.arange(len(texts)), sizes)
+    _, first, second, key = model.pairs_of(tokens)
+    known, pair = second >= 0, model.pairs.find(key)
+    often, times = pair >= 0, model.words.all
+    base = np.full(len(tokens), -np.log10(model.tokens + model.distinct + 1))
+    base[known] += np.log10(times[second[known]] + 1)
+    # Each text begins after an end and has one, so its tokens are also those before others.
+    chance = np.zeros(len(tokens))
+    chance[known] = _word_gains(model, times[second[known]])
+    chance[often] += _pair_gains(model, model.pairs.all[pair[often]], times[first[often]],
+                                 times[second[often]])
 
     word, pair = np.flatnonzero(~known), np.flatnonzero(~often)
     order = np.argsort(np.append(of[word], of[pair]), kind="stable")
     ends = np.append(0, np.cumsum(np.bincount(of[word], minlength=len(texts))
                                   + np.bincount(of[pair], minlength=len(texts))))
-    keys = np.append((tokens[word] | WORD_SIGN).view(np.int64), key[pair])[order]
+    keys = np.append(tokens[word].view(np.int64), key[pair])[order]
     return pa.StructArray.from_arrays(
         [pa.array(sizes), pa.array(np.bincount(of[known], minlength=len(texts))),
-         *[pa.array(np.bincount(of, x, len(texts))) for x in (np.log10(base), chance)],
+         *[pa.array(np.bincount(of, x, len(texts))) for x in (base, chance)],
          pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))],
         ["n_tokens", "n_known", "base_score", "score", "others"])
 
@@ -294,20 +334,23 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_i
     are lower-cased for A-Z; the end of a text is a token too, so a NULL or
     empty text has one.  Repeated rows are all scored.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model, model.class_chances(model.all)))
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, others array<long>")
     def local(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_local_scores(p, *sent.value)
+        return pa.concat_arrays([_local_scores(p, sent.value)
                                  for p in w.pieces(texts, PORTION_BYTES)])
 
     @F.arrow_udf("double")
-    def gain(keys: pa.Array, times: pa.Array) -> pa.Array:
-        known, chances = sent.value
-        keys, times = keys.to_numpy(), times.fill_null(0).to_numpy()
-        gains, pair = np.log10(times + 1), (keys >= 0) & (times > 0)
-        gains[pair] = _pair_gains(known, *np.divmod(keys[pair], len(known.all)), times[pair],
-                                  chances)
+    def gain(keys: pa.Array, *counts: pa.Array) -> pa.Array:
+        word = keys.to_numpy() < 0
+        times, first, second = (c.fill_null(0).to_numpy() for c in counts)
+        known = ~word & (times > 0) & (first == 0)  # pairs of frequent words
+        first, second = first.copy(), second.copy()
+        first[known], second[known] = (sent.value.words.all[i] for i in np.divmod(
+            keys.to_numpy()[known], max(1, len(sent.value.words.keys))))
+        gains = _pair_gains(sent.value, times, first, second)
+        gains[word] = _word_gains(sent.value, times[word])
         return pa.array(gains)
 
     found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
@@ -320,13 +363,14 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_i
                 "doc_id", "sums.n_tokens", "sums.n_known", "sums.base_score", "sums.score"))
             .alias("sums"))
     first, word = F.col("sums").isNotNull(), F.col("key") < 0
-    return (each.join(counts.select("key", "all"), "key", "left")
-            .withColumn("gain", gain("key", "all"))  # after the join, which keeps its partitions
+    return (each.join(counts.select("key", "all", "first", "second"), "key", "left")
+            .withColumn("gain", gain("key", "all", "first", "second"))  # after the join, which keeps its partitions
             .groupBy("row").agg(
                 F.max("sums.doc_id").alias("doc_id"), F.max("sums.n_tokens").alias("n_tokens"),
                 F.sum(F.when(first, F.col("sums.n_known"))
                       .otherwise((word & F.col("all").isNotNull()).cast("long"))).alias("n_known"),
-                F.sum(F.when(first, F.col("sums.base_score")).when(word, F.col("gain")).otherwise(0.0))
+                F.sum(F.when(first, F.col("sums.base_score"))
+                      .when(word, F.log10(F.coalesce("all", F.lit(0)) + 1)).otherwise(0.0))
                 .alias("base_score"),
                 F.sum(F.when(first, F.col("sums.score")).otherwise(F.col("gain"))).alias("score"))
             .drop("row"))

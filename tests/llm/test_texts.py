@@ -5,6 +5,7 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -114,18 +115,22 @@ def test_scores(docs):
 
 @pytest.mark.parametrize("parts", [1 << 21, 8])
 def test_chances_after_a_word_add_up_to_one(spark, parts):
-    """Also where few words are frequent and the others stand in a group."""
+    """Also where few words are frequent."""
     # Made-up sentences over a few words.
     texts = [(i, " ".join("abcde"[(i * k + k // 3) % 5] for k in range(40))) for i in range(60)]
     model, counts = language_model.train(spark.createDataFrame(texts, "doc_id long, text string"),
                                          word_parts=parts, pair_parts=parts)
     found = {r.key: r["all"] for r in counts.where("key >= 0").collect()}
-    size, lower = len(model.all), model.class_chances(model.all)
-    for before in range(size):
-        share = model.pair_share[np.frexp(float(model.all[before]))[1]]
-        pair = np.array([found.get(before * size + after, 0) for after in range(size)])
-        chances = share * pair / max(1, model.all[before]) + (1 - share) * lower
-        assert chances.sum() == pytest.approx(1) and pair.sum() == model.all[before]
+    tokens, _ = language_model._tokens(pa.array([t for _, t in texts]))
+    words, times = np.unique(tokens, return_counts=True)
+    lower, unseen = model.chances(times), model.chances(np.array([0]))[0]
+    assert lower.sum() + unseen == pytest.approx(1) and len(words) == 6
+    for before, seen in zip(words, times):
+        share = model.pair_share[np.frexp(float(seen))[1]]
+        keys = model.pair_keys(np.full(len(words), before), words)
+        pair = np.array([found.get(key, 0) for key in keys.tolist()])
+        chances = share * pair / seen + (1 - share) * lower
+        assert chances.sum() + (1 - share) * unseen == pytest.approx(1) and pair.sum() == seen
 
 
 def test_pairs_seen_together_score_higher(spark):
@@ -135,14 +140,14 @@ def test_pairs_seen_together_score_higher(spark):
     new = spark.createDataFrame([(0, "w7 w8 w9 w10 w11"), (1, "w7 w9 w11 w8 w10")],
                                 "doc_id long, text string")
     by_parts = []
-    for parts in (1 << 21, 100, 8):
-        model, counts = language_model.train(docs, pair_parts=parts)
+    for parts, word_parts in ((1 << 21, 1 << 22), (100, 1 << 22), (8, 1 << 22), (8, 8)):
+        model, counts = language_model.train(docs, pair_parts=parts, word_parts=word_parts)
         ordered, mixed = sorted(language_model.score(new, model, counts).collect())
         assert ordered.base_score == pytest.approx(mixed.base_score)
         assert ordered.score > mixed.score + 3
         by_parts.append(ordered.score)
-    # Frequent or not, a pair counts the same.
-    assert by_parts == pytest.approx([by_parts[0]] * 3, abs=1e-5)
+    # Frequent or not, a pair counts the same, and so do its words.
+    assert by_parts == pytest.approx([by_parts[0]] * 4, abs=1e-5)
 
 
 def test_grades_on_held_out_documents(spark):
