@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hackney.llm import embedding_dedup, linking, mixing, secret_scan, sharding
 
 
@@ -44,6 +45,22 @@ def test_mix_keeps_every_document(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_shards_keep_the_shares_of_sources(spark, scratch_dir):
+    # Made-up documents of 8 KiB, so that a block of the mix holds 8 of them.
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.lit("x" * 8191).alias("text"),
+        F.when(F.col("id") % 6 == 0, "a").when(F.col("id") % 6 < 3, "b").otherwise("c").alias("source"))
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{scratch_dir}/mixed")
+    stored = spark.read.parquet(f"{scratch_dir}/mixed")
+    rows = corpus_pipeline.deal_shards(spark, stored, "").orderBy("slot", "shard").collect()
+    sizes = {s: sum(r.source == s for r in rows) ** mixing.TEMPER for s in "abc"}
+    for source, size in sizes.items():
+        read = np.cumsum([r.source == source for r in rows])[:2000]  # until a source runs out
+        share = np.arange(1, 2001) * size / sum(sizes.values())
+        # A block of the mix, one slot of the shards, and weights in whole parts of a period.
+        assert np.abs(read - share).max() <= 8 + 24 + 2
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 32))
