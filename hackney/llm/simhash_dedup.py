@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -80,8 +80,8 @@ def fingerprint(text, shingle_words: int = SHINGLE_WORDS):
 def _linked(max_bits: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in linking.whole_pairings(batches):
-            prints = table["fingerprint"].to_numpy()
-            links = linking.Links(table["id"].to_numpy())
+            prints = table["id"].to_numpy()
+            links = linking.Links(prints)
             for one, other in linking.pairs(table["pairing"].to_numpy()):
                 differ = prints[one] ^ prints[other]
                 shared = (differ.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
@@ -92,6 +92,27 @@ def _linked(max_bits: int):
     return link
 
 
+def _groups(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Per fingerprint: the least value of ``first`` among all rows that links lead to."""
+    # Texts of equal fingerprint count as one from here on.
+    classes = prints.groupBy("fingerprint").agg(F.min(first).alias("own"))
+    masks = [sum(0xFF << 8 * i for i in chosen) for chosen in combinations(range(8), 8 - max_bits)]
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    postings = classes.select(F.col("fingerprint").alias("id"), F.explode(F.array(*[
+        F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")))
+        for i, m in enumerate(signed)])).alias("bucket"))
+    links = linking.bring_together(linking.deal_buckets(postings)).mapInArrow(
+        _linked(max_bits), "id long, linked long")
+    tied = linking.connected_components(links)
+    linked = tied.union(tied.select("component_id", "component_id").distinct()).toDF(
+        "fingerprint", "component_id")  # the lowest of each group included
+    least = (linked.join(classes, "fingerprint").groupBy("component_id")
+             .agg(F.min("own").alias("least")))
+    return classes.join(linked.join(least, "component_id"), "fingerprint", "left").select(
+        "fingerprint", F.when(F.col("component_id").isNull(), F.col("own"))
+        .otherwise(F.col("least")).alias("first"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Per row of ``docs``: ``doc_id, fingerprint, component_id``.
@@ -102,33 +123,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     for A-Z; a shorter text is one shingle, and a NULL, empty or blank
     text has fingerprint 0.  Repeated rows are all returned.  Ids are
     whole numbers; a row without one is compared as any other but names
-    no component.
+    no component, which is NULL if none of its rows has an id.
     """
     prints = docs.select(F.col(doc_id).cast("long").alias("id"),
                          fingerprint(F.col(text), shingle_words).alias("fingerprint")).checkpoint()
-    # Texts of equal fingerprint count as one from here on.
-    classes = prints.groupBy("fingerprint").agg(F.min("id").alias("id")).where("id is not null")
-    masks = [sum(0xFF << 8 * i for i in chosen) for chosen in combinations(range(8), 8 - max_bits)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    postings = classes.select("id", "fingerprint", F.explode(F.array(*[
-        F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")))
-        for i, m in enumerate(signed)])).alias("bucket"))
-    links = linking.bring_together(linking.deal_buckets(postings)).mapInArrow(
-        _linked(max_bits), "id long, linked long")
-    components = linking.connected_components(links)
-    named = classes.join(components, "id", "left").select(
-        "fingerprint", F.coalesce("component_id", "id").alias("component_id"))
-    return prints.join(named, "fingerprint", "left").select(
-        F.col("id").alias("doc_id"), "fingerprint", "component_id")
+    return prints.join(_groups(prints, F.col("id"), max_bits), "fingerprint", "left").select(
+        F.col("id").alias("doc_id"), "fingerprint", F.col("first").alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates.
 
-    The document of the smallest id stays, and with it its columns.
+    The document of the smallest id stays, and with it its columns; one
+    without an id stays if no other of its group has one.  Of rows that
+    are equal in id and text, any one may stay.
     """
-    first = near_duplicates(docs, doc_id, **options).where("doc_id = component_id")
-    return docs.join(first.select(F.col("doc_id").alias(doc_id)).distinct(), doc_id, "left_semi")
+    number = F.col(doc_id).cast("long")
+    # Never NULL, and different for rows that differ in id or text.
+    keyed = docs.withColumns({"_none": number.isNull(), "_id": F.coalesce(number, F.lit(0)),
+                              "_text": F.xxhash64(F.col(text))})
+    key = ["_none", "_id", "_text"]
+    prints = keyed.select(
+        *key, fingerprint(F.col(text), shingle_words).alias("fingerprint")).checkpoint()
+    first = _groups(prints, F.struct(*key), max_bits).select("first.*")
+    once = keyed.withColumn("_place", F.row_number().over(
+        Window.partitionBy(*key).orderBy("_text"))).where("_place = 1")
+    return once.join(first, key, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hackney.llm import (decontamination, language_model, quality_grades, simhash_dedup,
@@ -101,6 +102,26 @@ def test_fingerprints_and_groups(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_one_of_each_group_stays_without_ids_too(spark):
+    # Made-up rows: distinct texts without ids, repeated rows and repeated ids.
+    rows = [(None, "alpha beta gamma"), (None, "one two three"), (None, "one two three"),
+            (7, "red green blue"), (7, "red green blue"), (None, "red green blue"),
+            (7, "north south east"), (3, "north south east"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text or "") for r in simhash_dedup.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([
+        (None, "alpha beta gamma"), (None, "one two three"), (7, "red green blue"),
+        (3, "north south east"), (None, "")], key=str)
+
+
+def test_fingerprints_without_ids_link_others(spark):
+    # The middle fingerprint has no id and is within 4 bits of both others.
+    prints = spark.createDataFrame([(0b1111, 5), (0, None), (0b11110000, 9)],
+                                   "fingerprint long, id long")
+    groups = simhash_dedup._groups(prints, F.col("id"), 4).collect()
+    assert [r["first"] for r in groups] == [5, 5, 5]
+
+
 def test_scores(docs):
     model, counts = language_model.train(docs)
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)) + ["\n"] for t in TEXTS]
