@@ -25,12 +25,13 @@ NOT_BLANK = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 _CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 
 
 class Words(NamedTuple):
     """The words of some texts, in order.
 
-    ``data`` holds the lower-cased bytes, ``start`` and ``end`` each word's
+    ``data`` holds the bytes, lower-cased by default, ``start`` and ``end`` each word's
     place in them, and ``first[i]:first[i + 1]`` are the words of text i.
     """
 
@@ -68,10 +69,10 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[pa.Array]:
         begin = end
 
 
-def find_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
+def find_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = True) -> Words:
     """The words of each text: longest runs of ``word_bytes``."""
     data, at = utf8(texts)
-    data = LOWER[data]
+    data = LOWER[data] if lower else data
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_bytes[data]
     # A text's end also ends its last word.
@@ -112,3 +113,12 @@ def hash_windows(hashes: np.ndarray, count: int) -> np.ndarray:
         for i in range(count):
             out = out * _FACTOR + hashes[i:i + runs]
     return scramble(out)
+
+
+def hash_long_windows(codes: np.ndarray, count: int) -> np.ndarray:
+    """A hash of each run of ``count`` consecutive ``codes``, at a cost that ``count`` does not raise."""
+    runs = max(0, len(codes) - count + 1)
+    with np.errstate(over="ignore"):
+        sums = np.append(np.uint64(0), np.cumsum(codes * np.cumprod(np.full(len(codes), _FACTOR))))
+        back = np.cumprod(np.full(runs, _INVERSE))
+        return scramble((sums[count:] - sums[:-count])[:runs] * back)
