@@ -15,7 +15,6 @@ binary search finds for each the earliest document that holds it.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,79 +42,89 @@ PARTS = 16
 _END = 0xFF       # follows each text; no UTF-8 text holds it
 _NOTHING = 0xFE   # likewise, for the end of a shard
 
-# A stretch of a text: the text's document and checksum, and the place in it.
-_STRETCH = np.dtype([("doc", "<i8"), ("check", "<u4"), ("start", "<i8"), ("size", "<u4"),
-                     ("part", "u1")])
+# A stretch of a document's text.  ``hash`` is that of what was found in it.
+_STRETCH = np.dtype([("doc", "<i8"), ("start", "<i8"), ("size", "<u4"), ("part", "u1")])
+_FOUND = np.dtype([("doc", "<i8"), ("start", "<i8"), ("size", "<u4"), ("hash", "<u8")])
 _PACKED = "bucket int, stretches int, bytes long, packed binary"
 _CODES = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
+def suffix_array(data: np.ndarray, close: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Where the suffixes of ``data`` (under 2 MiB) begin, in their order.
 
-    Suffixes are sorted by 5 bytes, and groups of equal ones then by the
-    ranks of what follows, which doubles the sorted length each time.
+    Suffixes are sorted by a few bytes, and groups of equal ones then by
+    the ranks of what follows, which doubles the sorted length each time.
+    Also tells which suffixes share some bytes with the one before, as far
+    as was known before these were ``close``: no others share that many.
     """
     size, low = len(data), (np.uint64(1) << PLACE_BITS) - np.uint64(1)
-    place, padded = np.arange(size, dtype=np.uint64), np.append(data, np.zeros(4, np.uint8))
+    used = np.bincount(data, minlength=256) > 0
+    bits = max(1, int(used.sum()).bit_length())
+    sorted_bytes = int(64 - PLACE_BITS) // bits
+    padded = np.append(np.cumsum(used, dtype=np.uint64)[data], np.zeros(sorted_bytes, np.uint64))
     key = np.zeros(size, np.uint64)
-    for i in range(5):
-        key = key << np.uint64(8) | padded[i:i + size]
-    key = np.sort(key << PLACE_BITS | place)
+    for i in range(sorted_bytes):
+        key = key << np.uint64(bits) | padded[i:i + size]
+    key = np.sort(key << PLACE_BITS | np.arange(size, dtype=np.uint64))
     order = (key & low).astype(np.int64)
-    slots, sorted_bytes = np.arange(size), 5
-    rank = np.zeros(size + 1, np.uint64)  # of the first in a group, from 1; 0 for the end
+    slots, rank = np.arange(size), np.zeros(size + 1, np.uint64)  # from 1; 0 is the end
+    near = np.ones(size, bool)
     while len(slots):
         key >>= PLACE_BITS
         first = np.append(True, key[1:] != key[:-1])
-        group = slots[np.maximum.accumulate(np.where(first, np.arange(len(slots)), 0))]
-        rank[order[slots]] = group + 1
+        rank[order[slots]] = slots[np.flatnonzero(first)[np.cumsum(first) - 1]] + 1
+        if sorted_bytes <= close:
+            near[slots[first]] = False
         slots = slots[~(first & np.append(first[1:], True))]
         at = order[slots]
         after = rank[np.minimum(at + sorted_bytes, size)]
         key = np.sort((rank[at] << PLACE_BITS | after) << PLACE_BITS | at.astype(np.uint64))
         order[slots] = key & low
         sorted_bytes *= 2
-    return order
+    return order, near
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, most: int, lane: int = 256) -> np.ndarray:
-    """How many bytes, ``most`` at most, each suffix shares with the one before it in ``order``.
+def common_prefixes(data: np.ndarray, order: np.ndarray, near: np.ndarray, most: int,
+                    lane: int = 256) -> np.ndarray:
+    """How many bytes, ``most`` at most, suffixes share with the one before them in ``order``.
 
-    A suffix shares at least one byte less than the suffix that begins a
+    Only suffixes at ``near`` places of ``order`` are compared; others get
+    0.  A suffix shares at least one byte less than the suffix that begins a
     byte earlier, so hardly any byte is compared twice.  Lanes of
     neighbouring suffixes are worked on side by side.
     """
-    size = len(data)
-    before = np.empty(size, np.int64)
-    before[order[1:]], before[order[:1]] = order[:-1], size
+    before = np.full(len(data), -1)
+    later = np.flatnonzero(near[1:])
+    before[order[1:][later]] = order[later]
     padded = np.append(data, np.full(most + 1, _NOTHING, np.uint8))
-    shared = np.zeros(size, np.int64)
-    at = np.arange(0, size, lane)
-    end, known = np.minimum(at + lane, size), np.zeros(len(at), np.int64)
+    shared = np.zeros(len(data), np.int64)
+    places = np.flatnonzero(before >= 0)
+    begin, count = _runs(places, places // lane)
+    at, end = places[begin], places[begin] + count
+    known = np.zeros(len(at), np.int64)
     while len(at):
         same = (padded[at + known] == padded[before[at] + known]) & (known < most)
-        shared[at] = known = known + same
-        done = ~same
-        at = at + done
-        known = np.maximum(known - done, 0)
+        known += same
+        shared[at] = known
+        at = at + ~same
+        known = np.maximum(known - ~same, 0)
         if (at == end).any():
             left = at < end
             at, end, known = at[left], end[left], known[left]
     return shared
 
 
-def _known_in_shard(data: np.ndarray, doc: np.ndarray, whole: np.ndarray, size: int) -> np.ndarray:
-    """Which of the ``whole`` strings an earlier document of the shard holds too."""
-    order = suffix_array(data)
-    first = common_prefixes(data, order, size) < size
-    order = order[whole[order]]  # equal strings are whole or not together
-    group = np.cumsum(first[order])
+def _known_in_shard(data: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray:
+    """Which strings of ``data`` an earlier document of the shard holds too."""
+    order, near = suffix_array(data, size)
+    same = common_prefixes(data, order, near, size)[order] == size
     found = np.zeros(len(data), bool)
-    if len(order):
-        begin = np.flatnonzero(np.diff(group, prepend=-1))
-        earliest = np.minimum.reduceat(doc[order], begin)
-        found[order] = doc[order] > np.repeat(earliest, np.diff(np.append(begin, len(order))))
+    some = np.flatnonzero(same | np.append(same[1:], False))
+    if len(some):
+        begin = np.flatnonzero(~same[some])
+        earliest = np.minimum.reduceat(doc[order[some]], begin)
+        found[order[some]] = doc[order[some]] > np.repeat(
+            earliest, np.diff(np.append(begin, len(some))))
     return found
 
 
@@ -130,7 +139,8 @@ def _runs(places: np.ndarray, kind: np.ndarray | None = None) -> tuple[np.ndarra
 
 def _least_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """For each string of ``size`` bytes the least hash among its pieces."""
-    least, width, wanted = w.hash_windows(_CODES[data], PIECE), 1, size - PIECE + 1
+    least = w.hash_stretches(_CODES[data], np.arange(len(data) - PIECE + 1), PIECE)
+    width, wanted = 1, size - PIECE + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
@@ -138,24 +148,41 @@ def _least_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
-def _gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    begin = np.cumsum(size) - size
-    return data[np.repeat(start - begin, size) + np.arange(size.sum())]
+def _recurring(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``hashes`` occur several times, and their places in the sorted list of these."""
+    slot = (hashes >> np.uint64(64 - 22)).astype(np.int64)  # sorts out most others
+    some = np.flatnonzero(np.bincount(slot, minlength=1 << 22)[slot] > 1)
+    ordered = np.sort(hashes[some])
+    merged = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(merged):
+        return some[:0], some[:0]
+    place = np.minimum(np.searchsorted(merged, hashes[some]), len(merged) - 1)
+    same = merged[place] == hashes[some]
+    return some[same], place[same]
 
 
-def _pack(bucket: np.ndarray, stretches: np.ndarray, data: np.ndarray | None = None,
+def _places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places of some stretches, one after the other."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def _pack(bucket: np.ndarray, stretches: np.ndarray, text: np.ndarray | None = None,
           at: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row for each bucket with its stretches, and with their text if ``data`` is given."""
+    """One row for each bucket with its stretches, and with what they hold if ``text`` is given."""
     order = np.argsort(bucket, kind="stable")
     bucket, stretches = bucket[order], stretches[order]
-    numbers, first = np.unique(bucket, return_index=True)
-    sizes = stretches["size"].astype(np.int64) if data is not None else np.zeros(len(order), int)
-    text = _gathered(data, at[order], sizes) if data is not None else np.zeros(0, np.uint8)
-    ends, codec, rows = np.append(0, np.cumsum(sizes)), pa.Codec("zstd"), []
+    first = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] - 1))
+    numbers = bucket[first]
+    ends = np.zeros(len(order) + 1, np.int64)
+    if text is not None:
+        ends[1:] = np.cumsum(stretches["size"])
+        text = text[_places(at[order], np.diff(ends))]
+    codec, rows = pa.Codec("zstd"), []
     for a, b in zip(first.tolist(), [*first[1:].tolist(), len(order)]):
         # Bytes of equal weight side by side compress well.
-        raw = (stretches[a:b].view(np.uint8).reshape(-1, _STRETCH.itemsize).T.tobytes()
-               + text[ends[a]:ends[b]].tobytes())
+        raw = stretches[a:b].view(np.uint8).reshape(b - a, -1).T.tobytes()
+        if text is not None:
+            raw += text[ends[a]:ends[b]].tobytes()
         rows.append((b - a, len(raw), codec.compress(raw, asbytes=True)))
     counts, lengths, packed = zip(*rows) if rows else ((), (), ())
     return pa.RecordBatch.from_arrays(
@@ -163,26 +190,25 @@ def _pack(bucket: np.ndarray, stretches: np.ndarray, data: np.ndarray | None = N
          pa.array(packed, pa.binary())], ["bucket", "stretches", "bytes", "packed"])
 
 
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches of some rows and their text."""
-    stretches, text, codec = [np.zeros(0, _STRETCH)], [np.zeros(0, np.uint8)], pa.Codec("zstd")
+def _unpack(rows: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of some rows and what they hold."""
+    stretches, text, codec = [np.zeros(0, kind)], [np.zeros(0, np.uint8)], pa.Codec("zstd")
     for count, size, packed in zip(*(rows[c].to_pylist() for c in ("stretches", "bytes", "packed"))):
         raw = np.frombuffer(codec.decompress(packed, size), np.uint8)
-        head = count * _STRETCH.itemsize
-        stretches.append(np.ascontiguousarray(raw[:head].reshape(_STRETCH.itemsize, count).T)
-                         .view(_STRETCH)[:, 0])
+        head = count * kind.itemsize
+        stretches.append(np.ascontiguousarray(raw[:head].reshape(-1, count).T).view(kind)[:, 0])
         text.append(raw[head:])
     return np.concatenate(stretches), np.concatenate(text)
 
 
-def _checksums(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A checksum of each text, which tells texts of one document id apart."""
-    return np.array([zlib.crc32(data[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())],
-                    np.uint32)
+def _bucket_of(doc: np.ndarray, buckets: int) -> np.ndarray:
+    return (w.scramble(doc.astype(np.int64).view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _bucket_of(doc: np.ndarray, buckets: int) -> np.ndarray:
-    return (w.scramble(doc.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+def _found(doc: np.ndarray, start: np.ndarray, size: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(doc), _FOUND)
+    found["doc"], found["start"], found["size"], found["hash"] = doc, start, size, hashes
+    return found
 
 
 def _open_strings(size: int, buckets: int, shard_bytes: int):
@@ -196,33 +222,61 @@ def _open_strings(size: int, buckets: int, shard_bytes: int):
                 yield from search_portion(docs, *w.utf8(texts))
 
     def search_portion(docs, data, at):
-        check = _checksums(data, at)
         data = np.insert(data, at[1:], _END)
         at = at + np.arange(len(at))
         passed, found = [], []
         for begin in range(0, len(data), shard_bytes):
             block = data[begin:begin + shard_bytes + size - 1]
-            text = np.searchsorted(at, np.arange(begin, begin + len(block)), "right") - 1
-            whole = np.arange(begin, begin + len(block)) + size < at[text + 1]
-            known = _known_in_shard(block, docs[text], whole, size)
-            for kind, strings in ((found, known), (passed, whole & ~known)):
-                places = np.flatnonzero(strings[:shard_bytes])
-                least = _least_hashes(block, size)[places] if kind is passed else None
-                first, count = _runs(places, least)
-                start, of = places[first] + begin, text[places[first]]
-                stretches = np.zeros(len(first), _STRETCH)
-                stretches["doc"], stretches["check"] = docs[of], check[of]
-                stretches["start"], stretches["size"] = start - at[of], count + size - 1
-                bucket = _bucket_of(docs[of], buckets)
-                if least is not None:
-                    least = w.scramble(least[first])
-                    bucket = (least % np.uint64(buckets)).astype(np.int64)
-                    stretches["part"] = least // np.uint64(buckets) % np.uint64(PARTS)
-                kind.append((bucket, stretches, start))
-        bucket, stretches, start = map(np.concatenate, zip(*passed))
-        yield _pack(bucket, stretches, data, start)
-        bucket, stretches, _ = map(np.concatenate, zip(*found))
-        yield _pack(-1 - bucket, stretches)
+            text = np.repeat(np.arange(len(at) - 1), np.diff(np.clip(at - begin, 0, len(block))))
+            places = np.flatnonzero(np.arange(begin, begin + min(len(block), shard_bytes)) + size
+                                    < at[text[:shard_bytes] + 1])
+            if not len(places):
+                continue
+            least = _least_hashes(block, size)[places]
+            first, count = _runs(places, least)
+            start, least = places[first], least[first]
+
+            # The suffix array leaves out strings whose hash no other string of the shard has.
+            hashes = w.hash_stretches(_CODES[block], places, size)
+            chosen = places[_recurring(hashes)[0]]
+            known = np.zeros(len(block), bool)
+            if len(chosen):
+                one, many = _runs(chosen)
+                if len(chosen) + len(one) * size > len(places):
+                    chosen = places
+                    one, many = _runs(chosen)
+                length = many + size  # with the end of the stretch
+                inside, ends = _places(chosen[one], length), np.cumsum(length)
+                own = block[np.minimum(inside, len(block) - 1)]
+                own[ends - 1] = _END
+                strings = _places(ends - length, many)
+                recur = _known_in_shard(own, docs[np.repeat(text[chosen[one]], length)], size)
+                known[chosen[recur[strings]]] = True
+
+            gone = np.flatnonzero(known)
+            one, many = _runs(gone)
+            one, many = gone[one], many + size - 1
+            doc = docs[text[one]]
+            found.append((_bucket_of(doc, buckets), _found(
+                doc, one + begin - at[text[one]], many, w.hash_stretches(_CODES[block], one, many))))
+
+            if len(gone):  # what is left of the stretches
+                of = np.repeat(np.arange(len(first)), count)
+                left = ~known[places]
+                places, of = places[left], of[left]
+                first, count = _runs(places, of)
+                start, least = places[first], least[of[first]]
+            least = w.scramble(least)
+            stretches = np.zeros(len(first), _STRETCH)
+            stretches["doc"], stretches["size"] = docs[text[start]], count + size - 1
+            stretches["start"] = start + begin - at[text[start]]
+            stretches["part"] = least // np.uint64(buckets) % np.uint64(PARTS)
+            passed.append((least % np.uint64(buckets), stretches, start + begin))
+        if passed:
+            bucket, stretches, start = map(np.concatenate, zip(*passed))
+            yield _pack(bucket.astype(np.int64), stretches, data, start)
+            bucket, stretches = map(np.concatenate, zip(*found))
+            yield _pack(-1 - bucket, stretches)
 
     return search
 
@@ -232,54 +286,52 @@ def _merged(size: int, buckets: int):
     def merge(rows: pa.Table) -> pa.Table:
         if rows["bucket"][0].as_py() < 0:
             return rows.set_column(0, "bucket", pa.array(-1 - rows["bucket"].to_numpy(), pa.int32()))
-        stretches, text = _unpack(rows)
-        sizes = stretches["size"].astype(np.int64)
-        at, found = np.cumsum(sizes) - sizes, [np.zeros(0, _STRETCH)]
+        stretches, text = _unpack(rows, _STRETCH)
+        at = np.cumsum(stretches["size"], dtype=np.int64) - stretches["size"]
+        found = [np.zeros(0, _FOUND)]
         for part in range(PARTS):
-            own = np.flatnonzero(stretches["part"] == part)
-            if not len(own):
-                continue
-            hashes = w.hash_long_windows(_CODES[_gathered(text, at[own], sizes[own])], size)
-            # Strings that reach from one stretch into the next are none.
-            strings = sizes[own] - size + 1
-            begin = np.cumsum(sizes[own]) - sizes[own]
+            chosen = stretches["part"] == part
+            own = stretches[chosen]
+            codes = _CODES[text[_places(at[chosen], own["size"].astype(np.int64))]]
+            # The strings of each stretch; those that reach into the next one are none.
+            strings = own["size"].astype(np.int64) - size + 1
             of = np.repeat(np.arange(len(own)), strings)
-            nth = np.arange(len(of)) - np.repeat(np.cumsum(strings) - strings, strings)
-            hashes, doc = hashes[begin[of] + nth], stretches["doc"][own[of]]
-            merged = np.unique(hashes)
-            place = np.searchsorted(merged, hashes)
-            earliest = np.full(len(merged), np.iinfo(np.int64).max)
+            begin = np.arange(len(of)) + of * (size - 1)
+            hashes = w.hash_stretches(codes, begin, size)
+            several, place = _recurring(hashes)
+            doc = own["doc"][of[several]]
+            earliest = np.full(place.max(initial=-1) + 1, np.iinfo(np.int64).max)
             np.minimum.at(earliest, place, doc)
-            known = np.flatnonzero(doc > earliest[place])
-            first, count = _runs(known, of[known])
-            some = stretches[own[of[known[first]]]]
-            some["start"] += nth[known[first]]
-            some["size"] = count + size - 1
-            found.append(some)
+            known = begin[several[doc > earliest[place]]]
+            first, count = _runs(known)
+            if len(first):
+                ends, start = np.cumsum(own["size"], dtype=np.int64), known[first]
+                one = own[np.searchsorted(ends, start, "right")]
+                before = ends[np.searchsorted(ends, start, "right")] - one["size"]
+                count = count + size - 1
+                found.append(_found(one["doc"], one["start"] + start - before, count,
+                                    w.hash_stretches(codes, start, count)))
         found = np.concatenate(found)
-        return pa.Table.from_batches([_pack(_bucket_of(found["doc"].copy(), buckets), found)])
+        return pa.Table.from_batches([_pack(_bucket_of(found["doc"], buckets), found)])
     return merge
 
 
 def _cut(docs: pa.Table, found: pa.Table) -> pa.Table:
     """The texts of a bucket without the stretches found in them."""
-    texts, ids = docs["text"].combine_chunks(), docs["doc"].to_numpy()
-    data, at = w.utf8(texts)
-    stretches, _ = _unpack(found)
-
-    def keys(doc: np.ndarray, check: np.ndarray) -> np.ndarray:
-        return w.scramble(doc.astype(np.int64).view(np.uint64)) ^ check
-
-    own = keys(ids, _checksums(data, at))
-    order = np.argsort(own, kind="stable")
-    wanted = keys(stretches["doc"], stretches["check"])
-    low, high = (np.searchsorted(own[order], wanted, side) for side in ("left", "right"))
-    each = np.repeat(np.arange(len(wanted)), high - low)  # rows may be repeated
+    ids, (data, at) = docs["doc"].to_numpy(), w.utf8(docs["text"].combine_chunks())
+    stretches, _ = _unpack(found, _FOUND)
+    order = np.argsort(ids, kind="stable")
+    low, high = (np.searchsorted(ids[order], stretches["doc"], side) for side in ("left", "right"))
+    # Rows of one id are told apart by what they hold at the place.
+    each = np.repeat(np.arange(len(stretches)), high - low)
     row = order[low[each] + np.arange(len(each)) - np.searchsorted(each, each)]
-    start = at[row] + stretches["start"][each]
+    start, size = at[row] + stretches["start"][each], stretches["size"][each].astype(np.int64)
+    inside = np.flatnonzero(start + size <= at[row + 1])
+    start, size, each = start[inside], size[inside], each[inside]
+    same = w.hash_stretches(_CODES[data], start, size) == stretches["hash"][each]
     steps = np.zeros(len(data) + 1, np.int64)
-    np.add.at(steps, start, 1)
-    np.add.at(steps, start + stretches["size"][each], -1)
+    np.add.at(steps, start[same], 1)
+    np.add.at(steps, (start + size)[same], -1)
     gone = np.cumsum(steps[:-1]) > 0
     begins = gone & ~np.append(False, gone[:-1])
     borders = at[:-1][np.diff(at) > 0]

@@ -44,7 +44,7 @@ def _next_same(codes: np.ndarray, segment: np.ndarray, size: int) -> tuple[np.nd
     starts = np.arange(max(0, len(codes) - size + 1))
     starts = starts[segment[:len(starts)] == segment[size - 1:]]
     with np.errstate(over="ignore"):
-        phrase = w.scramble(w.hash_long_windows(codes, size)[starts]
+        phrase = w.scramble(w.hash_stretches(codes, starts, size)
                             + segment[starts].astype(np.uint64) * _FACTOR)
     order = np.argsort(phrase, kind="stable")
     same = phrase[order[1:]] == phrase[order[:-1]]

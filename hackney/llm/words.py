@@ -115,10 +115,9 @@ def hash_windows(hashes: np.ndarray, count: int) -> np.ndarray:
     return scramble(out)
 
 
-def hash_long_windows(codes: np.ndarray, count: int) -> np.ndarray:
-    """A hash of each run of ``count`` consecutive ``codes``, at a cost that ``count`` does not raise."""
-    runs = max(0, len(codes) - count + 1)
+def hash_stretches(codes: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """A hash of each ``codes[start:start + size]``, at a cost that ``size`` does not raise."""
     with np.errstate(over="ignore"):
         sums = np.append(np.uint64(0), np.cumsum(codes * np.cumprod(np.full(len(codes), _FACTOR))))
-        back = np.cumprod(np.full(runs, _INVERSE))
-        return scramble((sums[count:] - sums[:-count])[:runs] * back)
+        back = np.cumprod(np.full(len(codes) + 1, _INVERSE))
+        return scramble((sums[start + size] - sums[start]) * back[start])

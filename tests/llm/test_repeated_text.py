@@ -14,15 +14,15 @@ def test_suffix_array_and_common_prefixes():
     for text in (b"", b"a", b"banana", b"ab" * 400, bytes(RANDOM.integers(97, 99, 700).tolist()),
                  b"\0\0a\0\0\0\0\0\0a\0", b"x" * 999):
         data = np.frombuffer(text, np.uint8)
-        order = repeated_text.suffix_array(data)
+        order, near = repeated_text.suffix_array(data, 20)
         assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
-        shared = repeated_text.common_prefixes(data, order, 20, lane=64)
-        for one, other in zip(order[:-1].tolist(), order[1:].tolist()):
+        shared = repeated_text.common_prefixes(data, order, near, 20, lane=64)
+        for one, other, compared in zip(order[:-1].tolist(), order[1:].tolist(), near[1:]):
             same = 0
             while same < 20 and text[one + same:one + same + 1] == text[
                     other + same:other + same + 1] != b"":
                 same += 1
-            assert shared[other] == same
+            assert shared[other] == same if compared else same < 20
 
 
 def _made_up():
