@@ -150,8 +150,10 @@ def _least_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 def _recurring(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``hashes`` occur several times, and their places in the sorted list of these."""
-    slot = (hashes >> np.uint64(64 - 22)).astype(np.int64)  # sorts out most others
-    some = np.flatnonzero(np.bincount(slot, minlength=1 << 22)[slot] > 1)
+    # Most others have a slot to themselves.
+    bits = (2 * len(hashes)).bit_length()
+    slot = (hashes >> np.uint64(64 - bits)).astype(np.int64) if len(hashes) else hashes.astype(int)
+    some = np.flatnonzero(np.bincount(slot)[slot] > 1)
     ordered = np.sort(hashes[some])
     merged = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     if not len(merged):
