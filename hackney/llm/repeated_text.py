@@ -28,7 +28,7 @@ from hackney.sources.tables import scan_parquet, table_path
 SHORTEST = 50
 
 # Bytes of the pieces whose hashes deal strings to buckets.
-PIECE = 12
+PIECE = 10
 
 # Bytes of text in a shard; its positions take 21 bits in sorted numbers.
 SHARD_BYTES = 1 << 20
@@ -39,6 +39,7 @@ PLACE_BITS = np.uint64(21)
 PORTION_BYTES = 1 << 23
 PARTS = 16
 
+_NO_ID = -(1 << 63)
 _END = 0xFF       # follows each text; no UTF-8 text holds it
 _NOTHING = 0xFE   # likewise, for the end of a shard
 
@@ -213,6 +214,20 @@ def _found(doc: np.ndarray, start: np.ndarray, size: np.ndarray, hashes: np.ndar
     return found
 
 
+def _whole_texts(buckets: int):
+    """The texts themselves, packed by document for the last step."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begin = 0
+            for texts in w.pieces(batch["text"], PORTION_BYTES):
+                data, at = w.utf8(texts)
+                rows = np.zeros(len(texts), _STRETCH)
+                rows["doc"], rows["size"] = batch["doc"].slice(begin, len(texts)), np.diff(at)
+                begin += len(texts)
+                yield _pack(_bucket_of(rows["doc"], buckets), rows, data, at[:-1])
+    return pack
+
+
 def _open_strings(size: int, buckets: int, shard_bytes: int):
     """Search shards; pass on what is open, and what is found under bucket numbers below 0."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,7 +335,8 @@ def _merged(size: int, buckets: int):
 
 def _cut(docs: pa.Table, found: pa.Table) -> pa.Table:
     """The texts of a bucket without the stretches found in them."""
-    ids, (data, at) = docs["doc"].to_numpy(), w.utf8(docs["text"].combine_chunks())
+    rows, data = _unpack(docs, _STRETCH)
+    ids, at = rows["doc"], np.append(0, np.cumsum(rows["size"], dtype=np.int64))
     stretches, _ = _unpack(found, _FOUND)
     order = np.argsort(ids, kind="stable")
     low, high = (np.searchsorted(ids[order], stretches["doc"], side) for side in ("left", "right"))
@@ -341,7 +357,7 @@ def _cut(docs: pa.Table, found: pa.Table) -> pa.Table:
     removed, spans = (np.append(0, np.cumsum(x))[at] for x in (gone, begins))
     kept = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at - removed), pa.py_buffer(data[~gone])])
-    return pa.table({"doc_id": docs["doc_id"], "n_bytes": np.diff(at), "n_removed": np.diff(removed),
+    return pa.table({"doc_id": pa.array(ids, mask=ids == _NO_ID), "n_bytes": np.diff(at), "n_removed": np.diff(removed),
                      "n_spans": np.diff(spans), "kept": kept.cast(pa.binary())})
 
 
@@ -361,19 +377,15 @@ def cut_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ids keep what only they share.  A NULL text counts as empty.  Strings
     are compared across shards by 64-bit hashes.
     """
-    texts = docs.select(
-        F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")).select(
-            "doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")).alias("doc"), "text")
+    number = F.col(f"`{doc_id}`").cast("long")
+    texts = docs.select(F.coalesce(number, F.lit(_NO_ID)).alias("doc"),
+                        F.col(f"`{text}`").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = size // PORTION_BYTES + 16
-    found = (texts.select("doc", "text").mapInArrow(_open_strings(shortest, buckets, shard_bytes), _PACKED)
+    found = (texts.mapInArrow(_open_strings(shortest, buckets, shard_bytes), _PACKED)
              .groupBy("bucket").applyInArrow(_merged(shortest, buckets), _PACKED))
 
-    @F.arrow_udf("int")
-    def bucket(doc: pa.Array) -> pa.Array:
-        return pa.array(_bucket_of(doc.to_numpy().copy(), buckets), pa.int32())
-
-    return (texts.withColumn("bucket", bucket("doc")).groupBy("bucket")
+    return (texts.mapInArrow(_whole_texts(buckets), _PACKED).groupBy("bucket")
             .cogroup(found.groupBy("bucket"))
             .applyInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
