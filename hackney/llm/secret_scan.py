@@ -1,67 +1,26 @@
 """Secrets in documents, told from harmless strings by a random forest.
 
-Passwords, keys and access tokens look like many other long strings:
-checksums, identifiers, compound words.  Every long run of code
-characters is taken as a candidate.  A forest trained on findings that
-people have labelled judges each by its length, its character
-transitions, how much of it dictionary words cover, where it stands and
-which words are next to it.
+Passwords, keys and access tokens look like many other strings: checksums,
+identifiers, compound words.  Whatever is quoted, assigned or a long run of
+code characters is taken as a candidate.  A forest trained on findings that
+people have labelled judges each by its length, its character transitions,
+how much of it dictionary words cover, where it stands and which words are
+next to it.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections import Counter
-
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hackney.llm import words as w
+from hackney.llm.secret_candidates import CandidateFeatures, find_candidates
 from hackney.llm.token_counts import frequent_pre_tokens
 
-LEAST_LENGTH = 16
-CONTEXT_BYTES = 48
 DICTIONARY_WORDS = 5000
 
-CODE_BYTES = np.array([chr(b).isalnum() and b < 128 or chr(b) in "+/=_-" for b in range(256)])
-
-# Neighbouring words and parts of the path are counted in so many groups each.
-WORD_GROUPS, PATH_GROUPS = 32, 8
-
-_CANDIDATES = "array<struct<start:int,value:string,before:string,after:string>>"
-
-
-def find_candidates(text: Column, least_length: int = LEAST_LENGTH) -> Column:
-    """All runs of at least so many code characters, with what surrounds them.
-
-    ``start`` counts bytes of UTF-8.
-    """
-    @F.arrow_udf(_CANDIDATES)
-    def find(texts: pa.Array) -> pa.Array:
-        found = []
-        for piece in w.pieces(texts):
-            runs = w.find_words(piece, CODE_BYTES)
-            data, at = w.utf8(piece)
-            of = runs.texts()
-            rows = [[] for _ in range(len(piece))]
-            for i in np.flatnonzero(runs.end - runs.start >= least_length).tolist():
-                start, end, text = int(runs.start[i]), int(runs.end[i]), int(of[i])
-                first, last = int(at[text]), int(at[text + 1])
-                cut = [data[a:b].tobytes().decode(errors="ignore") for a, b in (
-                    (start, end), (max(first, start - CONTEXT_BYTES), start),
-                    (end, min(last, end + CONTEXT_BYTES)))]
-                rows[text].append(dict(zip(("start", "value", "before", "after"),
-                                           (start - first, *cut))))
-            found += rows
-        return pa.array(found, pa.list_(pa.struct([
-            ("start", pa.int32()), *[(c, pa.string()) for c in ("value", "before", "after")]])))
-    return find(text)
-
 
 def dictionary_of(docs: DataFrame, text: str = "text", most: int = DICTIONARY_WORDS) -> list[str]:
     """About the ``most`` frequent words of three letters or more in all texts."""
@@ -69,53 +28,6 @@ def dictionary_of(docs: DataFrame, text: str = "text", most: int = DICTIONARY_WO
     return frequent_pre_tokens(docs.select(found.alias("split")), most)
 
 
-class CandidateFeatures:
-    """Numbers that describe candidates, given a dictionary."""
-
-    def __init__(self, dictionary: list[str]):
-        self.dictionary = set(dictionary)
-        self.longest = max(map(len, dictionary), default=0)
-        steps = Counter(p for word in dictionary for p in zip(word, word[1:]))
-        first = Counter(c for word in dictionary for c in word[:-1])
-        self.chance = {p: np.log((n + 1) / (first[p[0]] + 64)) for p, n in steps.items()}
-        self.unseen = np.log(1 / 64)
-
-    def covered(self, value: str) -> float:
-        """The share of ``value`` that dictionary words cover, longest words first."""
-        at = covered = 0
-        while at < len(value):
-            for size in range(min(self.longest, len(value) - at), 2, -1):
-                if value[at:at + size] in self.dictionary:
-                    covered += size
-                    at += size
-                    break
-            else:
-                at += 1
-        return covered / max(1, len(value))
-
-    def of(self, value: str | None, before: str | None, after: str | None,
-           path: str | None) -> list[float]:
-        value, low = value or "", (value or "").lower()
-        kinds = ["9" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else "-"
-                 for c in value]
-        steps = max(1, len(value) - 1)
-        numbers = [len(value), len(set(value)) / max(1, len(value)),
-                   sum(a != b for a, b in zip(kinds, kinds[1:])) / steps,
-                   sum(self.chance.get(p, self.unseen) for p in zip(low, low[1:])) / steps,
-                   self.covered(low), *[kinds.count(k) / max(1, len(kinds)) for k in "9aA-"]]
-        near = [0.0] * WORD_GROUPS
-        # The two words and the symbols on either side.
-        sides = (re.findall(r"\w+|[^\w\s]+", (before or "").lower())[-4:],
-                 re.findall(r"\w+|[^\w\s]+", (after or "").lower())[:2])
-        for side, found in enumerate(sides):
-            for word in found:
-                near[zlib.crc32(f"{side}{word}".encode()) % WORD_GROUPS] += 1
-        place = [0.0] * PATH_GROUPS
-        for part in re.findall(r"\w+", (path or "").lower()):
-            place[zlib.crc32(part.encode()) % PATH_GROUPS] += 1
-        return [float(x) for x in numbers + near + place]
-
-
 def _with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     held = candidates.sparkSession.sparkContext.broadcast(CandidateFeatures(dictionary))
 
@@ -124,21 +36,29 @@ def _with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
         rows = zip(*(c.to_pylist() for c in (value, before, after, path)))
         return pa.array([held.value.of(*row) for row in rows], pa.list_(pa.float64()))
 
-    return candidates.withColumn("features", array_to_vector(
-        describe("value", "before", "after", "path")))
+    return candidates.withColumn("features", describe("value", "before", "after", "path"))
 
 
-def train_forest(findings: DataFrame, dictionary: list[str], trees: int = 40,
-                 depth: int = 8) -> RandomForestClassificationModel:
-    """A forest from labelled ``findings``.
+def judge(candidates: DataFrame, findings: DataFrame, dictionary: list[str], trees: int = 40,
+          depth: int = 8) -> DataFrame:
+    """``candidates`` with ``chance``, that of being a secret.
 
-    They hold ``value``, ``before``, ``after`` and ``path`` as strings and
-    ``secret``, true for real secrets.  Rows without a label are left out;
-    both labels must occur.
+    Both tables hold ``value``, ``before``, ``after`` and ``path`` as
+    strings; ``findings`` also ``secret``, true for real secrets.  Findings
+    without a label are left out.  If all others have one label, it holds
+    for every candidate; without any, nothing is a secret.
     """
-    rows = _with_features(findings.where("secret is not null"), dictionary)
-    forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=1)
-    return forest.fit(rows.select("features", F.col("secret").cast("double").alias("label")))
+    learned = (_with_features(findings.where("secret is not null"), dictionary)
+               .select("features", F.col("secret").cast("double").alias("label")).checkpoint())
+    least, most = learned.agg(F.min("label"), F.max("label")).first()
+    if least == most:
+        return candidates.withColumn("chance", F.lit(most or 0.0))
+    forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=1).fit(
+        learned.select(array_to_vector("features").alias("features"), "label"))
+    described = _with_features(candidates, dictionary).withColumn(
+        "features", array_to_vector("features"))
+    return forest.transform(described).withColumn(
+        "chance", vector_to_array("probability")[1]).select(*candidates.columns, "chance")
 
 
 def scan_secrets(docs: DataFrame, findings: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -149,13 +69,10 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, doc_id: str = "doc_id", t
     its place in the text, ``chance`` of a real secret and ``secret``, true
     from ``least_chance`` on.  The string itself is not passed on.  NULL and
     empty texts have no candidates; repeated rows are all scanned.
+    ``findings`` are as in ``judge``.
     """
-    dictionary = dictionary_of(docs, text)
-    forest = train_forest(findings, dictionary)
     found = docs.select(F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"),
                         F.explode(find_candidates(F.col(text))).alias("found"))
-    judged = forest.transform(_with_features(found.select("doc_id", "path", "found.*"), dictionary))
-    return judged.select(
-        "doc_id", "start", F.octet_length("value").alias("n_bytes"),
-        vector_to_array("probability")[1].alias("chance")).withColumn(
-            "secret", F.col("chance") >= least_chance)
+    judged = judge(found.select("doc_id", "path", "found.*"), findings, dictionary_of(docs, text))
+    return judged.select("doc_id", "start", F.octet_length("value").alias("n_bytes"), "chance",
+                         (F.col("chance") >= least_chance).alias("secret"))

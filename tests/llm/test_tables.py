@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hackney.llm import embedding_dedup, linking, mixing, secret_scan, sharding
+from hackney.llm.secret_candidates import find_candidates
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 10, 97, 1000])
@@ -130,8 +131,35 @@ def test_secrets_on_held_out_findings(spark):
              f"some words here commit {value()} and the rest" for i in range(400)]
     docs = spark.createDataFrame([*((i, t, "src") for i, t in enumerate(texts)), (400, None, None)],
                                  "doc_id long, text string, source string")
-    found = docs.select("doc_id", F.explode(secret_scan.find_candidates(F.col("text"))).alias("f"))
+    found = docs.select("doc_id", F.explode(find_candidates(F.col("text"))).alias("f"))
     findings = found.where("doc_id < 200").select(
         "f.*", F.lit("src").alias("path"), (F.col("doc_id") % 2 == 1).alias("secret"))
     judged = secret_scan.scan_secrets(docs.where("doc_id >= 200"), findings).collect()
     assert len(judged) == 200 and sum(r.secret == (r.doc_id % 2 == 1) for r in judged) >= 195
+
+
+def test_short_and_odd_secrets_are_candidates(spark):
+    # Made-up credentials.
+    texts = ['password = "Tr0ub4dor&3"', 'é key="AKIA1234567"', "pin: 12é4, then", "no secret here",
+             "say 'ab!' or 0123456789abcdef0123456789== now", None, "", "a_long_name_of_a_setting=x;y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = docs.select("text", find_candidates(F.col("text")).alias("f")).collect()
+    assert [[c.value for c in r.f] for r in rows] == [
+        ["Tr0ub4dor&3"], ["AKIA1234567"], ["12é4,"], [], ["ab!", "0123456789abcdef0123456789=="],
+        [], [], ["x;y"]]
+    for row in rows:
+        text = (row.text or "").encode()
+        for c in row.f:
+            assert text[c.start:].startswith(c.value.encode()) and text[:c.start].endswith(
+                c.before.encode())
+
+
+def test_findings_with_one_label_or_none(spark):
+    docs = spark.createDataFrame([(1, 'token = "abc"', "s"), (2, None, None)],
+                                 "doc_id long, text string, source string")
+    finding = ("value string, before string, after string, path string, secret boolean")
+    for labels, secret in (([True, True, None], True), ([False], False), ([None], False), ([], False)):
+        findings = spark.createDataFrame([("x", "", None, None, label) for label in labels], finding)
+        (row,) = secret_scan.scan_secrets(docs, findings).collect()
+        assert (row.chance, row.secret) == (float(secret), secret) and row.start == 9
+    assert secret_scan.scan_secrets(docs.limit(0), findings).count() == 0
