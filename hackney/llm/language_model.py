@@ -215,23 +215,28 @@ def train(docs: DataFrame, text: str = "text", held: Column | None = None,
                               word[some].view(np.int64))
                      for word, place in ((before, first), (tokens, second))]
             yield _counted(key, np.repeat(_flags(batch["held"]), sizes)[some],
-                           before=sides[0], after=sides[1])
+                           before=sides[0], after=sides[1]).drop_columns(["key"])
 
     def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = sent.value.words
         for batch in batches:
-            columns = [batch[c] for c in ("key", "all", "held")]
+            columns, tokens = [batch["all"], batch["held"]], []
             for side, name in (("before", "first"), ("after", "second")):
                 place = batch[side].to_numpy()
                 known = place >= 0
+                tokens.append(place.view(np.uint64).copy())
+                tokens[-1][known] = words.keys[place[known] & 0xFFFFFFFF]
                 for kind, of in ((name, words.all), (f"{name}_held", words.held)):
                     times = batch[kind].fill_null(0).to_numpy().copy()
                     times[known] = of[place[known] & 0xFFFFFFFF]
                     columns.append(pa.array(times))
-            yield pa.RecordBatch.from_arrays(columns, [
+            yield pa.RecordBatch.from_arrays([pa.array(sent.value.pair_keys(*tokens)), *columns], [
                 "key", "all", "held", "first", "first_held", "second", "second_held"])
 
-    others = _summed(texts.mapInArrow(count_others, f"{schema}, before long, after long"))
+    # Each task has counted its pairs, so they are dealt by first word at once.
+    others = (texts.mapInArrow(count_others, "all long, held long, before long, after long")
+              .repartition("before").groupBy("before", "after")
+              .agg(F.sum("all").alias("all"), F.sum("held").alias("held")))
     for side, name in (("before", "first"), ("after", "second")):
         others = others.join(rare.select(F.col("key").alias(side), F.col("all").alias(name),
                                          F.col("held").alias(f"{name}_held")), side, "left")

@@ -203,3 +203,27 @@ def test_empty_tables(spark, docs, scratch_dir):
         assert result.count() == 0
     untaught = quality_grades.fit_grades(docs, grades)
     assert quality_grades.grade_documents(docs, untaught).count() == len(TEXTS)
+
+
+@pytest.mark.parametrize("parts", [1 << 21, 40])
+def test_scores_equal_a_plain_mixture(spark, parts):
+    """Each word's chance is the mixture of its pair's, its own and the uniform one."""
+    # Made-up texts over words of very different frequency.
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(f"w{x}" for x in rng.zipf(1.5, 30) % 200)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model, counts = language_model.train(docs, word_parts=parts, pair_parts=parts)
+    texts = [[*text.split(), "\n"] for _, text in rows]
+    words = collections.Counter(t for text in texts for t in text)
+    pairs = collections.Counter(p for text in texts for p in zip(["\n", *text], text))
+    new = [(0, "w1 w2 w3 w1 w1 never w2"), (1, None), (2, rows[5][1])]
+    got = sorted(language_model.score(spark.createDataFrame(new, "doc_id long, text string"),
+                                      model, counts).collect())
+    for row, (_, text) in zip(got, new, strict=True):
+        text, total = [*(text or "").split(), "\n"], 0
+        for before, word in zip(["\n", *text], text):
+            own = (model.word_share * words[word] / sum(words.values())
+                   + (1 - model.word_share) / (len(words) + 1))
+            share = model.pair_share[words[before].bit_length()]
+            total += math.log10(share * pairs[before, word] / max(1, words[before]) + (1 - share) * own)
+        assert row.score == pytest.approx(total, abs=1e-6)
