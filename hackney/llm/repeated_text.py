@@ -164,11 +164,6 @@ def _recurring(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return some[same], place[same]
 
 
-def _places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The places of some stretches, one after the other."""
-    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-
-
 def _pack(bucket: np.ndarray, stretches: np.ndarray, text: np.ndarray | None = None,
           at: np.ndarray | None = None) -> pa.RecordBatch:
     """One row for each bucket with its stretches, and with what they hold if ``text`` is given."""
@@ -179,7 +174,7 @@ def _pack(bucket: np.ndarray, stretches: np.ndarray, text: np.ndarray | None = N
     ends = np.zeros(len(order) + 1, np.int64)
     if text is not None:
         ends[1:] = np.cumsum(stretches["size"])
-        text = text[_places(at[order], np.diff(ends))]
+        text = text[w.places(at[order], np.diff(ends))]
     codec, rows = pa.Codec("zstd"), []
     for a, b in zip(first.tolist(), [*first[1:].tolist(), len(order)]):
         # Bytes of equal weight side by side compress well.
@@ -263,10 +258,10 @@ def _open_strings(size: int, buckets: int, shard_bytes: int):
                     chosen = places
                     one, many = _runs(chosen)
                 length = many + size  # with the end of the stretch
-                inside, ends = _places(chosen[one], length), np.cumsum(length)
+                inside, ends = w.places(chosen[one], length), np.cumsum(length)
                 own = block[np.minimum(inside, len(block) - 1)]
                 own[ends - 1] = _END
-                strings = _places(ends - length, many)
+                strings = w.places(ends - length, many)
                 recur = _known_in_shard(own, docs[np.repeat(text[chosen[one]], length)], size)
                 known[chosen[recur[strings]]] = True
 
@@ -309,7 +304,7 @@ def _merged(size: int, buckets: int):
         for part in range(PARTS):
             chosen = stretches["part"] == part
             own = stretches[chosen]
-            codes = _CODES[text[_places(at[chosen], own["size"].astype(np.int64))]]
+            codes = _CODES[text[w.places(at[chosen], own["size"].astype(np.int64))]]
             # The strings of each stretch; those that reach into the next one are none.
             strings = own["size"].astype(np.int64) - size + 1
             of = np.repeat(np.arange(len(own)), strings)

@@ -37,15 +37,19 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     or empty text has the end id alone.  A column named ``ids`` is replaced.
     """
     encoder = PreTokenEncoder(tokenizer)
-    split, whole = split_or_whole(F.col(text), PRE_TOKEN, UNUSUAL, encoder.special,
-                                  F.lower(text))
+    given = F.coalesce(text, F.lit(""))
+    ascii = F.octet_length(given) == F.length(given)
+    for string in encoder.special:
+        ascii = ascii & ~given.contains(string)
+    split, whole = split_or_whole(F.when(~ascii, given), PRE_TOKEN, UNUSUAL, encoder.special,
+                                  F.lower(F.when(~ascii, given)))
     held = docs.sparkSession.sparkContext.broadcast(encoder)
 
     @F.arrow_udf("array<int>")
-    def encode(split: pa.Array, whole: pa.Array) -> pa.Array:
-        return held.value.encode(split, whole, end_id)
+    def encode(split: pa.Array, whole: pa.Array, ascii: pa.Array) -> pa.Array:
+        return held.value.encode(split, whole, ascii, end_id)
 
-    return docs.withColumn(ids, encode(split, whole))
+    return docs.withColumn(ids, encode(split, whole, F.when(ascii, given)))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id",

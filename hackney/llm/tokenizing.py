@@ -3,7 +3,8 @@
 Byte-pair encoding works on one pre-token (a word, number or run of
 symbols) at a time.  Spark splits texts into pre-tokens, and a worker
 encodes each distinct one once.  Texts that the split in Spark might
-treat otherwise than the library does go to the library whole.
+treat otherwise than the library does go to the library whole.  ASCII texts
+can also be split by the worker, from the classes of their bytes.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hackney.llm import words as w
+
 # Encoded pre-tokens that a worker remembers.
 CACHE_SIZE = 400_000
 
@@ -32,6 +35,45 @@ _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _LETTERS = {b: 0x100 + i for i, b in enumerate(sorted({*range(0x100)} - {*_PRINTED}))}
 
 
+# Kinds of ASCII bytes: white space, letters, digits and symbols.
+_BLANK, _LETTER, _DIGIT, _SYMBOL = range(4)
+_KINDS = np.array([_BLANK if b == 32 or 9 <= b <= 13 else _LETTER if chr(b).isalpha() else
+                   _DIGIT if chr(b).isdigit() else _SYMBOL for b in range(128)] + [_SYMBOL] * 128)
+_SHORT_ENDINGS = np.isin(np.arange(256), list(b"stmd"))
+_LONG_ENDINGS = (b"re", b"ve", b"ll")
+
+
+def split_ascii(texts: pa.Array) -> w.Words:
+    """The pre-tokens of ASCII texts, lower-cased.
+
+    These are runs of letters, single digits, runs of symbols, and endings
+    such as ``'s`` and ``'ll`` where a run of symbols would begin.
+    """
+    data, at = w.utf8(texts)
+    data = w.LOWER[data]
+    kind = np.append(_KINDS[data], _BLANK)
+    new = np.append(True, kind[1:-1] != kind[:-2]) if len(data) else np.zeros(0, bool)
+    new |= kind[:-1] == _DIGIT
+    new[at[:-1][np.diff(at) > 0]] = True
+    start = np.flatnonzero(new)
+    end = np.append(start[1:], len(data))
+    # An ending takes its letters from the run after it.
+    mark = np.flatnonzero((data[start] == ord("'")) & (end - start == 1))
+    mark = mark[mark + 1 < len(start)]
+    after = start[mark + 1]
+    same_text = ~np.isin(after, at)
+    padded = np.append(data, np.zeros(2, np.uint8))
+    taken = _SHORT_ENDINGS[padded[after]].astype(int)
+    for one, two in _LONG_ENDINGS:
+        taken[(padded[after] == one) & (padded[after + 1] == two) & (end[mark + 1] > after + 1)] = 2
+    taken *= same_text
+    end[mark] += taken
+    start[mark + 1] += taken
+    kept = (start < end) & (kind[np.minimum(start, len(data))] != _BLANK)
+    start, end = start[kept], end[kept]
+    return w.Words(data, start, end, np.searchsorted(start, at))
+
+
 class PreTokenEncoder:
     """Token ids of pre-tokens: a fixed table first, then a cache, then the tokenizer.
 
@@ -51,6 +93,7 @@ class PreTokenEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.number: dict[str, int] = {}  # of each known pre-token
+        self.hashed: dict[int, int] = {}  # the same by the hash of its bytes
         self.flat, self.sizes = np.zeros(0, np.int32), np.zeros(0, int)
         self._learn(self.frequent)
 
@@ -81,15 +124,31 @@ class PreTokenEncoder:
         distinct = codes.dictionary.to_pylist()
         new = [p for p in distinct if p not in self.number]
         if len(self.number) + len(new) > len(self.frequent) + CACHE_SIZE:
-            kept = len(self.frequent)
-            self.sizes = self.sizes[:kept]
-            self.flat = self.flat[:self.sizes.sum()]
-            self.number = dict(zip(self.frequent, range(kept)))
+            self._forget()
             new = [p for p in distinct if p not in self.number]
         self._learn(new)
         known = np.fromiter(map(self.number.__getitem__, distinct), int, len(distinct))
         return known[codes.indices.to_numpy()]
 
+    def _numbers_in(self, words: w.Words) -> np.ndarray:
+        """The number of each pre-token that ``split_ascii`` found."""
+        distinct, one, at = np.unique(w.hash_words(words), return_index=True, return_inverse=True)
+        if len(self.number) + len(distinct) > len(self.frequent) + CACHE_SIZE:
+            self._forget()
+        distinct = distinct.tolist()
+        new = [(h, i) for h, i in zip(distinct, one.tolist()) if h not in self.hashed]
+        text = [words.data[words.start[i]:words.end[i]].tobytes().decode() for _, i in new]
+        self._learn([t for t in text if t not in self.number])
+        self.hashed.update((h, self.number[t]) for (h, _), t in zip(new, text))
+        return np.fromiter(map(self.hashed.__getitem__, distinct), int, len(distinct))[at]
+
+    def _forget(self) -> None:
+        """Keep only the frequent pre-tokens."""
+        kept = len(self.frequent)
+        self.sizes = self.sizes[:kept]
+        self.flat = self.flat[:self.sizes.sum()]
+        self.number, self.hashed = dict(zip(self.frequent, range(kept))), {}
+
     def _whole(self, texts: pa.Array) -> list[tuple[int, list[int]]]:
         """Place and ids of each text that the library takes as it is."""
         places = np.flatnonzero(texts.is_valid()).tolist()
@@ -109,20 +168,30 @@ class PreTokenEncoder:
             counts[i] = len(ids)
         return counts
 
-    def encode(self, split: pa.Array, whole: pa.Array, end_id: int) -> pa.Array:
-        """The ids of each text, closed by ``end_id``; arguments as in ``counts``."""
-        numbers = self._numbers(split.flatten())
-        sizes = self.sizes[numbers]
+    def _ids(self, numbers: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered pre-tokens, and how many lie between each two ``borders``."""
+        begin, sizes = np.cumsum(self.sizes) - self.sizes, self.sizes[numbers]
         total = np.append(0, np.cumsum(sizes))
-        begin = np.cumsum(self.sizes) - self.sizes
-        ids = self.flat[np.arange(total[-1]) + np.repeat(begin[numbers] - total[:-1], sizes)]
-        borders = total[_borders(split)]
-        for i, own in reversed(self._whole(whole)):
-            ids = np.insert(ids, borders[i], own)
-            borders[i + 1:] += len(own)
-        return pa.ListArray.from_arrays(
-            pa.array(borders + np.arange(len(borders)), pa.int32()),
-            pa.array(np.insert(ids, borders[1:], end_id), pa.int32()))
+        return self.flat[w.places(begin[numbers], sizes)], np.diff(total[borders])
+
+    def encode(self, split: pa.Array, whole: pa.Array, ascii: pa.Array, end_id: int) -> pa.Array:
+        """The ids of each text, closed by ``end_id``.
+
+        Each text is in one of the arguments and NULL in the others: as a
+        list of pre-tokens, for the library, or to be split here.
+        """
+        own = split_ascii(ascii)
+        parts = [self._ids(self._numbers(split.flatten()), _borders(split)),
+                 self._ids(self._numbers_in(own), own.first)]
+        counts = np.zeros(len(whole), int)
+        for i, ids in (found := self._whole(whole)):
+            counts[i] = len(ids)
+        parts.append((np.fromiter(chain.from_iterable(ids for _, ids in found), np.int32), counts))
+        ends = np.append(0, np.cumsum(sum(sizes for _, sizes in parts) + 1))
+        out = np.full(ends[-1], end_id, np.int32)
+        for ids, sizes in parts:
+            out[w.places(ends[:-1], sizes)] = ids
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(out))
 
 
 def _borders(lists: pa.Array) -> np.ndarray:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on in runs of about this many bytes, which bounds memory.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 18
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -85,6 +85,11 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = True) -> W
     return Words(data, start, np.flatnonzero(ends) + 1, np.searchsorted(start, at))
 
 
+def places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places of stretches of given ``start`` and ``size``, one after the other."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word, the same in every task and run."""
     if not len(words.start):
