@@ -34,12 +34,12 @@ from hackney.operators.joins import bounded_broadcast
 from hackney.operators.layout import partition_for_write
 from hackney.sources import csv_lines, tables
 from hackney.sources.csv_files import typed_csv_columns
+from hackney.sources.loads import load_count, without_replaced
 from hackney.sources.sinks import (
     append_to_table,
     complete_output,
     input_state,
     materialize_table,
-    path_exists,
     publish_folder,
     write_jdbc,
 )
@@ -102,18 +102,14 @@ def first_file_rows(stamped: DataFrame) -> DataFrame:
             .drop("_first_file", "_file"))
 
 
-def _history_exists(spark: SparkSession, path: str) -> bool:
-    return complete_output(spark, f"{path}/load=0")
-
-
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a history table; with its schema given, no file footers are read.
 
-    It consists of one folder for each load that added rows.
+    It consists of one folder for each load that added or replaced rows.
     """
     use_utc(spark)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).drop("load")
+    return without_replaced(reader.parquet(path), path, ["pickup_date"])
 
 
 def merge_new_rows(batch: DataFrame, history_path: str, days: DataFrame | None = None) -> None:
@@ -134,10 +130,7 @@ def merge_new_rows(batch: DataFrame, history_path: str, days: DataFrame | None =
         days = batch.select("pickup_date")
     sizes = days.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("n"))
     while True:
-        load = 0
-        while path_exists(spark, f"{history_path}/load={load}"):
-            load += 1
-        new = batch
+        load, new = load_count(spark, history_path), batch
         if load:
             existing = (read_history(spark, history_path, batch.schema)
                         .join(bounded_broadcast(sizes.select(F.col("pickup_date").alias("_day"))),
@@ -180,19 +173,32 @@ def ingest_csv_months(spark: SparkSession, lines: DataFrame, service: str,
     return read_history(spark, history_path, batch.schema)
 
 
+def _ingest_deliveries(spark: SparkSession, root: str, service: str,
+                       history_path: str | None) -> DataFrame:
+    """Load all deliveries of one service and note that the history holds them."""
+    path = history_path or history_location(spark, root, service)
+    mark = _loaded_mark(spark, root, path)
+    hist = ingest_csv_months(spark, tables.read_csv_lines(spark, root), service, path)
+    spark.range(0).write.mode("overwrite").parquet(mark)
+    return hist
+
+
+def _loaded_mark(spark: SparkSession, root: str, path: str) -> str:
+    """What exists once the history at ``path`` holds the present deliveries."""
+    return f"{path}/_loaded/{input_state(spark, tables.table_path(root, tables.CSV_LINES))}"
+
+
 def ingest_green_csv_months(spark: SparkSession, root: str,
                             history_path: str | None = None) -> DataFrame:
     """Green monthly CSV lines into the green history (insert-only)."""
-    path = history_path or history_location(spark, root, "green")
-    hist = ingest_csv_months(spark, tables.read_csv_lines(spark, root), "green", path)
+    hist = _ingest_deliveries(spark, root, "green", history_path)
     return hist.select("unique_row_id", "filename", *schemas.GREEN_CSV_COLUMNS, "pickup_date")
 
 
 def ingest_yellow_csv_months(spark: SparkSession, root: str,
                              history_path: str | None = None) -> DataFrame:
     """Yellow monthly CSV lines into the yellow history (insert-only)."""
-    path = history_path or history_location(spark, root, "yellow")
-    hist = ingest_csv_months(spark, tables.read_csv_lines(spark, root), "yellow", path)
+    hist = _ingest_deliveries(spark, root, "yellow", history_path)
     return hist.select("unique_row_id", "filename", *schemas.YELLOW_CSV_COLUMNS, "pickup_date")
 
 
@@ -202,14 +208,11 @@ def histories(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     Deliveries that have not changed since the last load are not read again.
     """
     out = {}
-    delivered = input_state(spark, tables.table_path(root, tables.CSV_LINES))
     for service, load in (("green", ingest_green_csv_months),
                           ("yellow", ingest_yellow_csv_months)):
         path = history_location(spark, root, service)
-        mark = f"{path}/_loaded/{delivered}"
-        if not complete_output(spark, mark):
+        if not complete_output(spark, _loaded_mark(spark, root, path)):
             load(spark, root)
-            spark.range(0).write.mode("overwrite").parquet(mark)
         out[service] = read_history(spark, path)
     return out
 

@@ -267,7 +267,7 @@ def peak_trips_underway_daily(spark: SparkSession, root: str, max_hours: int = 2
     trips that end before they begin or last over ``max_hours`` are left out.
     """
     def seconds(c: str, per_second: int) -> Column:  # to the nearest, halves away from zero
-        size = F.floor((F.abs(c) + per_second // 2) / per_second)
+        size = F.call_function("div", F.abs(c) + per_second // 2, F.lit(per_second))
         return F.when(F.col(c) < 0, -size).otherwise(size)
 
     def trips(service: str, raw: DataFrame, columns: list[str], per_second: int) -> DataFrame:

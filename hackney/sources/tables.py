@@ -20,6 +20,7 @@ FHV = "fhv_trips"
 ZONES = "taxi_zones"
 CSV_LINES = "trip_csv_lines"
 FHV_CSV_LINES = "fhv_csv_lines"
+REISSUED_CSV_LINES = "reissued_csv_lines"
 MESSAGES = "trip_messages"
 
 
