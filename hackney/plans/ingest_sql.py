@@ -103,3 +103,9 @@ FROM {_FHV_LINES} l
 JOIN (SELECT DISTINCT file_name, f AS names FROM {_FHV_LINES} x WHERE line_number = 1) h
   ON h.file_name = l.file_name
 WHERE l.line_number > 1"""
+
+# The history over the newest edition of each file.
+APPLY_REISSUED_CSV_MONTHS_SQL = INGEST_GREEN_CSV_MONTHS_SQL.replace("trip_csv_lines", """(
+  SELECT file_name, line_number, line FROM trip_csv_lines
+  WHERE file_name NOT IN (SELECT file_name FROM reissued_csv_lines)
+  UNION ALL SELECT file_name, line_number, line FROM reissued_csv_lines) newest""")

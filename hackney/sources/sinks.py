@@ -71,6 +71,11 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().toString() for f in fs.listStatus(folder)]
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of files and folders directly under ``path``."""
+    return [child.rsplit("/", 1)[-1] for child in _children(spark, path)]
+
+
 def _file_system(spark: SparkSession, path: str):
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney import schemas
@@ -30,11 +30,13 @@ from hackney.config import checkpoint_root, output_root, run_key, use_utc
 from hackney.sources import csv_lines, tables
 from hackney.sources.sinks import path_exists
 from hackney.streaming.decode import decode_columns, decode_messages, with_parsed_payload
+from hackney.streaming.keyed_tables import add_batch, newest_by, read_keyed
 from hackney.streaming.sessions import (
+    GAP_SECONDS,
+    ROUTE,
     SESSION_KEY,
     session_aggregate,
     session_events,
-    topic_sessions,
 )
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -78,7 +80,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def _start(stream_writer, checkpoint: str, available_now: bool):
+def start_stream(stream_writer, checkpoint: str, available_now: bool):
     w = stream_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER_INTERVAL)
     return w.start()
@@ -102,7 +104,7 @@ def run_landing(stream: DataFrame, table_path: str, rejects_path: str, checkpoin
                                                        "payload"), rejects_path, batch_id)
         batch.unpersist()
 
-    return _start(decoded.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return start_stream(decoded.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
@@ -135,58 +137,101 @@ ROCKSDB_STATE_STORE = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def run_route_sessions(stream: DataFrame, table_path: str, checkpoint: str,
-                       available_now: bool = False):
-    """Upsert closed route sessions (5 s watermark, 5 minute gap).
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB, unless the session names another provider.
 
-    Open sessions live in the state store.  Unless the session already
-    names a provider, the RocksDB store is used: it keeps state on local
-    disk with only a cache in memory, so many open sessions do not fill
-    the executor heap.  The provider is recorded in the checkpoint.
+    It holds state on local disk with only a cache in memory, so large
+    state does not fill the executor heap.  The provider is recorded in the
+    checkpoint.
     """
-    spark = stream.sparkSession
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
+def run_route_sessions(stream: DataFrame, table_path: str, checkpoint: str,
+                       available_now: bool = False):
+    """Upsert closed route sessions (5 s watermark, 5 minute gap)."""
+    use_rocksdb(stream.sparkSession)
     decoded = decode_messages(stream)
     sessions = session_aggregate(session_events(decoded), SESSION_GAP, SESSION_WATERMARK)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table_path, batch_id)
+        add_batch(batch.withColumn("batch", F.lit(batch_id).cast("long")), table_path, batch_id,
+                  SESSION_KEY, newest_by(SESSION_KEY))
 
-    return _start(sessions.writeStream.outputMode("append").foreachBatch(sink),
-                  checkpoint, available_now)
+    return start_stream(sessions.writeStream.outputMode("append").foreachBatch(sink),
+                        checkpoint, available_now)
 
 
 def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed session table: the latest write of each key wins."""
     none = decode_messages(spark.createDataFrame([], schemas.TRIP_MESSAGES))
     columns = session_aggregate(none, SESSION_GAP, SESSION_WATERMARK).schema
-    rows = spark.read.schema(columns.add("batch_id", "long")).parquet(table_path)
-    w = Window.partitionBy(*[F.col(c) for c in SESSION_KEY]).orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .select(*SESSION_KEY, "session_duration", "num_hits"))
+    return read_keyed(spark, table_path, columns.add("batch", "long"),
+                      newest_by(SESSION_KEY)).drop("batch")
 
 
-def route_sessions_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Run the session stream over the topic until caught up; return all sessions.
+def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The sessions that the stream of ``checkpoint`` still holds open."""
+    state = spark.read.format("statestore").load(checkpoint)
+    window = F.col("value.session_window")
+    return state.select(window["start"].alias("event_hour"),
+                        *[F.col(f"value.{c}").alias(c) for c in ROUTE],
+                        (F.unix_seconds(window["end"]) - F.unix_seconds(window["start"]))
+                        .alias("session_duration"), F.col("value.count").alias("num_hits"))
 
-    Closed sessions are upserted into the keyed table, and a rerun resumes
-    from the checkpoint.  Sessions that are still open at the end of the
-    topic stay open in the stream, so that later events can extend them;
-    the result adds them as they stand.
-    """
+
+def _caught_up_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """All sessions of the topic after the stream has read it, closed and open ones."""
     source = tables.table_path(root, tables.MESSAGES)
-    table = f"{output_root(spark)}/route_sessions/{run_key(source)}"
+    table = f"{output_root(spark)}/keyed_route_sessions/{run_key(source)}"
     checkpoint = f"{checkpoint_root(spark)}/route_sessions/{run_key(source, table)}"
     run_route_sessions(read_trip_stream(spark, source), table, checkpoint,
                        available_now=True).awaitTermination()
-    every = topic_sessions(spark, root).select(*SESSION_KEY, "session_duration")
-    if not path_exists(spark, table):
-        return every
-    closed = read_sessions(spark, table).select(*SESSION_KEY, "session_duration")
-    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in SESSION_KEY]
-    still_open = every.alias("a").join(closed.alias("b"), same, "left_anti")
-    return closed.unionByName(still_open)
+    closed = read_sessions(spark, table)
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return closed
+    return closed.unionByName(open_sessions(spark, checkpoint))
+
+
+def route_sessions_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Run the session stream over the topic until caught up; return all sessions.
+
+    Closed sessions are upserted into the keyed table, and a rerun resumes
+    from the checkpoint.  Sessions that are still open stay in the stream's
+    state, so that later events can extend them; the result adds them as
+    they stand there, so every event is in one session at most.
+    """
+    return _caught_up_sessions(spark, root).select(*SESSION_KEY, "session_duration")
+
+
+def events_without_session(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The ``events`` that no session of their route covers."""
+    hour = F.lit(3600)
+    first, last = F.unix_seconds("event_hour"), F.unix_seconds("event_hour") + F.col(
+        "session_duration") - GAP_SECONDS
+    # Sessions meet events hour by hour, so a busy route is many small groups.
+    covered = sessions.select(*[F.col(c).alias(f"_{c}") for c in ROUTE], first.alias("_first"),
+                              last.alias("_last")).withColumn("_hour", F.explode(F.sequence(
+                                  F.call_function("div", F.col("_first"), hour),
+                                  F.call_function("div", F.col("_last"), hour))))
+    at = F.unix_seconds("dropoff_timestamp")
+    return events.join(covered, [
+        *[F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ROUTE],
+        F.call_function("div", at, hour) == F.col("_hour"),
+        at.between(F.col("_first"), F.col("_last"))], "left_anti")
+
+
+def route_sessions_late_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Trip events that the session stream dropped, as they came after their session had closed.
+
+    The stream itself decides what is late: an event counts as dropped if
+    it is in none of the sessions that the stream has closed or holds open.
+    """
+    events = session_events(decode_messages(
+        tables.read_trip_messages(spark, root), keep=("topic_partition", "record_offset", "publish_time")))
+    return events_without_session(events, _caught_up_sessions(spark, root)).select(
+        "topic_partition", "record_offset", "publish_time", *ROUTE, "dropoff_timestamp")
 
 
 # --- export to the topic -----------------------------------------------

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney.config import use_utc
-from hackney.operators.running import max_before
 from hackney.sources import tables
 from hackney.streaming.decode import decode_messages
 
@@ -103,38 +102,3 @@ def session_aggregate(events: DataFrame, gap: str = "5 minutes",
                     (F.unix_seconds(F.col("s.end")) - F.unix_seconds(F.col("s.start")))
                     .alias("session_duration"),
                     "num_hits"))
-
-
-def late_session_events(decoded: DataFrame, messages: DataFrame,
-                        gap_seconds: int = GAP_SECONDS, delay_seconds: int = 5,
-                        block_millis: int = 10) -> DataFrame:
-    """Events a session window with a watermark would drop as too late.
-
-    Events arrive in publish order.  The watermark an event meets is the
-    largest dropoff time published before it minus the delay; the event
-    is dropped when its own session, ``[t, t + gap)``, already ends at or
-    before that watermark.  Spark advances the watermark only between
-    micro-batches, so a stream drops a subset of these.  A task handles
-    the messages published within ``block_millis``, so that a burst spreads
-    over many.
-    """
-    arrivals = (messages.select("topic_partition", "record_offset", "publish_time")
-                .join(session_events(decoded), ["topic_partition", "record_offset"], "inner")
-                .withColumn("_t", F.unix_seconds("dropoff_timestamp")))
-    block = F.floor(F.unix_millis("publish_time") / block_millis)
-    seen = max_before(arrivals.withColumn("_all", F.lit(0)), ["_all"],
-                      ["publish_time", "topic_partition", "record_offset"], block,
-                      "_t", "_seen", grouped_blocks=60_000 // block_millis)
-    watermark = F.col("_seen") - delay_seconds
-    return (seen.where(F.col("_t") + gap_seconds <= watermark)
-            .select("topic_partition", "record_offset", "publish_time", *ROUTE,
-                    "dropoff_timestamp",
-                    F.timestamp_seconds(watermark).alias("watermark"),
-                    (watermark - F.col("_t")).alias("seconds_behind")))
-
-
-def route_sessions_late_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Trip events that arrive behind the session watermark after their session closed."""
-    use_utc(spark)
-    messages = tables.read_trip_messages(spark, root)
-    return late_session_events(decode_messages(messages), messages)

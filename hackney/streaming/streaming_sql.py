@@ -139,3 +139,13 @@ FROM (SELECT string_split(line, ',') AS f
       FROM (SELECT DISTINCT file_name, line_number, line FROM trip_csv_lines) l
       WHERE file_name LIKE 'green_tripdata_2019-10%' AND line_number > 1) s""".format(
     fields=", ".join(f"'{k}', coalesce(f[{i}], '')" for k, i in _GREEN_FIELD_POS.items()))
+
+STREAM_ZONE_PICKUPS_SQL = f"""WITH {DECODED_CTE},
+e AS (SELECT DISTINCT lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID,
+             passenger_count, trip_distance, tip_amount, pickup_timestamp
+      FROM decoded WHERE pickup_timestamp IS NOT NULL)
+SELECT window_start, PULocationID, borough, zone, trips, tips
+FROM (SELECT time_bucket(INTERVAL 15 MINUTE, pickup_timestamp) AS window_start, PULocationID,
+             count(*) AS trips, sum(tip_amount) AS tips
+      FROM e GROUP BY ALL) c
+LEFT JOIN taxi_zones z ON z.locationid = c.PULocationID"""

@@ -2,12 +2,12 @@
 
 import pytest
 
-from hackney.plans import ingest, marts, quality, reports
+from hackney.plans import editions, ingest, marts, quality, reports
 from hackney.plans import ingest_sql as I
 from hackney.plans import marts_sql as M
 from hackney.plans import quality_sql as Q
 from hackney.plans import reports_sql as R
-from hackney.streaming import decode, jobs, sessions
+from hackney.streaming import decode, jobs, sessions, zone_pickups
 from hackney.streaming import streaming_sql as T
 from tests.oracle import assert_same_rows
 
@@ -86,6 +86,9 @@ CASES = [
      I.CONVERT_FHV_CSV_MONTHS_TO_PARQUET_SQL),
     ("peak_trips_underway_daily", reports.peak_trips_underway_daily,
      R.PEAK_TRIPS_UNDERWAY_DAILY_SQL),
+    ("apply_reissued_csv_months", editions.apply_reissued_csv_months,
+     I.APPLY_REISSUED_CSV_MONTHS_SQL),
+    ("stream_zone_pickups", zone_pickups.stream_zone_pickups, T.STREAM_ZONE_PICKUPS_SQL),
 ]
 
 

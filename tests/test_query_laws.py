@@ -41,13 +41,6 @@ def test_model_build_reports_all_declared_tests(spark, sf001):
     assert spark.table("fact_trips").count() > 0 and spark.table("dim_fhv_trips").count() > 0
 
 
-def test_late_drops_are_events_behind_their_watermark(spark, sf001):
-    late = sessions.route_sessions_late_drops(spark, sf001)
-    events = decode.decode_trip_messages(spark, sf001).where("dropoff_timestamp IS NOT NULL")
-    assert late.join(events, ["topic_partition", "record_offset"], "left_anti").count() == 0
-    assert late.where(F.col("seconds_behind") < 300).count() == 0
-
-
 def test_append_law_through_the_job(spark, sf001):
     first = ingest.append_parquet_to_table(spark, sf001, "yellow_trips", table="law_append").first()
     second = ingest.append_parquet_to_table(spark, sf001, "yellow_trips", table="law_append").first()

@@ -7,7 +7,7 @@ import datetime as dt
 import os
 
 from hackney import schemas
-from hackney.streaming import jobs, sessions
+from hackney.streaming import jobs, keyed_tables, sessions, zone_pickups
 from hackney.streaming.decode import decode_messages
 
 UTC = dt.timezone.utc
@@ -50,11 +50,70 @@ def test_session_stream_across_restarts_drops_only_closed_late_events(spark, scr
                  for r in jobs.read_sessions(spark, table).collect())
     assert got == [(1000, 1, 600, 2), (1601, 1, 300, 1), (2900, 3, 300, 1), (3000, 2, 300, 1)]
 
+    # The event at 1100 came after its session had closed; the last one is still open.
+    every = jobs.read_sessions(spark, table).unionByName(jobs.open_sessions(spark, ckpt))
     messages = spark.read.schema(schemas.TRIP_MESSAGES).parquet(os.path.join(src, "*"))
-    late = sessions.late_session_events(decode_messages(messages), messages).collect()
+    late = jobs.events_without_session(decode_messages(messages), every).collect()
     assert [(r.record_offset, r.PULocationID) for r in late] == [(4, 3)]
 
 
+def test_no_event_is_in_two_sessions_after_a_late_message(spark, scratch_dir):
+    found = []
+    for i, rows in enumerate([[_msg(0, 1000, 1), _msg(1, 99999, 1)], [_msg(2, 800, 1)]]):
+        _add_file(spark, f"{scratch_dir}/trip_messages.parquet", f"part={i}", rows)
+        found.append(sorted((int(r.event_hour.replace(tzinfo=UTC).timestamp()), r.session_duration)
+                            for r in jobs.route_sessions_upsert(spark, scratch_dir).collect()))
+    assert found == [[(1000, 300), (99999, 300)]] * 2
+
+
+def test_keyed_tables_merge_batches(spark, scratch_dir, monkeypatch):
+    newest, sums = keyed_tables.newest_by(["k"]), keyed_tables.sums_by(["k"])
+    table = spark.createDataFrame([], "k int, v int, batch long").schema
+
+    def add(number, *rows):
+        keyed_tables.add_batch(spark.createDataFrame([(*r, number) for r in rows], table),
+                               f"{scratch_dir}/t", number, ["k"], newest, merge_every=3)
+
+    def read():
+        return sorted(((r.k, r.v) for r in keyed_tables.read_keyed(
+            spark, f"{scratch_dir}/t", table, newest).collect()), key=lambda r: (r[0] is None, r))
+
+    assert read() == []
+    add(0, (1, 10), (None, 5))
+    add(1, (1, 11), (2, 20))
+    with monkeypatch.context() as broken:  # stopped between the merge and the switch
+        broken.setattr(keyed_tables, "publish_folder", lambda *_: 1 / 0)
+        try:
+            add(2, (3, 30))
+        except ZeroDivisionError:
+            pass
+    assert len(read()) == 4
+    add(2, (3, 30))
+    add(2, (3, 30))  # repeated after the switch
+    add(3, (2, 21))
+    assert read() == [(1, 11), (2, 21), (3, 30), (None, 5)]
+    assert {n for n in os.listdir(f"{scratch_dir}/t") if "=" in n} == {"after=-1", "after=2", "upto=2"}
+    rows = spark.createDataFrame([(1, 1, None), (1, 2, None)], "k int, v int, w double")
+    assert sums(rows).first() == (1, 3, None)
+
+
+def test_zone_pickups_count_copies_once_across_restarts(spark, scratch_dir, sf0001):
+    src, table, ckpt = (f"{scratch_dir}/{x}" for x in ("topic", "table", "ckpt"))
+    zones = spark.read.parquet(f"{sf0001}/taxi_zones.parquet")
+    first, other = _msg(0, 1000, 1), _msg(1, 1000, 1, 8)
+    nowhere = (0, 2, first[2], None, first[4].replace('"PULocationID": "1"', '"PULocationID": ""'))
+    # The made-up copies arrive after a stop, and long after later trips.
+    for i, rows in enumerate([[first, other, nowhere], [_msg(3, 999_999, 1)],
+                              [_msg(4, 1000, 1), (0, 5, *nowhere[2:]), _msg(6, 1060 + 900, 1)]]):
+        _add_file(spark, src, f"part{i}", rows)
+        zone_pickups.run_zone_pickups(jobs.read_trip_stream(spark, f"{src}/*"), table, ckpt,
+                                      available_now=True).awaitTermination()
+    rows = zone_pickups.read_zone_pickups(spark, table, zones).collect()
+    assert sorted((int(r.window_start.replace(tzinfo=UTC).timestamp()), r.PULocationID or 0, r.trips)
+                  for r in rows) == [(900, 0, 1), (900, 1, 2), (1800, 1, 1), (999_900, 1, 1)]
+    assert {(r.PULocationID, r.zone is None) for r in rows} == {(None, True), (1, False)}
+
+
 def test_landing_resumes_without_duplicates(spark, scratch_dir):
     src = os.path.join(scratch_dir, "topic")
     out = os.path.join(scratch_dir, "landed")
