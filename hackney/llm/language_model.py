@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney.llm import words as w
@@ -237,9 +237,11 @@ def train(docs: DataFrame, text: str = "text", held: Column | None = None,
     others = (texts.mapInArrow(count_others, "all long, held long, before long, after long")
               .repartition("before").groupBy("before", "after")
               .agg(F.sum("all").alias("all"), F.sum("held").alias("held")))
-    for side, name in (("before", "first"), ("after", "second")):
-        others = others.join(rare.select(F.col("key").alias(side), F.col("all").alias(name),
-                                         F.col("held").alias(f"{name}_held")), side, "left")
+    # Every word but the last end of all has one after it, so a word's pairs add up to its count.
+    own = Window.partitionBy("before")
+    others = others.withColumns({"first": F.sum("all").over(own), "first_held": F.sum("held").over(own)})
+    others = others.join(rare.select(F.col("key").alias("after"), F.col("all").alias("second"),
+                                     F.col("held").alias("second_held")), "after", "left")
     others = others.mapInArrow(add_frequent, f"{schema}, first long, first_held long, "
                                "second long, second_held long").persist(StorageLevel.DISK_ONLY)
     none = [F.lit(0).cast("long").alias(c) for c in ("first", "second")]

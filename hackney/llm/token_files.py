@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from hackney.config import output_root
-from hackney.llm.tokenizing import PreTokenEncoder, split_or_whole, tokenizer_file
+from hackney.llm.tokenizing import PreTokenEncoder, stays_whole, tokenizer_file
 from hackney.sources.tables import scan_parquet, table_path
 
-# How the vocabulary splits lower-cased texts.
-PRE_TOKEN = r"(?U)\p{L}+|'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+"
-
-# Beyond Latin letters and common punctuation, the library normalises texts itself.
-UNUSUAL = r"[^\x00-įı-˿‐-‧‰-⁞₠-₿]"
+# Beyond most Latin letters and common punctuation, the library normalises texts itself.
+UNUSUAL = r"[^\x00-įı-ȹȿ-˿‐-‧‰-⁞₠-₿]"
 
 END_ID = 1
 
@@ -38,18 +35,14 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     """
     encoder = PreTokenEncoder(tokenizer)
     given = F.coalesce(text, F.lit(""))
-    ascii = F.octet_length(given) == F.length(given)
-    for string in encoder.special:
-        ascii = ascii & ~given.contains(string)
-    split, whole = split_or_whole(F.when(~ascii, given), PRE_TOKEN, UNUSUAL, encoder.special,
-                                  F.lower(F.when(~ascii, given)))
+    whole = stays_whole(given, UNUSUAL, encoder.special)
     held = docs.sparkSession.sparkContext.broadcast(encoder)
 
     @F.arrow_udf("array<int>")
-    def encode(split: pa.Array, whole: pa.Array, ascii: pa.Array) -> pa.Array:
-        return held.value.encode(split, whole, ascii, end_id)
+    def encode(latin: pa.Array, whole: pa.Array) -> pa.Array:
+        return held.value.encode(latin, whole, end_id)
 
-    return docs.withColumn(ids, encode(split, whole, F.when(ascii, given)))
+    return docs.withColumn(ids, encode(F.when(~whole, F.lower(given)), F.when(whole, given)))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id",

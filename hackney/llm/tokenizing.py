@@ -3,13 +3,14 @@
 Byte-pair encoding works on one pre-token (a word, number or run of
 symbols) at a time.  Spark splits texts into pre-tokens, and a worker
 encodes each distinct one once.  Texts that the split in Spark might
-treat otherwise than the library does go to the library whole.  ASCII texts
-can also be split by the worker, from the classes of their bytes.
+treat otherwise than the library does go to the library whole.  Texts in
+Latin letters can also be split by the worker, from the kinds of their bytes.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
 from itertools import chain
 
 import numpy as np
@@ -35,38 +36,46 @@ _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _LETTERS = {b: 0x100 + i for i, b in enumerate(sorted({*range(0x100)} - {*_PRINTED}))}
 
 
-# Kinds of ASCII bytes: white space, letters, digits and symbols.
-_BLANK, _LETTER, _DIGIT, _SYMBOL = range(4)
-_KINDS = np.array([_BLANK if b == 32 or 9 <= b <= 13 else _LETTER if chr(b).isalpha() else
-                   _DIGIT if chr(b).isdigit() else _SYMBOL for b in range(128)] + [_SYMBOL] * 128)
+# Kinds of characters: white space, letters, numbers and symbols.
+_BLANK, _LETTER, _NUMBER, _SYMBOL = range(4)
+
+
+def _kind(char: str) -> int:
+    if char.isspace() and not "\x1c" <= char <= "\x1f":
+        return _BLANK
+    return {"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(char)[0], _SYMBOL)
+
+
+# Of all characters that take two bytes at most.
+_KINDS = np.array([_kind(chr(c)) for c in range(0x800)])
 _SHORT_ENDINGS = np.isin(np.arange(256), list(b"stmd"))
 _LONG_ENDINGS = (b"re", b"ve", b"ll")
 
 
-def split_ascii(texts: pa.Array) -> w.Words:
-    """The pre-tokens of ASCII texts, lower-cased.
+def split_latin(texts: pa.Array) -> w.Words:
+    """The pre-tokens of lower-case texts.
 
     These are runs of letters, single digits, runs of symbols, and endings
     such as ``'s`` and ``'ll`` where a run of symbols would begin.
+    Characters of three bytes count as symbols.
     """
     data, at = w.utf8(texts)
-    data = w.LOWER[data]
-    kind = np.append(_KINDS[data], _BLANK)
+    kind = np.append(np.where(data < 128, _KINDS[data & 127], _SYMBOL), _BLANK)
+    two = np.flatnonzero((data >= 0xC2) & (data < 0xE0))
+    kind[two] = kind[two + 1] = _KINDS[(data[two] & 31).astype(int) << 6 | data[two + 1] & 63]
     new = np.append(True, kind[1:-1] != kind[:-2]) if len(data) else np.zeros(0, bool)
-    new |= kind[:-1] == _DIGIT
+    new |= (kind[:-1] == _NUMBER) & (data & 0xC0 != 0x80)
     new[at[:-1][np.diff(at) > 0]] = True
     start = np.flatnonzero(new)
     end = np.append(start[1:], len(data))
     # An ending takes its letters from the run after it.
     mark = np.flatnonzero((data[start] == ord("'")) & (end - start == 1))
     mark = mark[mark + 1 < len(start)]
-    after = start[mark + 1]
-    same_text = ~np.isin(after, at)
-    padded = np.append(data, np.zeros(2, np.uint8))
+    after, padded = start[mark + 1], np.append(data, np.uint8(0))
     taken = _SHORT_ENDINGS[padded[after]].astype(int)
     for one, two in _LONG_ENDINGS:
         taken[(padded[after] == one) & (padded[after + 1] == two) & (end[mark + 1] > after + 1)] = 2
-    taken *= same_text
+    taken[np.isin(after, at)] = 0  # another text begins there
     end[mark] += taken
     start[mark + 1] += taken
     kept = (start < end) & (kind[np.minimum(start, len(data))] != _BLANK)
@@ -131,7 +140,7 @@ class PreTokenEncoder:
         return known[codes.indices.to_numpy()]
 
     def _numbers_in(self, words: w.Words) -> np.ndarray:
-        """The number of each pre-token that ``split_ascii`` found."""
+        """The number of each pre-token that ``split_latin`` found."""
         distinct, one, at = np.unique(w.hash_words(words), return_index=True, return_inverse=True)
         if len(self.number) + len(distinct) > len(self.frequent) + CACHE_SIZE:
             self._forget()
@@ -174,23 +183,24 @@ class PreTokenEncoder:
         total = np.append(0, np.cumsum(sizes))
         return self.flat[w.places(begin[numbers], sizes)], np.diff(total[borders])
 
-    def encode(self, split: pa.Array, whole: pa.Array, ascii: pa.Array, end_id: int) -> pa.Array:
+    def encode(self, latin: pa.Array, whole: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text, closed by ``end_id``.
 
-        Each text is in one of the arguments and NULL in the others: as a
-        list of pre-tokens, for the library, or to be split here.
+        Each text is either in ``latin``, to be split here, or in ``whole``,
+        for the library, and NULL in the other.
         """
-        own = split_ascii(ascii)
-        parts = [self._ids(self._numbers(split.flatten()), _borders(split)),
-                 self._ids(self._numbers_in(own), own.first)]
-        counts = np.zeros(len(whole), int)
-        for i, ids in (found := self._whole(whole)):
-            counts[i] = len(ids)
-        parts.append((np.fromiter(chain.from_iterable(ids for _, ids in found), np.int32), counts))
-        ends = np.append(0, np.cumsum(sum(sizes for _, sizes in parts) + 1))
+        words = split_latin(latin)
+        numbers = self._numbers_in(words)
+        begin, sizes = np.cumsum(self.sizes) - self.sizes, self.sizes[numbers]
+        counts = np.diff(np.append(0, np.cumsum(sizes))[words.first])
+        found = self._whole(whole)
+        others = np.zeros(len(whole), int)
+        others[[i for i, _ in found]] = [len(ids) for _, ids in found]
+        ends = np.append(0, np.cumsum(counts + others + 1))
         out = np.full(ends[-1], end_id, np.int32)
-        for ids, sizes in parts:
-            out[w.places(ends[:-1], sizes)] = ids
+        out[w.places(ends[:-1], counts)] = self.flat[w.places(begin[numbers], sizes)]
+        for i, ids in found:
+            out[ends[i]:ends[i] + len(ids)] = ids
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(out))
 
 
@@ -200,18 +210,21 @@ def _borders(lists: pa.Array) -> np.ndarray:
     return np.append(0, np.cumsum(sizes, dtype=int))
 
 
-def split_or_whole(text: Column, pattern: str, odd: str, special: list[str],
-                   normal: Column | None = None) -> tuple[Column, Column]:
+def stays_whole(text: Column, odd: str, special: list[str]) -> Column:
+    """Whether ``text`` has a character that matches ``odd`` or a ``special`` string."""
+    whole = text.rlike(odd)
+    for string in special:
+        whole = whole | text.contains(string)
+    return whole
+
+
+def split_or_whole(text: Column, pattern: str, odd: str, special: list[str]) -> tuple[Column, Column]:
     """The pre-tokens of ``text`` by ``pattern``, or NULL and the text itself.
 
     Texts with a character that matches ``odd`` or with a ``special``
-    string stay whole.  ``normal`` is the text as it is to be split.
-    A NULL text counts as empty.
+    string stay whole.  A NULL text counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
-    whole = text.rlike(odd)
-    for string in special:
-        whole = whole | text.contains(string)
-    pieces = F.regexp_extract_all(text if normal is None else F.coalesce(normal, F.lit("")),
-                                  F.lit(pattern), F.lit(0))
-    return F.when(~whole, pieces), F.when(whole, text)
+    whole = stays_whole(text, odd, special)
+    return (F.when(~whole, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))),
+            F.when(whole, text))

@@ -44,17 +44,17 @@ def test_tokens_are_those_of_the_library(docs, end_id):
         assert [r.ids for r in got] == [[*ids, end_id] for ids in want]
 
 
-def test_ascii_texts_are_split_as_by_the_library():
+def test_latin_texts_are_split_as_by_the_library(spark):
     path = tokenizing.tokenizer_file("word_bpe_49k.json")
     rng, library = np.random.default_rng(6), Tokenizer.from_file(path)
-    letters = list("ab'''strvelmdSTRVELMD12 !.\t\0")
-    texts = ["", *(chr(i) for i in range(128)), *(f"a{chr(i)}'ll{chr(i)}1" for i in range(128)), *(
+    letters = list("ab'''strvelmdSTRVELMD12 !.\t\0éÉ½\xa0€")
+    usual = [chr(i) for i in [*range(0x300), *range(0x2010, 0x2060), *range(0x20A0, 0x20C0)]]
+    texts = ["", *usual, *(f"a{c}'ll{c}1" for c in usual), *(
         "".join(rng.choice(letters, rng.integers(1, 12))) for _ in range(5000))]
-    none = pa.nulls(len(texts))
-    got = tokenizing.PreTokenEncoder(path).encode(
-        none.cast(pa.list_(pa.string())), none.cast(pa.string()), pa.array(texts), 1)
-    for text, ids in zip(texts, got.to_pylist(), strict=True):
-        assert ids == [*library.encode(text, add_special_tokens=False).ids, 1], repr(text)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = token_files.encode_texts(docs, path).orderBy("doc_id").collect()
+    for text, row in zip(texts, got, strict=True):
+        assert row.ids == [*library.encode(text, add_special_tokens=False).ids, 1], repr(text)
 
 
 def test_token_files_read_back(spark, docs, scratch_dir):
