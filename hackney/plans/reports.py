@@ -259,12 +259,11 @@ def approx_top_pickup_zones(spark: SparkSession, root: str,
             .where(F.col("est_trips") >= F.lit(support) * F.col("month_trips")))
 
 
-def peak_trips_underway_daily(spark: SparkSession, root: str, max_hours: int = 24) -> DataFrame:
-    """Each day's largest number of trips underway at once per service, and when.
+def timed_trips(spark: SparkSession, root: str, max_hours: int = 24) -> DataFrame:
+    """The distinct trips of all services: ``service, from, to, pickup_zone, dropoff_zone``.
 
-    This is the fleet that the day needed.  A trip counts from its pickup
-    up to its dropoff, also past midnight; copies of a trip count once, and
-    trips that end before they begin or last over ``max_hours`` are left out.
+    Times are seconds since 1970, rounded.  Trips that end before they
+    begin or last over ``max_hours`` are left out.
     """
     def seconds(c: str, per_second: int) -> Column:  # to the nearest, halves away from zero
         size = F.call_function("div", F.abs(c) + per_second // 2, F.lit(per_second))
@@ -272,10 +271,12 @@ def peak_trips_underway_daily(spark: SparkSession, root: str, max_hours: int = 2
 
     def trips(service: str, raw: DataFrame, columns: list[str], per_second: int) -> DataFrame:
         key, pickup, dropoff, *zones = columns
-        return (raw.select(key, F.col(pickup).alias("_from"), F.col(dropoff).alias("_to"), *zones)
+        return (raw.select(key, F.col(pickup).alias("_from"), F.col(dropoff).alias("_to"), *[
+            F.col(z).cast("long").alias(n) for z, n in zip(zones, ("pickup_zone", "dropoff_zone"))])
                 .distinct().select(F.lit(service).alias("service"),
                                    seconds("_from", per_second).alias("from"),
-                                   seconds("_to", per_second).alias("to")))
+                                   seconds("_to", per_second).alias("to"),
+                                   "pickup_zone", "dropoff_zone"))
 
     yellow = tables.read_yellow(spark, root).withColumns(
         {c: F.unix_micros(c) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")})
@@ -288,10 +289,58 @@ def peak_trips_underway_daily(spark: SparkSession, root: str, max_hours: int = 2
              .union(trips("FHV", tables.read_fhv(spark, root),
                           ["dispatching_base_num", "pickup_datetime", "dropOff_datetime",
                            "PUlocationID", "DOlocationID"], NANOS)))
+    return every.where((F.col("to") > F.col("from")) & (F.col("to") - F.col("from") <= max_hours * 3600))
+
+
+def next_pickups(trips: DataFrame, block_seconds: int = 3600) -> DataFrame:
+    """Every dropoff with the next pickup in its zone: ``service, zone, at, next``.
+
+    Pickups and dropoffs of a zone are sorted together within blocks of
+    time, so a busy zone spreads over many tasks.  A dropoff with no later
+    pickup in its block takes the first one of a later block, and NULL
+    where there is none.
+    """
+    pickups = trips.select("service", F.col("pickup_zone").alias("zone"), F.col("from").alias("at"),
+                           F.col("from").alias("pickup"))
+    dropoffs = trips.select("service", F.col("dropoff_zone").alias("zone"), F.col("to").alias("at"),
+                            F.lit(None).cast("long").alias("pickup"))
+    key = ["service", "zone", "block"]
+    events = (pickups.union(dropoffs).where("zone IS NOT NULL")
+              .withColumn("block", F.floor(F.col("at") / block_seconds)))
+    # Events of the same second count as later ones.
+    rest = Window.partitionBy(*key).orderBy("at").rangeBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy("service", "zone").orderBy("block").rowsBetween(
+        1, Window.unboundedFollowing)
+    blocks = events.groupBy(*key).agg(F.min("pickup").alias("first")).select(
+        *key, F.min("first").over(after).alias("later"))
+    return (events.withColumn("next", F.min("pickup").over(rest)).where("pickup IS NULL")
+            .join(blocks, key)
+            .select("service", "zone", "at", F.coalesce("next", "later").alias("next")))
+
+
+def next_pickup_wait_by_zone(spark: SparkSession, root: str, max_hours: int = 24) -> DataFrame:
+    """How long after a dropoff the next trip starts in the same zone, by service and hour of day.
+
+    Each trip with a dropoff zone counts; ``followed`` tells how many of
+    them have a later pickup there, whose waits the median is taken of.
+    """
+    waits = next_pickups(timed_trips(spark, root, max_hours))
+    hour = F.floor(F.pmod("at", F.lit(86_400)) / 3600)
+    return (waits.groupBy("service", F.col("zone").alias("locationid"), hour.alias("dropoff_hour"))
+            .agg(F.count(F.lit(1)).alias("dropoffs"), F.count("next").alias("followed"),
+                 F.median(F.col("next") - F.col("at")).alias("median_wait_seconds")))
+
+
+def peak_trips_underway_daily(spark: SparkSession, root: str, max_hours: int = 24) -> DataFrame:
+    """Each day's largest number of trips underway at once per service, and when.
+
+    This is the fleet that the day needed.  A trip counts from its pickup
+    up to its dropoff, also past midnight; copies of a trip count once, and
+    trips that end before they begin or last over ``max_hours`` are left out.
+    """
     day = 86_400
     # A trip takes part in every day that it touches, from midnight at the earliest.
-    daily = (every.where((F.col("to") > F.col("from"))
-                         & (F.col("to") - F.col("from") <= max_hours * 3600))
+    daily = (timed_trips(spark, root, max_hours)
              .withColumn("day", F.explode(F.sequence(F.floor(F.col("from") / day),
                                                      F.floor((F.col("to") - 1) / day)))))
     changes = F.array(F.struct(F.greatest("from", F.col("day") * day).alias("at"),

@@ -123,19 +123,21 @@ def _underway(service: str, table: str, key: str, pickup: str, dropoff: str) ->
             f"PULocationID AS p, DOLocationID AS d FROM {table}")
 
 
-# Counts the trips underway at every pickup and at every midnight that trips pass.
-PEAK_TRIPS_UNDERWAY_DAILY_SQL = f"""
-WITH raw AS (
+_TIMED_TRIPS = f"""raw AS (
   SELECT service, CAST(round(f::DECIMAL(38,0) / {_NS}) AS BIGINT) AS f,
-         CAST(round(t::DECIMAL(38,0) / {_NS}) AS BIGINT) AS t
-  FROM (SELECT service, f, t FROM ({_underway(
+         CAST(round(t::DECIMAL(38,0) / {_NS}) AS BIGINT) AS t, p, d
+  FROM (SELECT service, f, t, p, d FROM ({_underway(
       'Green', 'green_trips', 'VendorID', 'lpep_pickup_datetime', 'lpep_dropoff_datetime')})
-    UNION ALL SELECT service, f, t FROM ({_underway(
+    UNION ALL SELECT service, f, t, p, d FROM ({_underway(
       'FHV', 'fhv_trips', 'dispatching_base_num', 'pickup_datetime', 'dropOff_datetime')})
-    UNION ALL SELECT service, f, t FROM ({_underway(
+    UNION ALL SELECT service, f, t, p, d FROM ({_underway(
       'Yellow', 'yellow_trips', 'VendorID', 'epoch_us(tpep_pickup_datetime) * 1000',
       'epoch_us(tpep_dropoff_datetime) * 1000')}))),
-trips AS (SELECT * FROM raw WHERE t > f AND t - f <= 86400),
+trips AS (SELECT * FROM raw WHERE t > f AND t - f <= 86400)"""
+
+# Counts the trips underway at every pickup and at every midnight that trips pass.
+PEAK_TRIPS_UNDERWAY_DAILY_SQL = f"""
+WITH {_TIMED_TRIPS},
 moments AS (SELECT DISTINCT service, f AS moment FROM trips
   UNION SELECT service, (t - 1) // 86400 * 86400 FROM trips WHERE (t - 1) // 86400 > f // 86400),
 counted AS (SELECT m.service, m.moment, count(*) AS n FROM moments m JOIN trips s
@@ -144,3 +146,12 @@ SELECT service, CAST(make_timestamp(moment * 1000000) AS DATE) AS service_date,
        make_timestamp(moment * 1000000) AS peak_at
 FROM counted QUALIFY row_number() OVER (PARTITION BY service, moment // 86400 ORDER BY n DESC, moment) = 1
 """
+
+NEXT_PICKUP_WAIT_BY_ZONE_SQL = f"""
+WITH {_TIMED_TRIPS},
+pickups AS (SELECT DISTINCT service, p, f FROM trips)
+SELECT a.service, CAST(a.d AS BIGINT) AS locationid, a.t % 86400 // 3600 AS dropoff_hour,
+       count(*) AS dropoffs, count(b.f) AS followed, median(b.f - a.t) AS median_wait_seconds
+FROM trips a ASOF LEFT JOIN pickups b ON a.service = b.service AND a.d = b.p AND a.t <= b.f
+WHERE a.d IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -157,3 +157,30 @@ def test_sessions_merge_within_gap(spark, scratch_dir):
                   r.event_hour.replace(tzinfo=dt.timezone.utc).timestamp(), r.session_duration)
                  for r in jobs.route_sessions_upsert(spark, root).collect())
     assert got == [(1000, 600), (1601, 300)]
+
+
+def test_next_pickups_equal_a_search_over_all_trips(spark):
+    """Also across blocks of time, with ties and in a zone that holds most trips."""
+    import random
+    chance = random.Random(3)
+    rows = []
+    for _ in range(400):  # made-up trips
+        start = chance.randrange(40) * 10
+        rows.append((chance.choice("ab"), start, start + chance.randrange(1, 9) * 10,
+                     chance.choice([1, 1, 1, 2, None]), chance.choice([1, 1, 2, 3, None])))
+    trips = spark.createDataFrame(
+        rows, "service string, from long, to long, pickup_zone long, dropoff_zone long")
+    got = sorted((r.service, r.zone, r.at, r.next or -1) for r in
+                 reports.next_pickups(trips, block_seconds=50).collect())
+    assert got == sorted((s, zone, end, min((r[1] for r in rows if r[0] == s and r[3] == zone
+                                             and r[1] >= end), default=-1))
+                         for s, _, end, _, zone in rows if zone is not None)
+
+
+def test_trip_times_round_to_the_nearest_second(spark, scratch_dir):
+    half = ns("2020-01-01 00:00:00") + 499_999_999
+    root = make_root(spark, scratch_dir, data_dir(), green=[
+        green(pickup=half, dropoff=half + 1), green(pickup=half + 1, dropoff=half + 1_000_000_001, pu=3)])
+    rows = reports.timed_trips(spark, root).select("from", "to").collect()
+    start = ns("2020-01-01 00:00:00") // 1_000_000_000
+    assert sorted(map(tuple, rows)) == [(start, start + 1), (start + 1, start + 2)]

@@ -86,6 +86,8 @@ CASES = [
      I.CONVERT_FHV_CSV_MONTHS_TO_PARQUET_SQL),
     ("peak_trips_underway_daily", reports.peak_trips_underway_daily,
      R.PEAK_TRIPS_UNDERWAY_DAILY_SQL),
+    ("next_pickup_wait_by_zone", reports.next_pickup_wait_by_zone,
+     R.NEXT_PICKUP_WAIT_BY_ZONE_SQL),
     ("apply_reissued_csv_months", editions.apply_reissued_csv_months,
      I.APPLY_REISSUED_CSV_MONTHS_SQL),
     ("stream_zone_pickups", zone_pickups.stream_zone_pickups, T.STREAM_ZONE_PICKUPS_SQL),
