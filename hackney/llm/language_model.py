@@ -15,8 +15,10 @@ and pairs meet their counts in a join, in which no key can be frequent.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hackney.config import checkpoint_root
 from hackney.llm import words as w
 from hackney.sources.tables import scan_parquet, table_path
 
@@ -247,7 +250,10 @@ def train(docs: DataFrame, text: str = "text", held: Column | None = None,
     none = [F.lit(0).cast("long").alias(c) for c in ("first", "second")]
     counts = _summed(texts.mapInArrow(count_known, schema).select("*", *none)
                      .union(others.select("key", "all", "held", "first", "second"))
-                     .union(rare.select("*", *none))).persist(StorageLevel.DISK_ONLY)
+                     .union(rare.select("*", *none)))
+    folder = f"{checkpoint_root(docs.sparkSession)}/word_pairs/{uuid4().hex}"
+    counts.write.parquet(folder)
+    counts = docs.sparkSession.read.parquet(folder)
     known = counts.where(F.col("key").between(0, HASHED - 1))
     model = model._replace(pairs=_collected(known, model.tokens / pair_parts, np.int64),
                            pair_share=_pair_shares(known, others, model))
@@ -305,6 +311,15 @@ def _levels(times: np.ndarray) -> np.ndarray:
     return np.frexp(times.astype(float))[1]
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of results that nothing refers to any more.
+
+    It notices such results only when its driver collects garbage.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _local_scores(texts: pa.Array, model: Model) -> pa.Array:
     """What a worker can tell of each text, and the words and pairs whose counts it lacks."""
     tokens, sizes = _tokens(texts)
@@ -388,6 +403,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = scan_parquet(spark, table_path(data_dir, "documents")).select("doc_id", "text")
     key = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     model, counts = train(docs.where(key % 7 != 2), held=F.floor(key / 7) % HELD_PARTS == 0)
+    release_shuffles(spark)
     return score(docs, model, counts).select(
         "doc_id", (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2)
         .alias("held_out"), "n_tokens", "n_known",
