@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from hackney.config import output_root
+from hackney.llm import words as w
 from hackney.llm.tokenizing import PreTokenEncoder, stays_whole, tokenizer_file
 from hackney.sources.tables import scan_parquet, table_path
 
@@ -25,6 +26,9 @@ UNUSUAL = r"[^\x00-įı-ȹȿ-˿‐-‧‰-⁞₠-₿]"
 
 END_ID = 1
 
+# Texts are split and encoded in portions of about this many bytes.
+PORTION_BYTES = 1 << 20
+
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids",
                  end_id: int = END_ID) -> DataFrame:
@@ -40,7 +44,11 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
 
     @F.arrow_udf("array<int>")
     def encode(latin: pa.Array, whole: pa.Array) -> pa.Array:
-        return held.value.encode(latin, whole, end_id)
+        begin, found = 0, [pa.array([], pa.list_(pa.int32()))]
+        for piece in w.pieces(latin, PORTION_BYTES):
+            found.append(held.value.encode(piece, whole.slice(begin, len(piece)), end_id))
+            begin += len(piece)
+        return pa.concat_arrays(found)
 
     return docs.withColumn(ids, encode(F.when(~whole, F.lower(given)), F.when(whole, given)))
 

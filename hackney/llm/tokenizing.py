@@ -141,7 +141,9 @@ class PreTokenEncoder:
 
     def _numbers_in(self, words: w.Words) -> np.ndarray:
         """The number of each pre-token that ``split_latin`` found."""
-        distinct, one, at = np.unique(w.hash_words(words), return_index=True, return_inverse=True)
+        distinct, at = np.unique(w.hash_words(words), return_inverse=True)
+        one = np.zeros(len(distinct), int)
+        one[at] = np.arange(len(at))  # some place of each
         if len(self.number) + len(distinct) > len(self.frequent) + CACHE_SIZE:
             self._forget()
         distinct = distinct.tolist()
