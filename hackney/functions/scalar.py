@@ -127,6 +127,12 @@ def int_from_text(c) -> Column:
     return F.when(is_int_text(c), c.try_cast("int"))
 
 
+def long_from_text(c) -> Column:
+    """Long when the text is a sign and digits within range, else NULL."""
+    c = col(c)
+    return F.when(is_int_text(c), c.try_cast("bigint"))
+
+
 def double_from_text(c) -> Column:
     """Double when the text is a plain decimal number, else NULL."""
     c = col(c)

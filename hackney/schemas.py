@@ -110,6 +110,16 @@ TRIP_MESSAGES = _struct([
     ("payload", StringType()),
 ])
 
+# Change topics: every message of a trip carries the trip's key.
+TRIP_CHANGES = _struct([
+    ("topic", StringType()),
+    ("topic_partition", IntegerType()),
+    ("record_offset", LongType()),
+    ("publish_time", TimestampType()),
+    ("message_key", LongType()),
+    ("payload", StringType()),
+])
+
 # Monthly CSV deliveries: column names by position, in file order.
 GREEN_CSV_COLUMNS = [f.name for f in GREEN_RAW.fields]
 YELLOW_CSV_COLUMNS = [f.name for f in YELLOW_RAW.fields]

@@ -22,6 +22,7 @@ CSV_LINES = "trip_csv_lines"
 FHV_CSV_LINES = "fhv_csv_lines"
 REISSUED_CSV_LINES = "reissued_csv_lines"
 MESSAGES = "trip_messages"
+TRIP_CHANGES = "trip_change_messages"
 
 
 def table_path(root: str, name: str) -> str:

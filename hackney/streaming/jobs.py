@@ -24,6 +24,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hackney import schemas
 from hackney.config import checkpoint_root, output_root, run_key, use_utc
@@ -68,13 +69,19 @@ def read_trip_stream(spark: SparkSession, path: str | None = None,
                           F.col("timestamp").alias("publish_time"),
                           F.col("key").alias("message_key"),
                           F.col("value").cast("string").alias("payload"))
-    reader = spark.readStream.schema(schemas.TRIP_MESSAGES)
+    return file_stream(spark, path, schemas.TRIP_MESSAGES, max_files_per_trigger)
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet record files at ``path`` as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_file_glob(path))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("batch_id").parquet(path))
@@ -99,9 +106,9 @@ def run_landing(stream: DataFrame, table_path: str, rejects_path: str, checkpoin
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Two writes read the same micro-batch: decode it once.
         batch.persist()
-        _write_batch(batch.where("_ok").select(*LANDED_COLUMNS), table_path, batch_id)
-        _write_batch(batch.where(~F.col("_ok")).select("topic_partition", "record_offset",
-                                                       "payload"), rejects_path, batch_id)
+        write_batch(batch.where("_ok").select(*LANDED_COLUMNS), table_path, batch_id)
+        write_batch(batch.where(~F.col("_ok")).select("topic_partition", "record_offset",
+                                                      "payload"), rejects_path, batch_id)
         batch.unpersist()
 
     return start_stream(decoded.writeStream.foreachBatch(sink), checkpoint, available_now)

@@ -149,3 +149,33 @@ FROM (SELECT time_bucket(INTERVAL 15 MINUTE, pickup_timestamp) AS window_start,
              count(*) AS trips, sum(tip_amount) AS tips
       FROM e GROUP BY ALL) c
 LEFT JOIN taxi_zones z ON z.locationid = c.PULocationID"""
+
+
+def _changed_id(field: str) -> str:
+    t = f"json_extract_string(payload, '$.{field}')"
+    return f"CASE WHEN regexp_matches({t}, {_INT}) THEN TRY_CAST({t} AS BIGINT) END AS {field}"
+
+
+def _changed_time(name: str) -> str:
+    texts = [f"json_extract_string(payload, '$.{p}_{name}')" for p in ("lpep", "tpep")]
+    times = [f"CASE WHEN regexp_matches({t}, {_TIME}) THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') END"
+             for t in texts]
+    return f"coalesce({', '.join(times)}) AS {name}"
+
+
+def _changed_amount(field: str) -> str:
+    t = f"json_extract_string(payload, '$.{field}')"
+    return f"CASE WHEN regexp_matches({t}, {_DEC}) THEN TRY_CAST({t} AS DOUBLE) END AS {field}"
+
+
+APPLY_TRIP_CHANGE_STREAM_SQL = f"""
+SELECT topic, message_key, {_changed_id('VendorID')}, {_changed_time('pickup_datetime')},
+  {_changed_time('dropoff_datetime')}, {_changed_id('PULocationID')}, {_changed_id('DOLocationID')},
+  {_changed_id('passenger_count')}, {_changed_amount('trip_distance')},
+  {_changed_amount('fare_amount')}, {_changed_amount('tip_amount')}, {_changed_amount('total_amount')}
+FROM (SELECT * FROM trip_change_messages
+      WHERE message_key IS NOT NULL AND (payload IS NULL OR CASE WHEN json_valid(payload)
+        THEN json_type(payload) = 'OBJECT' ELSE false END)
+      QUALIFY row_number() OVER (PARTITION BY topic, message_key
+        ORDER BY publish_time DESC, topic_partition DESC, record_offset DESC) = 1) m
+WHERE payload IS NOT NULL"""

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["taxi_zones", "green_trips", "yellow_trips", "fhv_trips", "trip_csv_lines",
-          "trip_messages", "reissued_csv_lines", "fhv_csv_lines"]
+          "trip_messages", "reissued_csv_lines", "fhv_csv_lines", "trip_change_messages"]
 
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
