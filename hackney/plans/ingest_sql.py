@@ -109,3 +109,28 @@ APPLY_REISSUED_CSV_MONTHS_SQL = INGEST_GREEN_CSV_MONTHS_SQL.replace("trip_csv_li
   SELECT file_name, line_number, line FROM trip_csv_lines
   WHERE file_name NOT IN (SELECT file_name FROM reissued_csv_lines)
   UNION ALL SELECT file_name, line_number, line FROM reissued_csv_lines) newest""")
+
+LAND_DELIVERED_FILES_SQL = """
+WITH d AS (
+  SELECT DISTINCT 1 AS delivery, file_name, line_number, line
+  FROM (SELECT file_name, line_number, line FROM trip_csv_lines
+        UNION ALL SELECT file_name, line_number, line FROM fhv_csv_lines)
+  UNION ALL SELECT DISTINCT 2, file_name, line_number, line FROM reissued_csv_lines),
+content AS (
+  SELECT file_name, delivery, count(*) FILTER (line_number <> 1) AS data_lines,
+    string_agg(line_number || ' ' || line, chr(10) ORDER BY line_number, line) AS text
+  FROM d GROUP BY ALL),
+files AS (
+  SELECT file_name, count(DISTINCT text) AS editions, arg_max(data_lines, delivery) AS data_lines
+  FROM content GROUP BY ALL),
+texts AS (
+  SELECT file_name, line, sum(CASE delivery WHEN 2 THEN 1 ELSE -1 END) AS more
+  FROM d WHERE line_number <> 1 GROUP BY ALL),
+changes AS (
+  SELECT file_name, sum(greatest(more, 0)) AS added, sum(greatest(-more, 0)) AS removed
+  FROM texts GROUP BY ALL)
+SELECT file_name, regexp_extract(file_name, '^([a-z]+)_', 1) AS service,
+  regexp_extract(file_name, '[0-9]{4}-[0-9]{2}') AS file_month, editions, data_lines,
+  CASE WHEN editions > 1 THEN added ELSE 0 END AS added_lines,
+  CASE WHEN editions > 1 THEN removed ELSE 0 END AS removed_lines
+FROM files LEFT JOIN changes USING (file_name)"""
