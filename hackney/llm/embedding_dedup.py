@@ -4,10 +4,10 @@ Iterative quantisation turns the principal axes of a sample until the
 signs of the rotated vectors, their binary codes, lose as little as
 possible; each bit then splits the vectors about evenly.  Codes of near
 vectors differ in few bits, so they may agree in a whole substring.  One
-Hamming table for each substring brings such vectors together, and the
-original vectors decide which of them are linked.  Further rotations give
-further codes and tables, until pairs that are only just near enough are
-found as well.
+Hamming table for each substring brings such vectors together.  Those whose
+whole codes are near as well meet again with their original vectors, which
+decide about links.  Further rotations give further codes and tables, until
+pairs that are only just near enough are found as well.
 """
 
 from __future__ import annotations
@@ -33,13 +33,20 @@ ROTATIONS = 30
 # chance alone should bring about so many vectors together.
 SUBSTRING_BITS, CHANCE_ROWS = 12, 32
 
-# Rotations are added until this share of pairs at the least cosine meets.
+# Rotations are added until this share of pairs at the least cosine meets;
+# if so many are not enough, substrings get shorter.
 LEAST_FOUND, MOST_CODES, TRIAL_PAIRS = 0.95, 64, 5000
 
+# Codes of pairs at the least cosine differ in fewer bits than their mean
+# and so many standard deviations.
+DEVIATIONS = 6
+
 
 class Coder(NamedTuple):
     mean: np.ndarray
     axes: list[np.ndarray]  # for each code, one column for each bit, 64 at most
+    width: int = SUBSTRING_BITS  # bits of a substring
+    most_apart: int = 0  # bits in which all codes of a near pair differ at most
 
     @property
     def bits(self) -> int:
@@ -57,7 +64,9 @@ def learn_coder(sample: np.ndarray, least_cosine: float = LEAST_COSINE,
                 width: int = SUBSTRING_BITS, rotations: int = ROTATIONS) -> Coder:
     """Principal axes of unit vectors, in as many rotations as near pairs need to meet.
 
-    The first rotation has the least quantisation error, the others are random.
+    The first rotation has the least quantisation error, the others are
+    random.  Substrings have ``width`` bits, or fewer where near pairs
+    would not meet otherwise.
     """
     mean = sample.mean(axis=0)
     centred = sample - mean
@@ -75,14 +84,25 @@ def learn_coder(sample: np.ndarray, least_cosine: float = LEAST_COSINE,
         turned = left @ right
     coder = Coder(mean, [axes @ turned])
     one, other = _pairs_at(sample, least_cosine, rng)
-    apart = np.ones(len(one), bool)
-    while True:
-        last = coder._replace(axes=coder.axes[-1:])
-        differ = last.codes(one) ^ last.codes(other)
-        apart &= ((differ & np.array(substring_masks(coder.bits, width), np.uint64)) != 0).all(axis=1)
-        if apart.sum() <= (1 - LEAST_FOUND) * len(apart) or len(coder.axes) == MOST_CODES:
-            return coder
-        coder.axes.append(axes @ rotation())
+    differ = coder.codes(one) ^ coder.codes(other)
+    while (_share_apart(differ, coder.bits, width) > 1 - LEAST_FOUND) and width > 1:
+        if len(coder.axes) < MOST_CODES:
+            last = coder._replace(axes=[axes @ rotation()])
+            coder.axes.extend(last.axes)
+            differ = np.hstack([differ, last.codes(one) ^ last.codes(other)])
+        else:
+            width -= 1
+    bits = np.bitwise_count(differ).sum(axis=1, dtype=float)
+    most = int(np.ceil(bits.mean() + DEVIATIONS * bits.std())) if len(bits) else 64 * len(coder.axes)
+    return coder._replace(width=width, most_apart=most)
+
+
+def _share_apart(differ: np.ndarray, bits: int, width: int) -> float:
+    """The share of pairs, given the ``differ``ing bits of their codes, that meet in no table."""
+    apart = np.ones(len(differ), bool)
+    for mask in substring_masks(bits, width):
+        apart &= ((differ & np.uint64(mask)) != 0).all(axis=1)
+    return apart.mean() if len(apart) else 0.0
 
 
 def _pairs_at(sample: np.ndarray, cosine: float, rng) -> tuple[np.ndarray, np.ndarray]:
@@ -112,13 +132,29 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
+def _codes_of(rows: pa.Table) -> np.ndarray:
+    codes = rows["codes"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    return codes.reshape(len(rows), -1)
+
+
+def _near_codes(most_apart: int):
+    """Keeps rows that share their pairing with one whose codes are near."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in linking.whole_pairings(batches):
+            codes, near = _codes_of(rows), np.zeros(len(rows), bool)
+            for one, other in linking.pairs(rows["pairing"].to_numpy()):
+                close = np.bitwise_count(codes[one] ^ codes[other]).sum(axis=1, dtype=int) <= most_apart
+                near[one[close]] = near[other[close]] = True
+            yield from rows.filter(pa.array(near)).to_batches()
+    return keep
+
+
 def _linked(tables: list[tuple[int, int]], size: int, least_cosine: float):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of, masks = (np.array(x, kind) for x, kind in zip(zip(*tables), (int, np.uint64)))
         for rows in linking.whole_pairings(batches):
             ids = rows["id"].to_numpy()
-            codes = rows["codes"].combine_chunks().flatten().to_numpy().view(np.uint64)
-            codes = codes.reshape(len(ids), -1)
+            codes = _codes_of(rows)
             table, block = rows["table"].to_numpy(), rows["block"].to_numpy()
             across = rows["across"].to_numpy()
             vectors = unit_vectors(rows["vector"].combine_chunks(), size)
@@ -153,7 +189,8 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     is the smallest id that links lead to, and the vector of that id is
     ``kept``.  Vectors link with nothing if they are NULL or zero, hold a
     NULL or a component that is not finite, or differ in length from most
-    others.  Ids are whole numbers and tell vectors apart.
+    others.  Ids are whole numbers.  Rows that repeat an id are all returned
+    with the same result, for which the least of their vectors is compared.
     """
     given = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
     sound = given.where(
@@ -163,12 +200,12 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     if size is None:
         return given.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    sound = sound.where(F.size("vector") == size)
+    sound = sound.where(F.size("vector") == size).groupBy("id").agg(F.min("vector").alias("vector"))
     chosen = sound.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
     width = min(64, max(SUBSTRING_BITS, (rows // CHANCE_ROWS).bit_length()))
     coder = learn_coder(unit_vectors(chosen["vector"].combine_chunks(), size), least_cosine, width)
     tables = [(i, mask) for i in range(len(coder.axes))
-              for mask in substring_masks(coder.bits, width)]
+              for mask in substring_masks(coder.bits, coder.width)]
 
     @F.arrow_udf("array<long>")
     def codes(lists: pa.Array) -> pa.Array:
@@ -182,8 +219,10 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
         .alias("bucket")) for i, (of, mask) in enumerate(tables)]))
     postings = (sound.select("id", codes("vector").alias("codes"))
                 .select("id", "codes", entries.alias("entry")).select("id", "codes", "entry.*"))
-    met = linking.deal_buckets(postings).drop("bucket").join(sound, "id")
-    found = linking.bring_together(met).mapInArrow(
+    dealt = linking.deal_buckets(postings)
+    near = dealt.mapInArrow(_near_codes(coder.most_apart), dealt.schema)
+    met = near.join(sound, "id").repartition("pairing").sortWithinPartitions("pairing")
+    found = met.mapInArrow(
         _linked(tables, size, least_cosine), "id long, linked long, partners long").checkpoint()
     counts = found.groupBy("id").agg(F.sum("partners").alias("partners"))
     components = linking.connected_components(found.select("id", "linked"))

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hackney.operators.joins import bounded_broadcast
+
 # Rows of one bucket that are compared at a time; larger buckets are split.
 BLOCK_ROWS = 1000
 
@@ -24,26 +26,26 @@ def deal_buckets(rows: DataFrame, bucket: str = "bucket",
                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``rows`` with a column ``pairing`` that is equal for rows to compare.
 
-    Buckets of one row are left out.  A bucket of several blocks has a
+    The rows of a pairing are next to each other in one partition; those
+    that are alone in theirs are left out.  A bucket of several blocks has a
     pairing for each block and for each two blocks; in the latter, where
     ``across`` is true, only rows of different ``block`` are still to be
     compared.  A row's block follows from its ``id``, so a task that runs
     again deals its rows as before.
     """
-    shared = rows.withColumn(
-        "_size", F.count("*").over(Window.partitionBy(bucket))).where("_size > 1")
-    blocks = F.ceil(F.col("_size") / block_rows).cast("int")
+    # Counts are summed before they are shuffled, so no task reads a whole large bucket.
+    large = bounded_broadcast(rows.groupBy(bucket).agg(F.count("*").alias("_size"))
+                              .where(F.col("_size") > block_rows).checkpoint())
+    blocks = F.coalesce(F.ceil(F.col("_size") / block_rows), F.lit(1)).cast("int")
     own = F.when(blocks == 1, 0).otherwise(F.pmod(F.xxhash64("id"), blocks)).cast("int")
-    return (shared.withColumns({"block": own, "_blocks": blocks})
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-            .withColumns({"across": F.col("block") != F.col("_other"), "pairing": F.xxhash64(
-                bucket, F.least("block", "_other"), F.greatest("block", "_other"))})
-            .drop("_size", "_blocks", "_other"))
-
-
-def bring_together(dealt: DataFrame) -> DataFrame:
-    """``dealt`` with the rows of each pairing next to each other in one partition."""
-    return dealt.repartition("pairing").sortWithinPartitions("pairing")
+    dealt = (rows.join(large, bucket, "left").withColumns({"block": own, "_blocks": blocks})
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+             .withColumns({"across": F.col("block") != F.col("_other"), "pairing": F.xxhash64(
+                 bucket, F.least("block", "_other"), F.greatest("block", "_other"))}))
+    together = F.count("*").over(Window.partitionBy("pairing"))  # two blocks at most
+    return (dealt.withColumn("_together", together).where("_together > 1")
+            .drop(bucket, "_size", "_blocks", "_other", "_together")
+            .sortWithinPartitions("pairing"))
 
 
 def whole_pairings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -4,10 +4,10 @@ A text's fingerprint has 64 bits, each the majority of that bit in the
 hashes of its word shingles.  Two fingerprints that differ in at most d
 bits have at least 8 - d equal bytes at equal positions.  An inverted
 index over byte positions finds such pairs: a posting list holds the
-fingerprints that agree in 8 - d given positions, as lists for single
+fingerprints that agree in 7 - d given positions, as lists for single
 bytes would each hold a 256th of the corpus.  Within a list the equal
-positional bytes of each pair are counted, and pairs that reach 8 - d are
-verified bit by bit.
+positional bytes of each pair are counted.  Pairs that agree in no further
+byte are dismissed, and those that reach 8 - d are verified bit by bit.
 """
 
 from __future__ import annotations
@@ -96,12 +96,13 @@ def _groups(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
     """Per fingerprint: the least value of ``first`` among all rows that links lead to."""
     # Texts of equal fingerprint count as one from here on.
     classes = prints.groupBy("fingerprint").agg(F.min(first).alias("own"))
-    masks = [sum(0xFF << 8 * i for i in chosen) for chosen in combinations(range(8), 8 - max_bits)]
+    listed = max(7 - max_bits, 1)
+    masks = [sum(0xFF << 8 * i for i in chosen) for chosen in combinations(range(8), listed)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     postings = classes.select(F.col("fingerprint").alias("id"), F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")))
         for i, m in enumerate(signed)])).alias("bucket"))
-    links = linking.bring_together(linking.deal_buckets(postings)).mapInArrow(
+    links = linking.deal_buckets(postings).mapInArrow(
         _linked(max_bits), "id long, linked long")
     tied = linking.connected_components(links)
     linked = tied.union(tied.select("component_id", "component_id").distinct()).toDF(

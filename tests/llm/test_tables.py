@@ -163,3 +163,27 @@ def test_findings_with_one_label_or_none(spark):
         (row,) = secret_scan.scan_secrets(docs, findings).collect()
         assert (row.chance, row.secret) == (float(secret), secret) and row.start == 9
     assert secret_scan.scan_secrets(docs.limit(0), findings).count() == 0
+
+
+@pytest.mark.parametrize("width", [12, 29])
+def test_near_vectors_meet_in_tables_of_every_size(width):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    coder = embedding_dedup.learn_coder(vectors[:2000], 0.9, width)
+    one = vectors[2000:]
+    across = rng.normal(size=one.shape)
+    across -= np.einsum("ij,ij->i", one, across)[:, None] * one
+    other = 0.9 * one + np.sqrt(1 - 0.81) * across / np.linalg.norm(across, axis=1, keepdims=True)
+    differ = coder.codes(one) ^ coder.codes(other)
+    masks = np.array(embedding_dedup.substring_masks(coder.bits, coder.width), np.uint64)
+    meet = ((differ[:, :, None] & masks) == 0).any(axis=(1, 2))
+    assert meet.mean() > 0.92
+    assert (np.bitwise_count(differ).sum(axis=1) <= coder.most_apart).all()
+
+
+def test_repeated_vector_ids_count_once(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [0.0, 1.0]), (3, [0.5, -1.0]), (None, [1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, embedding_dedup.near_vectors(vectors).where("vec_id is not null").collect()))
+    assert got == [(1, 1, 1, True)] * 2 + [(2, 1, 1, False)] + [(3, 0, 3, True)] * 2
