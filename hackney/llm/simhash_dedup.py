@@ -103,7 +103,7 @@ def _groups(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")))
         for i, m in enumerate(signed)])).alias("bucket"))
     links = linking.deal_buckets(postings).mapInArrow(
-        _linked(max_bits), "id long, linked long")
+        _linked(max_bits), "id long, linked long").checkpoint()  # read several times
     tied = linking.connected_components(links)
     linked = tied.union(tied.select("component_id", "component_id").distinct()).toDF(
         "fingerprint", "component_id")  # the lowest of each group included
