@@ -18,11 +18,6 @@ from hackney.config import output_root
 from hackney.llm import decontamination, mixing, quality_grades, sharding, simhash_dedup
 from hackney.sources.tables import scan_parquet, table_path
 
-# Rows are shuffled among so many neighbours: one slot of all shards.  Within
-# a source the mix has them in a hashed order already, and a wider shuffle
-# would undo the shares of the sources.
-SHUFFLED_ROWS = sharding.SHARDS
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are likely of good quality, judged by the labelled ones."""
@@ -50,9 +45,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their shard and slot, numbered in stored order."""
-    return sharding.assign_shards(sharding.number_stored_rows(docs), docs.count(),
-                                  window=SHUFFLED_ROWS)
+    """All documents with their shard and slot, each source shuffled over all its places.
+
+    The shards, read side by side, keep the order of sources that the mix has.
+    """
+    size = docs.count()
+    shuffled = sharding.shuffle_within(sharding.number_stored_rows(docs), size, "source")
+    return sharding.deal_in_turn(shuffled)
 
 
 STAGES = [

@@ -24,6 +24,9 @@ ROUNDS = 6
 # Rows are numbered within buckets; a bucket is sorted by one task.
 BUCKETS = 1 << 16
 
+# Row numbers that one task ranks together.
+BLOCK_ROWS = 1 << 12
+
 
 def number_rows(docs: DataFrame, order_by: Sequence[str], number: str = "row_number") -> DataFrame:
     """``docs`` with row numbers from 0 that depend on the columns ``order_by`` alone.
@@ -102,6 +105,38 @@ def permuted(spark: SparkSession, value: Column, size: int, seed: int = 0) -> Co
         at < size, at).otherwise(_scattered(at, rows, columns, seed)))
 
 
+def _ranked(rows: DataFrame, order: str) -> DataFrame:
+    """``rows`` with ``_rank``: how many rows of the same ``_key`` have a lower ``order``."""
+    blocked = rows.withColumn("_block", F.floor(F.col(order) / BLOCK_ROWS))
+    sizes = blocked.groupBy("_key", "_block").agg(F.count("*").alias("_size"))
+    earlier = Window.partitionBy("_key").orderBy("_block")
+    before = sizes.select(F.col("_key").alias("_k"), F.col("_block").alias("_b"),
+                          (F.sum("_size").over(earlier) - F.col("_size")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_key", "_block").orderBy(order))
+    return (blocked.withColumn("_within", within)
+            .join(before, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_block") == F.col("_b")))
+            .select(*rows.columns, (F.col("_before") + F.col("_within") - 1).alias("_rank")))
+
+
+def shuffle_within(numbered: DataFrame, size: int, key: str, seed: int = 0,
+                   number: str = "row_number") -> DataFrame:
+    """``numbered`` with its row numbers shuffled among all rows of equal ``key``.
+
+    ``size`` is the number of rows.  A row may get any number that a row of
+    its key had, however far away, so the keys in order of the numbers stay
+    as they were.  NULL is a key of its own.
+    """
+    old = numbered.select(F.col(number).alias("_old"), F.col(key).alias("_key"))
+    drawn = old.withColumn("_drawn", permuted(numbered.sparkSession, F.col("_old"), size, seed))
+    places = _ranked(old, "_old").select(
+        F.col("_old").alias("_new"), F.col("_key").alias("_k"), F.col("_rank").alias("_r"))
+    moves = (_ranked(drawn, "_drawn")
+             .join(places, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_rank") == F.col("_r")))
+             .select("_old", "_new"))
+    return (numbered.join(moves, F.col(number) == F.col("_old"))
+            .withColumn(number, F.col("_new")).drop("_old", "_new"))
+
+
 def assign_shards(numbered: DataFrame, size: int, shards: int = SHARDS, seed: int = 0,
                   window: int | None = None, number: str = "row_number") -> DataFrame:
     """``numbered`` with ``shard`` and ``slot`` in place of its row numbers.
@@ -119,9 +154,15 @@ def assign_shards(numbered: DataFrame, size: int, shards: int = SHARDS, seed: in
     if whole < size:
         place = F.when(row < whole, place).otherwise(
             permuted(spark, row - whole, size - whole, seed) + whole)
-    placed = numbered.withColumn("_place", place)
-    return placed.withColumns({"shard": (F.col("_place") % shards).cast("int"),
-                               "slot": F.floor(F.col("_place") / shards)}).drop("_place", number)
+    return deal_in_turn(numbered.withColumn(number, place), shards, number)
+
+
+def deal_in_turn(numbered: DataFrame, shards: int = SHARDS,
+                 number: str = "row_number") -> DataFrame:
+    """``numbered`` with ``shard`` and ``slot`` in place of its row numbers, each shard in turn."""
+    row = F.col(number)
+    return numbered.withColumns({"shard": (row % shards).cast("int"),
+                                 "slot": F.floor(row / shards)}).drop(number)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,20 @@ def test_shards_keep_the_shares_of_sources(spark, scratch_dir):
         assert np.abs(read - share).max() <= 8 + 24 + 2
 
 
+def test_shards_shuffle_each_source_over_all_its_places(spark, scratch_dir):
+    docs = spark.range(2000).selectExpr(
+        "id as doc_id", "'x' as text", "if(id % 3 = 0, NULL, if(id % 7 < 5, 'a', 'b')) as source")
+    docs.coalesce(1).write.parquet(f"{scratch_dir}/mixed")
+    stored = spark.read.parquet(f"{scratch_dir}/mixed")
+    before = stored.orderBy("doc_id").collect()
+    after = corpus_pipeline.deal_shards(spark, stored, "").orderBy("slot", "shard").collect()
+    assert [r.source for r in after] == [r.source for r in before]
+    assert sorted(r.doc_id for r in after) == list(range(2000))
+    for source in (None, "a", "b"):
+        moved = [abs(i - r.doc_id) for i, r in enumerate(after) if r.source == source]
+        assert np.mean(moved) > 2000 / 5  # a third of the table in a full shuffle
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 32))
