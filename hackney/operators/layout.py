@@ -1,4 +1,4 @@
-"""Physical layout of partitioned writes.
+"""Physical layout of rows before they are compared or written.
 
 Writing a table partitioned by a key (a day, a month) creates at least
 one file per key value and task.  Hash-partitioning the rows by the key
@@ -7,12 +7,16 @@ holding a large share of the rows would then be written by a single
 task.  ``partition_for_write`` uses the row count per key value (a short
 list: days or months, not rows) to spread each value over
 ``ceil(rows / rows_per_file)`` tasks by a hash of the row.
+
+``spread_in_order`` deals rows out by ranges of a column, such as a time,
+so that tasks stay small however large the table is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +25,17 @@ from pyspark.sql import functions as F
 from hackney.operators.joins import bounded_broadcast
 
 ROWS_PER_FILE = 2_000_000
+ROWS_PER_TASK = 500_000
+
+
+def spread_in_order(df: DataFrame, column: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Repartition ``df`` by ranges of ``column``, with about ``rows_per_task`` rows at most in each.
+
+    Rows of equal ``column`` meet in one task.  Adaptive execution would
+    join ranges by their compressed size, which says little about memory.
+    """
+    ranges = max(df.sparkSession.sparkContext.defaultParallelism, ceil(df.count() / rows_per_task))
+    return df.repartitionByRange(ranges, column)
 
 
 def partition_for_write(df: DataFrame, keys: Sequence[str], sizes: DataFrame,

@@ -129,7 +129,7 @@ def build_fact_trips(spark: SparkSession, root: str, table: str = "fact_trips")
         "pickup_year": calendar_year("pickup_datetime"),
         "pickup_month": calendar_month("pickup_datetime")})
     stored = materialize_table(frame, table, partition_by=FACT_PARTITIONS,
-                               path=fact_location(spark, root))
+                               path=fact_location(spark, root), rebalance=False)
     return stored.select(*FACT_COLUMNS)
 
 

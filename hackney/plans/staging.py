@@ -25,6 +25,7 @@ from hackney.functions import (
     to_numeric,
 )
 from hackney.operators.dedup import first_per_key
+from hackney.operators.layout import spread_in_order
 from hackney.sources import tables
 
 NANOS = 1_000_000_000
@@ -64,7 +65,9 @@ def _nanos(service: str, name: str) -> Column:
 def stage_taxi(raw: DataFrame, service: str) -> DataFrame:
     """Stage green or yellow trips (21 columns)."""
     pickup, dropoff = schemas.TIME_COLUMNS[service]
-    kept = raw.where(F.col("VendorID").isNotNull())
+    # Rows are dealt out by pickup as they were read, and only then compared
+    # and widened: tasks stay small and hold few months.
+    kept = spread_in_order(raw, pickup).where(F.col("VendorID").isNotNull())
     one = first_per_key(kept, ["VendorID", pickup])
     if service == "green":
         trip_type = F.col("trip_type").cast("bigint")

@@ -32,9 +32,12 @@ def complete_output(spark: SparkSession, path: str) -> bool:
 
 def materialize_table(df: DataFrame, name: str,
                       partition_by: Sequence[str] | None = None,
-                      path: str | None = None) -> DataFrame:
+                      path: str | None = None, rebalance: bool = True) -> DataFrame:
     """Replace table ``name`` with the rows of ``df`` and return the table.
 
+    Rows are brought together by partition value before they are written.
+    ``rebalance=False`` spares this for rows that lie together already.
+
     Every build is written to a new folder under ``path`` (default: under
     the session's warehouse folder), and the catalog's table then points
     to it.  Earlier builds stay, as other sessions may be reading them.
@@ -45,7 +48,8 @@ def materialize_table(df: DataFrame, name: str,
     if partition_by:
         # Adaptive execution splits a large partition value over several
         # tasks and packs small ones together.
-        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        laid_out = df.hint("rebalance", *partition_by) if rebalance else df
+        writer = laid_out.write.partitionBy(*partition_by)
     writer.parquet(build)
     try:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")

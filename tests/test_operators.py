@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hackney.operators import layout
 from hackney.operators import relational as R
 from hackney.operators.joins import bounded_broadcast, join_prior_year, join_route_zones
 from hackney.operators.percentiles import exact_percentiles
@@ -68,3 +69,11 @@ def test_bounded_broadcast_falls_back_beyond_bound(spark):
 
 def test_query_view(trips):
     assert query_view(trips, "t_view", "SELECT count(*) AS n FROM t_view").first().n == 4
+
+
+def test_tasks_stay_small_and_hold_equal_values_together(spark):
+    rows = spark.range(20_000).selectExpr("id div 2 as at")
+    tasks = (layout.spread_in_order(rows, "at", rows_per_task=500)
+             .withColumn("task", F.spark_partition_id()))
+    assert tasks.groupBy("task").count().agg(F.max("count")).first()[0] < 1500
+    assert tasks.groupBy("at").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0

@@ -48,3 +48,9 @@ def test_no_python_evaluation_in_hot_paths(spark, sf001):
                reports.hourly_pickup_profile(spark, sf001)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_taxi_trips_are_dealt_out_once_before_they_are_sorted(spark, sf001):
+    text = _formatted(models.fact_frame(spark, sf001))
+    assert text.count("rangepartitioning(") == 2  # green and yellow
+    assert "hashpartitioning(" not in text
