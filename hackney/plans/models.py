@@ -83,7 +83,8 @@ def fact_frame(spark: SparkSession, root: str, period=None) -> DataFrame:
 
 def fhv_frame(spark: SparkSession, root: str, period=None) -> DataFrame:
     """The for-hire trip table's rows as a lazy plan."""
-    return dim_fhv_trips_of(staging.staged_fhv(spark, root, period), zone_dim(spark, root))
+    return dim_fhv_trips_of(staging.staged_fhv(spark, root, period, by_pickup=True),
+                            zone_dim(spark, root))
 
 
 def zone_dimension(spark: SparkSession, root: str, table: str = "dim_zones") -> DataFrame:
@@ -137,7 +138,7 @@ def build_dim_fhv_trips(spark: SparkSession, root: str,
                         table: str = "dim_fhv_trips") -> DataFrame:
     """Materialize the for-hire trip table, replacing the previous one."""
     stored = materialize_table(fhv_frame(spark, root), table, partition_by=FHV_PARTITIONS,
-                               path=fhv_location(spark, root))
+                               path=fhv_location(spark, root), rebalance=False)
     return _with_month(stored).select(*DIM_FHV_COLUMNS)
 
 

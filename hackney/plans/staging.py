@@ -132,8 +132,11 @@ def staged_yellow(spark: SparkSession, root: str, period=None) -> DataFrame:
     return stage_taxi(_raw(spark, root, "yellow", period), "yellow")
 
 
-def staged_fhv(spark: SparkSession, root: str, period=None) -> DataFrame:
-    return stage_fhv(_raw(spark, root, "fhv", period))
+def staged_fhv(spark: SparkSession, root: str, period=None,
+               by_pickup: bool = False) -> DataFrame:
+    """Staged for-hire trips; with ``by_pickup``, each task holds those of one span of time."""
+    raw = _raw(spark, root, "fhv", period)
+    return stage_fhv(spread_in_order(raw, "pickup_datetime") if by_pickup else raw)
 
 
 def stage_green_trips(spark: SparkSession, root: str) -> DataFrame:

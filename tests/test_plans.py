@@ -54,3 +54,8 @@ def test_taxi_trips_are_dealt_out_once_before_they_are_sorted(spark, sf001):
     text = _formatted(models.fact_frame(spark, sf001))
     assert text.count("rangepartitioning(") == 2  # green and yellow
     assert "hashpartitioning(" not in text
+
+
+def test_for_hire_trips_are_dealt_out_before_zones_are_added(spark, sf001):
+    text = _formatted(models.fhv_frame(spark, sf001))
+    assert "rangepartitioning(pickup_datetime" in text
