@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hackney.functions import elapsed_hours, fill_default, payment_label
 from hackney.config import output_root
 from hackney.operators.joins import bounded_broadcast, join_zone_name
+from hackney.operators.layout import spread_in_order
 from hackney.operators.topk import top_k
 from hackney.sources import tables
 from hackney.sources.sinks import rewrite_parquet
@@ -271,12 +272,12 @@ def timed_trips(spark: SparkSession, root: str, max_hours: int = 24) -> DataFram
 
     def trips(service: str, raw: DataFrame, columns: list[str], per_second: int) -> DataFrame:
         key, pickup, dropoff, *zones = columns
-        return (raw.select(key, F.col(pickup).alias("_from"), F.col(dropoff).alias("_to"), *[
+        rows = raw.select(key, F.col(pickup).alias("_from"), F.col(dropoff).alias("_to"), *[
             F.col(z).cast("long").alias(n) for z, n in zip(zones, ("pickup_zone", "dropoff_zone"))])
-                .distinct().select(F.lit(service).alias("service"),
-                                   seconds("_from", per_second).alias("from"),
-                                   seconds("_to", per_second).alias("to"),
-                                   "pickup_zone", "dropoff_zone"))
+        # Copies share their pickup, so each task looks for them in one span of time.
+        return spread_in_order(rows, "_from").distinct().select(
+            F.lit(service).alias("service"), seconds("_from", per_second).alias("from"),
+            seconds("_to", per_second).alias("to"), "pickup_zone", "dropoff_zone")
 
     yellow = tables.read_yellow(spark, root).withColumns(
         {c: F.unix_micros(c) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")})

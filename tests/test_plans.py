@@ -59,3 +59,8 @@ def test_taxi_trips_are_dealt_out_once_before_they_are_sorted(spark, sf001):
 def test_for_hire_trips_are_dealt_out_before_zones_are_added(spark, sf001):
     text = _formatted(models.fhv_frame(spark, sf001))
     assert "rangepartitioning(pickup_datetime" in text
+
+
+def test_copies_of_trips_are_looked_for_in_spans_of_time(spark, sf001):
+    text = _formatted(reports.timed_trips(spark, sf001))
+    assert text.count("rangepartitioning(") == 3 and "hashpartitioning(" not in text
