@@ -18,6 +18,8 @@ from hackney.functions import elapsed_hours, fill_default, payment_label
 from hackney.config import output_root
 from hackney.operators.joins import bounded_broadcast, join_zone_name
 from hackney.operators.layout import spread_in_order
+from hackney.operators.percentiles import (
+    value_counts, weighted_non_null, weighted_percentiles, weighted_rows)
 from hackney.operators.topk import top_k
 from hackney.sources import tables
 from hackney.sources.sinks import rewrite_parquet
@@ -298,25 +300,30 @@ def next_pickups(trips: DataFrame, block_seconds: int = 3600) -> DataFrame:
 
     Pickups and dropoffs of a zone are sorted together within blocks of
     time, so a busy zone spreads over many tasks.  A dropoff with no later
-    pickup in its block takes the first one of a later block, and NULL
-    where there is none.
+    pickup in its block takes the first one of a later block, which is added
+    to the block as its last event, and NULL where there is none.
     """
-    pickups = trips.select("service", F.col("pickup_zone").alias("zone"), F.col("from").alias("at"),
-                           F.col("from").alias("pickup"))
-    dropoffs = trips.select("service", F.col("dropoff_zone").alias("zone"), F.col("to").alias("at"),
-                            F.lit(None).cast("long").alias("pickup"))
+    ends = F.array(
+        F.struct(F.col("pickup_zone").alias("zone"), F.col("from").alias("at"),
+                 F.col("from").alias("pickup")),
+        F.struct(F.col("dropoff_zone").alias("zone"), F.col("to").alias("at"),
+                 F.lit(None).cast("long").alias("pickup")))
     key = ["service", "zone", "block"]
-    events = (pickups.union(dropoffs).where("zone IS NOT NULL")
+    events = (trips.select("service", F.inline(ends)).where("zone IS NOT NULL")
               .withColumn("block", F.floor(F.col("at") / block_seconds)))
+    # Both windows run backwards in time, so that each row only adds to the
+    # minimum of the rows before it.
+    after = Window.partitionBy("service", "zone").orderBy(F.desc("block")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    later = (events.groupBy(*key).agg(F.min("pickup").alias("first"))
+             .withColumn("pickup", F.min("first").over(after)).where("pickup IS NOT NULL")
+             .select("service", "zone", ((F.col("block") + 1) * block_seconds).alias("at"),
+                     "pickup", "block"))
     # Events of the same second count as later ones.
-    rest = Window.partitionBy(*key).orderBy("at").rangeBetween(0, Window.unboundedFollowing)
-    after = Window.partitionBy("service", "zone").orderBy("block").rowsBetween(
-        1, Window.unboundedFollowing)
-    blocks = events.groupBy(*key).agg(F.min("pickup").alias("first")).select(
-        *key, F.min("first").over(after).alias("later"))
-    return (events.withColumn("next", F.min("pickup").over(rest)).where("pickup IS NULL")
-            .join(blocks, key)
-            .select("service", "zone", "at", F.coalesce("next", "later").alias("next")))
+    rest = Window.partitionBy(*key).orderBy(F.desc("at")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (events.union(later).withColumn("next", F.min("pickup").over(rest))
+            .where("pickup IS NULL").select("service", "zone", "at", "next"))
 
 
 def next_pickup_wait_by_zone(spark: SparkSession, root: str, max_hours: int = 24) -> DataFrame:
@@ -327,9 +334,12 @@ def next_pickup_wait_by_zone(spark: SparkSession, root: str, max_hours: int = 24
     """
     waits = next_pickups(timed_trips(spark, root, max_hours))
     hour = F.floor(F.pmod("at", F.lit(86_400)) / 3600)
-    return (waits.groupBy("service", F.col("zone").alias("locationid"), hour.alias("dropoff_hour"))
-            .agg(F.count(F.lit(1)).alias("dropoffs"), F.count("next").alias("followed"),
-                 F.median(F.col("next") - F.col("at")).alias("median_wait_seconds")))
+    keys = ["service", "locationid", "dropoff_hour"]
+    timed = waits.select("service", F.col("zone").alias("locationid"), hour.alias("dropoff_hour"),
+                         (F.col("next") - F.col("at")).alias("wait"))
+    return (value_counts(timed, keys, "wait").groupBy(*keys)
+            .agg(weighted_rows().alias("dropoffs"), weighted_non_null().alias("followed"),
+                 weighted_percentiles([0.5])[0].alias("median_wait_seconds")))
 
 
 def peak_trips_underway_daily(spark: SparkSession, root: str, max_hours: int = 24) -> DataFrame:

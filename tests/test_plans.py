@@ -64,3 +64,10 @@ def test_for_hire_trips_are_dealt_out_before_zones_are_added(spark, sf001):
 def test_copies_of_trips_are_looked_for_in_spans_of_time(spark, sf001):
     text = _formatted(reports.timed_trips(spark, sf001))
     assert text.count("rangepartitioning(") == 3 and "hashpartitioning(" not in text
+
+
+def test_next_pickups_read_each_event_once(spark):
+    trips = spark.createDataFrame(
+        [("a", 0, 10, 1, 1)], "service string, from long, to long, pickup_zone long, dropoff_zone long")
+    # A window up to its last row starts anew for every row.
+    assert "unboundedfollowing" not in _formatted(reports.next_pickups(trips)).lower()
