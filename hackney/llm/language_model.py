@@ -10,13 +10,15 @@ the estimates (deleted interpolation).
 Counts cover every word and pair of the training corpus, each on its own.
 Words that make up more than a fixed share of it are few by necessity, and
 every worker holds them; so it does with pairs.  A document's other words
-and pairs meet their counts in a join, in which no key can be frequent.
+and pairs meet their counts in the part of all keys that they belong to, in
+which no key can be frequent.  Keys travel there in blocks, not row by row.
 """
 
 from __future__ import annotations
 
 import gc
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -45,6 +47,12 @@ NEVER = -(1 << 15)  # stands for the logarithm of 0
 # Texts are counted and scored in portions of about this many bytes.
 PORTION_BYTES = 1 << 22
 
+# Keys are dealt out to parts, one for about so many training tokens.
+PART_TOKENS = 1 << 21
+
+# Counts are dealt out in portions of about so many rows.
+PORTION_ROWS = 1 << 19
+
 WORD_SIGN = np.uint64(1 << 63)  # makes the keys of words negative; those of pairs are not
 END = WORD_SIGN     # stands for the end of a text, and so for the start of the next
 HASHED = 1 << 62    # keys of pairs from here on are hashes; lower ones name two frequent words
@@ -114,15 +122,46 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin += len(piece)
 
 
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys ends: the place of its last one."""
+    return np.flatnonzero(np.append(keys[1:] != keys[:-1], np.ones(min(1, len(keys)), bool)))
+
+
 def _counted(keys: np.ndarray, held: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
     """Occurrences of each key, and ``others``, which are equal for equal keys."""
-    distinct, at = np.unique(keys, return_inverse=True)
-    one = np.zeros(len(distinct), int)
-    one[at] = np.arange(len(keys))
+    own = np.sort(keys[held])
+    if others:
+        order = np.argsort(keys)
+        keys = keys[order]
+    else:
+        keys = np.sort(keys)
+    last = _runs(keys)
+    distinct = keys[last]
     return pa.RecordBatch.from_arrays(
-        [pa.array(distinct.view(np.int64)), pa.array(np.bincount(at, minlength=len(distinct))),
-         pa.array(np.bincount(at, held, len(distinct)).astype(int)),
-         *[pa.array(x[one]) for x in others.values()]], ["key", "all", "held", *others])
+        [pa.array(distinct.view(np.int64)), pa.array(np.diff(last, prepend=-1)),
+         pa.array(np.diff(np.searchsorted(own, distinct, "right"), prepend=0)),
+         *[pa.array(x[order[last]]) for x in others.values()]], ["key", "all", "held", *others])
+
+
+def _dealt(parts: int, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each part of the keys, with its keys and their ``columns`` as blocks of bytes."""
+    part = (w.scramble(keys.view(np.uint64)) % np.uint64(parts)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    size = np.bincount(part, minlength=parts)
+    some = np.flatnonzero(size)
+    ends = np.cumsum(size[some])[:-1]
+    blocks = [pa.array([x.tobytes() for x in np.split(column[order], ends)][:len(some)], pa.binary())
+              for column in (keys, *columns.values())]
+    return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *blocks],
+                                      ["part", "keys", *columns])
+
+
+def _joined(blocks: list[bytes], kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks), kind)
+
+
+def _parts(model: Model) -> int:
+    return min(1 + model.tokens // PART_TOKENS, 1 << 16)
 
 
 def _summed(counts: DataFrame) -> DataFrame:
@@ -185,6 +224,7 @@ def train(docs: DataFrame, text: str = "text", held: Column | None = None,
     divisible by HELD_PARTS.
     """
     context = docs.sparkSession.sparkContext
+    known_schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("keys", "all", "held")]])
     if held is None:
         held = F.crc32(F.coalesce(text, F.lit(""))) % HELD_PARTS == 0
     texts = docs.select(F.col(text).alias("text"), held.alias("held"))
@@ -200,12 +240,26 @@ def train(docs: DataFrame, text: str = "text", held: Column | None = None,
     rare = word_counts.where(F.col("all") < model.tokens / word_parts)
     sent = context.broadcast(model)
 
+    parts = _parts(model)
+
     def count_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
             tokens, sizes = _tokens(batch["text"])
             key = sent.value.pairs_of(tokens)[-1]
             some = key < HASHED
-            yield _counted(key[some], np.repeat(_flags(batch["held"]), sizes)[some])
+            key, *times = _counted(key[some], np.repeat(_flags(batch["held"]), sizes)[some])
+            times = [x.to_numpy().astype(np.int32) for x in times]  # of a portion, so they fit
+            yield _dealt(parts, key.to_numpy(), all=times[0], held=times[1])
+
+    def sum_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = pa.Table.from_batches(batches, known_schema)
+        keys = _joined(blocks["keys"].to_pylist())
+        order = np.argsort(keys)
+        last = _runs(keys[order])
+        sums = [np.diff(np.cumsum(_joined(blocks[c].to_pylist(), np.int32)[order], dtype=int)[last],
+                        prepend=0) for c in ("all", "held")]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[order][last], *sums)],
+                                         ["key", "all", "held"])
 
     def count_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
@@ -246,36 +300,35 @@ def train(docs: DataFrame, text: str = "text", held: Column | None = None,
     others = others.join(rare.select(F.col("key").alias("after"), F.col("all").alias("second"),
                                      F.col("held").alias("second_held")), "after", "left")
     others = others.mapInArrow(add_frequent, f"{schema}, first long, first_held long, "
-                               "second long, second_held long").persist(StorageLevel.DISK_ONLY)
-    none = [F.lit(0).cast("long").alias(c) for c in ("first", "second")]
-    counts = _summed(texts.mapInArrow(count_known, schema).select("*", *none)
-                     .union(others.select("key", "all", "held", "first", "second"))
-                     .union(rare.select("*", *none)))
+                               "second long, second_held long")
+    known = (texts.mapInArrow(count_known, "part int, keys binary, all binary, held binary")
+             .repartitionById(parts, "part").mapInArrow(sum_known, schema))
+    # Pairs of frequent words, other pairs and words have keys of their own, so each is summed already.
     folder = f"{checkpoint_root(docs.sparkSession)}/word_pairs/{uuid4().hex}"
-    counts.write.parquet(folder)
+    (known.unionByName(others, allowMissingColumns=True).unionByName(rare, allowMissingColumns=True)
+     .write.parquet(folder))
     counts = docs.sparkSession.read.parquet(folder)
-    known = counts.where(F.col("key").between(0, HASHED - 1))
-    model = model._replace(pairs=_collected(known, model.tokens / pair_parts, np.int64),
-                           pair_share=_pair_shares(known, others, model))
-    others.unpersist()
+    frequent = counts.where(F.col("key").between(0, HASHED - 1))
+    model = model._replace(pairs=_collected(frequent, model.tokens / pair_parts, np.int64),
+                           pair_share=_pair_shares(counts.where("key >= 0"), model))
     word_counts.unpersist()
     return model, counts
 
 
-def _pair_shares(known: DataFrame, others: DataFrame, model: Model) -> np.ndarray:
+def _pair_shares(pairs: DataFrame, model: Model) -> np.ndarray:
     """Weights of the pair estimate, from held-out pairs without their own counts."""
-    sent = known.sparkSession.sparkContext.broadcast(model)
+    sent = pairs.sparkSession.sparkContext.broadcast(model)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = sent.value.words
         for batch in batches:
             all, held = (batch[c].to_numpy() for c in ("all", "held"))
-            if "first_held" in batch.schema.names:
-                first, second = (batch[c].to_numpy() - batch[f"{c}_held"].to_numpy()
-                                 for c in ("first", "second"))
-            else:
-                first, second = (words.all[i] - words.held[i] for i in np.divmod(
-                    batch["key"].to_numpy(), max(1, len(words.keys))))
+            first, second = (batch[c].fill_null(0).to_numpy() - batch[f"{c}_held"].fill_null(0).to_numpy()
+                             for c in ("first", "second"))
+            key = batch["key"].to_numpy()
+            known = key < HASHED
+            first[known], second[known] = (words.all[i] - words.held[i] for i in np.divmod(
+                key[known], max(1, len(words.keys))))
             ratio = (all - held) / np.maximum(1, first) / sent.value.chances(
                 second, sent.value.held)
             steps = np.full(len(all), NEVER)
@@ -284,10 +337,8 @@ def _pair_shares(known: DataFrame, others: DataFrame, model: Model) -> np.ndarra
                 [pa.array(_levels(first), pa.int32()), pa.array(steps, pa.int32()),
                  pa.array(held)], ["level", "ratio", "times"])
 
-    seen = [pairs.where("held > 0").mapInArrow(observe, "level int, ratio int, times long")
-            for pairs in (known, others)]
-    rows = (seen[0].union(seen[1]).groupBy("level", "ratio").agg(F.sum("times").alias("times"))
-            .toPandas())
+    rows = (pairs.where("held > 0").mapInArrow(observe, "level int, ratio int, times long")
+            .groupBy("level", "ratio").agg(F.sum("times").alias("times")).toPandas())
     ratio = np.where(rows["ratio"] == NEVER, 0, 2.0 ** (rows["ratio"].astype(float) / STEPS))
     return learn_weights(rows["level"].to_numpy(int), np.stack([ratio, np.ones(len(rows))], axis=1),
                          rows["times"].to_numpy(float))[:, 0]
@@ -320,8 +371,13 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-def _local_scores(texts: pa.Array, model: Model) -> pa.Array:
-    """What a worker can tell of each text, and the words and pairs whose counts it lacks."""
+def _local_scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
+    """What a worker can tell of each text, and the words and pairs whose counts it lacks.
+
+    These are each text's ``n_tokens``, ``n_known``, ``base_score`` and
+    ``score`` so far; the missing keys; and the text that each belongs to,
+    in order.
+    """
     tokens, sizes = _tokens(texts)
     of = np.repeat(np.arange(len(texts)), sizes)
     _, first, second, key = model.pairs_of(tokens)
@@ -334,17 +390,32 @@ def _local_scores(texts: pa.Array, model: Model) -> pa.Array:
     chance[known] = _word_gains(model, times[second[known]])
     chance[often] += _pair_gains(model, model.pairs.all[pair[often]], times[first[often]],
                                  times[second[often]])
-
-    word, pair = np.flatnonzero(~known), np.flatnonzero(~often)
-    order = np.argsort(np.append(of[word], of[pair]), kind="stable")
-    ends = np.append(0, np.cumsum(np.bincount(of[word], minlength=len(texts))
-                                  + np.bincount(of[pair], minlength=len(texts))))
-    keys = np.append(tokens[word].view(np.int64), key[pair])[order]
-    return pa.StructArray.from_arrays(
-        [pa.array(sizes), pa.array(np.bincount(of[known], minlength=len(texts))),
-         *[pa.array(np.bincount(of, x, len(texts))) for x in (base, chance)],
-         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))],
-        ["n_tokens", "n_known", "base_score", "score", "others"])
+    keys = np.append(tokens[~known].view(np.int64), key[~often])
+    text = np.append(of[~known], of[~often])
+    order = np.argsort(text, kind="stable")
+    return (sizes, np.bincount(of[known], minlength=len(texts)),
+            *[np.bincount(of, x, len(texts)) for x in (base, chance)], keys[order], text[order])
+
+
+def _other_scores(model: Model, keys: np.ndarray, row: np.ndarray, known: np.ndarray,
+                  all: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What missing ``keys`` add to the sums of their rows, given the counts of ``known`` keys."""
+    at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
+    at = np.where(known[at] == keys, at, len(known)) if len(known) else np.zeros(len(keys), int)
+    times, first, second = (np.append(x, 0)[at] for x in (all, first, second))
+    word = keys < 0
+    often = ~word & (times > 0) & (keys < HASHED)  # pairs of frequent words
+    first[often], second[often] = (model.words.all[i] for i in np.divmod(
+        keys[often], max(1, len(model.words.keys))))
+    gains = np.zeros(len(keys))
+    gains[word] = _word_gains(model, times[word])
+    seen = ~word & (times > 0)
+    gains[seen] = _pair_gains(model, times[seen], first[seen], second[seen])
+    last = _runs(row)
+    begin = np.append(0, last[:-1] + 1)[:len(last)]
+    sums = [np.add.reduceat(x, begin) if len(begin) else x for x in (
+        (word & (times > 0)).astype(int), np.where(word, np.log10(times + 1), 0), gains)]
+    return row[last], *sums
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_id",
@@ -357,45 +428,83 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str = "doc_i
     empty text has one.  Repeated rows are all scored.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, others array<long>")
-    def local(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_local_scores(p, sent.value)
-                                 for p in w.pieces(texts, PORTION_BYTES)])
-
-    @F.arrow_udf("double")
-    def gain(keys: pa.Array, *counts: pa.Array) -> pa.Array:
-        word = keys.to_numpy() < 0
-        times, first, second = (c.fill_null(0).to_numpy() for c in counts)
-        known = ~word & (times > 0) & (first == 0)  # pairs of frequent words
-        first, second = first.copy(), second.copy()
-        first[known], second[known] = (sent.value.words.all[i] for i in np.divmod(
-            keys.to_numpy()[known], max(1, len(sent.value.words.keys))))
-        gains = _pair_gains(sent.value, times, first, second)
-        gains[word] = _word_gains(sent.value, times[word])
-        return pa.array(gains)
-
-    found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
-                        local(F.col(text)).alias("sums"))
-    # Each row sends its other words and pairs to their counts, and first, under
-    # a key of its own, what is known already.
-    each = found.select("row", "doc_id", "sums", F.posexplode(
-        F.concat(F.array(F.xxhash64("row")), "sums.others")).alias("place", "key")).select(
-            "row", "key", F.when(F.col("place") == 0, F.struct(
-                "doc_id", "sums.n_tokens", "sums.n_known", "sums.base_score", "sums.score"))
-            .alias("sums"))
-    first, word = F.col("sums").isNotNull(), F.col("key") < 0
-    return (each.join(counts.select("key", "all", "first", "second"), "key", "left")
-            .withColumn("gain", gain("key", "all", "first", "second"))  # after the join, which keeps its partitions
-            .groupBy("row").agg(
-                F.max("sums.doc_id").alias("doc_id"), F.max("sums.n_tokens").alias("n_tokens"),
-                F.sum(F.when(first, F.col("sums.n_known"))
-                      .otherwise((word & F.col("all").isNotNull()).cast("long"))).alias("n_known"),
-                F.sum(F.when(first, F.col("sums.base_score"))
-                      .when(word, F.log10(F.coalesce("all", F.lit(0)) + 1)).otherwise(0.0))
-                .alias("base_score"),
-                F.sum(F.when(first, F.col("sums.score")).otherwise(F.col("gain"))).alias("score"))
-            .drop("row"))
+    parts = _parts(model)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
+                       F.col(text).alias("text"))
+    sums = "n_tokens long, n_known long, base_score double, score double"
+    result = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {sums}"
+    own = f"portion long, row long, {result}"
+    names = ["portion", "row", "doc_id", "n_tokens", "n_known", "base_score", "score"]
+    sides = ["all", "first", "second"]
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row's sums so far, and what they lack for each part of the keys."""
+        for batch in _portions(batches):
+            *found, keys, of = _local_scores(batch["text"], sent.value)
+            row = batch["row"].to_numpy()
+            asked = _dealt(parts, keys, rows=row[of])
+            portion = np.full(max(len(batch), len(asked)), row[0])  # names it, as rows have one portion
+            none = [pa.nulls(len(batch), x.type) for x in asked.columns[1:]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((row % parts).astype(np.int32)), *none, pa.array(portion[:len(batch)]),
+                 batch["row"], batch["doc_id"], *[pa.array(x) for x in found]], [*asked.schema.names, *names])
+            none = [pa.nulls(len(asked), batch[c].type) for c in ("row", "doc_id")]
+            none += [pa.nulls(len(asked), pa.array(x).type) for x in found]
+            yield pa.RecordBatch.from_arrays(
+                [*asked.columns, pa.array(portion[:len(asked)]), *none], [*asked.schema.names, *names])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(map(len, held)) >= PORTION_ROWS):
+                table = pa.Table.from_batches(held)
+                yield _dealt(parts, table["key"].to_numpy(),
+                             **{c: table[c].fill_null(0).to_numpy() for c in sides})
+                held = []
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sums so far, and for each portion what the counts of this part add to them."""
+        given, asked = {c: [] for c in ("keys", *sides)}, []
+        for batch in batches:
+            done = batch.filter(batch["row"].is_valid()).select(names)
+            none = [pa.nulls(len(done), pa.binary())] * 2
+            yield pa.RecordBatch.from_arrays([*done.columns, *none], [*names, "rows", "sums"])
+            counted = batch["all"].is_valid()
+            for column, blocks in given.items():
+                blocks += batch[column].filter(counted).to_pylist()
+            wanted = batch.filter(batch["rows"].is_valid())
+            asked += zip(*[wanted[c].to_pylist() for c in ("portion", "keys", "rows")])
+        known = _joined(given["keys"])
+        order = np.argsort(known)
+        known, *counted = (_joined(x)[order] for x in given.values())
+        for portion, keys, row in asked:
+            row, *found = _other_scores(sent.value, _joined([keys]), _joined([row]), known, *counted)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([portion]), *[pa.nulls(1, x.type) for x in done.columns[1:]],
+                 pa.array([row.tobytes()]), pa.array([np.stack(found).astype(float).tobytes()])],
+                [*names, "rows", "sums"])
+
+    def finish(portion: pa.Table) -> pa.Table:
+        """The whole sums of each row of a portion."""
+        own = portion.filter(portion["row"].is_valid()).sort_by("row")
+        blocks = portion.filter(portion["rows"].is_valid())
+        of = np.searchsorted(own["row"].to_numpy(), _joined(blocks["rows"].to_pylist()))
+        more = np.concatenate([np.zeros((3, 0)), *[
+            np.frombuffer(x).reshape(3, -1) for x in blocks["sums"].to_pylist()]], axis=1)
+        known, base, score = (np.bincount(of, x, len(own)) for x in more)
+        return pa.table({"doc_id": own["doc_id"], "n_tokens": own["n_tokens"],
+                         "n_known": own["n_known"].to_numpy() + known.astype(int),
+                         "base_score": own["base_score"].to_numpy() + base,
+                         "score": own["score"].to_numpy() + score})
+
+    asked = rows.mapInArrow(begin, f"part int, keys binary, rows binary, {own}")
+    given = counts.select("key", *sides).mapInArrow(
+        deal, "part int, keys binary, all binary, first binary, second binary")
+    return (asked.unionByName(given, allowMissingColumns=True).repartitionById(parts, "part")
+            .mapInArrow(answer, f"{own}, rows binary, sums binary")
+            .groupBy("portion").applyInArrow(finish, result))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

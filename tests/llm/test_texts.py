@@ -240,3 +240,15 @@ def test_scores_equal_a_plain_mixture(spark, parts):
             share = model.pair_share[words[before].bit_length()]
             total += math.log10(share * pairs[before, word] / max(1, words[before]) + (1 - share) * own)
         assert row.score == pytest.approx(total, abs=1e-6)
+
+
+def test_words_travel_in_blocks(spark, docs, monkeypatch):
+    """Scoring needs no row for each word, and the number of parts changes no score."""
+    model, counts = language_model.train(docs, word_parts=40, pair_parts=40)
+    want = sorted(language_model.score(docs, model, counts).collect())
+    monkeypatch.setattr(language_model, "PART_TOKENS", 5000)
+    model, counts = language_model.train(docs, word_parts=40, pair_parts=40)
+    scores = language_model.score(docs, model, counts)
+    assert "Generate" not in scores._jdf.queryExecution().toString()
+    for row, same in zip(sorted(scores.collect()), want, strict=True):
+        assert row == pytest.approx(same)
