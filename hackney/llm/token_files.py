@@ -18,15 +18,12 @@ from pyspark.sql.types import LongType
 
 from hackney.config import output_root
 from hackney.llm import words as w
-from hackney.llm.tokenizing import PreTokenEncoder, stays_whole, tokenizer_file
+from hackney.llm.tokenizing import WordEncoder, tokenizer_file
 from hackney.sources.tables import scan_parquet, table_path
 
-# Beyond most Latin letters and common punctuation, the library normalises texts itself.
-UNUSUAL = r"[^\x00-įı-ȹȿ-˿‐-‧‰-⁞₠-₿]"
-
 END_ID = 1
 
-# Texts are split and encoded in portions of about this many bytes.
+# Texts are encoded in portions of about this many bytes.
 PORTION_BYTES = 1 << 20
 
 
@@ -37,20 +34,14 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     ``tokenizer`` is the path of a BPE file for lower-cased words.  A NULL
     or empty text has the end id alone.  A column named ``ids`` is replaced.
     """
-    encoder = PreTokenEncoder(tokenizer)
-    given = F.coalesce(text, F.lit(""))
-    whole = stays_whole(given, UNUSUAL, encoder.special)
-    held = docs.sparkSession.sparkContext.broadcast(encoder)
+    held = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer))
 
     @F.arrow_udf("array<int>")
-    def encode(latin: pa.Array, whole: pa.Array) -> pa.Array:
-        begin, found = 0, [pa.array([], pa.list_(pa.int32()))]
-        for piece in w.pieces(latin, PORTION_BYTES):
-            found.append(held.value.encode(piece, whole.slice(begin, len(piece)), end_id))
-            begin += len(piece)
-        return pa.concat_arrays(found)
-
-    return docs.withColumn(ids, encode(F.when(~whole, F.lower(given)), F.when(whole, given)))
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *[
+            held.value.encode(piece, end_id) for piece in w.pieces(texts, PORTION_BYTES)]])
+
+    return docs.withColumn(ids, encode(text))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id",

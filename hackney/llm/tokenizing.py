@@ -3,14 +3,17 @@
 Byte-pair encoding works on one pre-token (a word, number or run of
 symbols) at a time.  Spark splits texts into pre-tokens, and a worker
 encodes each distinct one once.  Texts that the split in Spark might
-treat otherwise than the library does go to the library whole.  Texts in
-Latin letters can also be split by the worker, from the kinds of their bytes.
+treat otherwise than the library does go to the library whole.  Where no
+token crosses white space, a worker looks up whole words instead.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
+from array import array
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -19,8 +22,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hackney.llm import words as w
-
 # Encoded pre-tokens that a worker remembers.
 CACHE_SIZE = 400_000
 
@@ -36,51 +37,90 @@ _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _LETTERS = {b: 0x100 + i for i, b in enumerate(sorted({*range(0x100)} - {*_PRINTED}))}
 
 
-# Kinds of characters: white space, letters, numbers and symbols.
-_BLANK, _LETTER, _NUMBER, _SYMBOL = range(4)
+def _latin(kind: str) -> str:
+    """The lower-case Latin characters of a kind, as part of a pattern's set."""
+    return re.escape("".join(c for c in map(chr, range(0x300)) if unicodedata.category(c)[0] == kind))
 
 
-def _kind(char: str) -> int:
-    if char.isspace() and not "\x1c" <= char <= "\x1f":
-        return _BLANK
-    return {"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(char)[0], _SYMBOL)
+# What other characters than the usual Latin ones make of a word is left to the library.
+_UNUSUAL = re.compile("[^\0-\u012f\u0131-\u0239]")
+_BLANK = "\t-\r \x85\xa0"
+_PIECES = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_latin('L')}]+|[{_latin('N')}]"
+                     f"|[^{_BLANK}{_latin('L')}{_latin('N')}]+")
 
 
-# Of all characters that take two bytes at most.
-_KINDS = np.array([_kind(chr(c)) for c in range(0x800)])
-_SHORT_ENDINGS = np.isin(np.arange(256), list(b"stmd"))
-_LONG_ENDINGS = (b"re", b"ve", b"ll")
+class WordEncoder:
+    """Token ids of texts, found word by word.
 
+    It is made for byte-level BPE files that lower-case texts and split
+    them at white space, into runs of letters, single digits, runs of
+    symbols, and endings such as ``'s``.  It is broadcast; each worker
+    remembers the words that it has met, from task to task.
+    """
 
-def split_latin(texts: pa.Array) -> w.Words:
-    """The pre-tokens of lower-case texts.
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            self.vocabulary = file.read()
 
-    These are runs of letters, single digits, runs of symbols, and endings
-    such as ``'s`` and ``'ll`` where a run of symbols would begin.
-    Characters of three bytes count as symbols.
+    def __getstate__(self):
+        return self.vocabulary
+
+    def __setstate__(self, vocabulary):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks
+        self.vocabulary = vocabulary
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        tokenize = tokenizer.model.tokenize
+
+        def encode_piece(piece: str) -> bytes:
+            return _packed([t.id for t in tokenize(piece.encode().decode("latin-1").translate(_LETTERS))])
+
+        def encode_word(word: bytes) -> bytes:
+            text = word.decode()
+            if _UNUSUAL.search(text) or any(s in text for s in special):
+                return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+            return b"".join(map(pieces.__getitem__, _PIECES.findall(text.lower())))
+
+        pieces = _Remembered(encode_piece)
+        self.words = _Remembered(encode_word)
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """The ids of each text, closed by ``end_id``; a NULL text counts as empty."""
+        find, end = self.words.__getitem__, _packed([end_id])
+        # Bytes are split at ASCII white space only.
+        found = [b"".join(map(find, text.split())) + end
+                 for text in texts.fill_null("").cast(pa.binary()).to_pylist()]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                        pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
+class _Remembered(dict):
+    """Results of a function of one value.
+
+    When there are CACHE_SIZE of them, they become the ``older`` ones, of
+    which only those still asked for return before the next time.
     """
-    data, at = w.utf8(texts)
-    kind = np.append(np.where(data < 128, _KINDS[data & 127], _SYMBOL), _BLANK)
-    two = np.flatnonzero((data >= 0xC2) & (data < 0xE0))
-    kind[two] = kind[two + 1] = _KINDS[(data[two] & 31).astype(int) << 6 | data[two + 1] & 63]
-    new = np.append(True, kind[1:-1] != kind[:-2]) if len(data) else np.zeros(0, bool)
-    new |= (kind[:-1] == _NUMBER) & (data & 0xC0 != 0x80)
-    new[at[:-1][np.diff(at) > 0]] = True
-    start = np.flatnonzero(new)
-    end = np.append(start[1:], len(data))
-    # An ending takes its letters from the run after it.
-    mark = np.flatnonzero((data[start] == ord("'")) & (end - start == 1))
-    mark = mark[mark + 1 < len(start)]
-    after, padded = start[mark + 1], np.append(data, np.uint8(0))
-    taken = _SHORT_ENDINGS[padded[after]].astype(int)
-    for one, two in _LONG_ENDINGS:
-        taken[(padded[after] == one) & (padded[after + 1] == two) & (end[mark + 1] > after + 1)] = 2
-    taken[np.isin(after, at)] = 0  # another text begins there
-    end[mark] += taken
-    start[mark + 1] += taken
-    kept = (start < end) & (kind[np.minimum(start, len(data))] != _BLANK)
-    start, end = start[kept], end[kept]
-    return w.Words(data, start, end, np.searchsorted(start, at))
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function, self.older = function, {}
+
+    def __missing__(self, value):
+        result = self.older.get(value)
+        if result is None:
+            result = self.function(value)
+        if len(self) >= CACHE_SIZE:
+            self.older = self.copy()
+            self.clear()
+        self[value] = result
+        return result
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class PreTokenEncoder:
@@ -102,7 +142,6 @@ class PreTokenEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.number: dict[str, int] = {}  # of each known pre-token
-        self.hashed: dict[int, int] = {}  # the same by the hash of its bytes
         self.flat, self.sizes = np.zeros(0, np.int32), np.zeros(0, int)
         self._learn(self.frequent)
 
@@ -139,26 +178,12 @@ class PreTokenEncoder:
         known = np.fromiter(map(self.number.__getitem__, distinct), int, len(distinct))
         return known[codes.indices.to_numpy()]
 
-    def _numbers_in(self, words: w.Words) -> np.ndarray:
-        """The number of each pre-token that ``split_latin`` found."""
-        distinct, at = np.unique(w.hash_words(words), return_inverse=True)
-        one = np.zeros(len(distinct), int)
-        one[at] = np.arange(len(at))  # some place of each
-        if len(self.number) + len(distinct) > len(self.frequent) + CACHE_SIZE:
-            self._forget()
-        distinct = distinct.tolist()
-        new = [(h, i) for h, i in zip(distinct, one.tolist()) if h not in self.hashed]
-        text = [words.data[words.start[i]:words.end[i]].tobytes().decode() for _, i in new]
-        self._learn([t for t in text if t not in self.number])
-        self.hashed.update((h, self.number[t]) for (h, _), t in zip(new, text))
-        return np.fromiter(map(self.hashed.__getitem__, distinct), int, len(distinct))[at]
-
     def _forget(self) -> None:
         """Keep only the frequent pre-tokens."""
         kept = len(self.frequent)
         self.sizes = self.sizes[:kept]
         self.flat = self.flat[:self.sizes.sum()]
-        self.number, self.hashed = dict(zip(self.frequent, range(kept))), {}
+        self.number = dict(zip(self.frequent, range(kept)))
 
     def _whole(self, texts: pa.Array) -> list[tuple[int, list[int]]]:
         """Place and ids of each text that the library takes as it is."""
@@ -179,32 +204,6 @@ class PreTokenEncoder:
             counts[i] = len(ids)
         return counts
 
-    def _ids(self, numbers: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of numbered pre-tokens, and how many lie between each two ``borders``."""
-        begin, sizes = np.cumsum(self.sizes) - self.sizes, self.sizes[numbers]
-        total = np.append(0, np.cumsum(sizes))
-        return self.flat[w.places(begin[numbers], sizes)], np.diff(total[borders])
-
-    def encode(self, latin: pa.Array, whole: pa.Array, end_id: int) -> pa.Array:
-        """The ids of each text, closed by ``end_id``.
-
-        Each text is either in ``latin``, to be split here, or in ``whole``,
-        for the library, and NULL in the other.
-        """
-        words = split_latin(latin)
-        numbers = self._numbers_in(words)
-        begin, sizes = np.cumsum(self.sizes) - self.sizes, self.sizes[numbers]
-        counts = np.diff(np.append(0, np.cumsum(sizes))[words.first])
-        found = self._whole(whole)
-        others = np.zeros(len(whole), int)
-        others[[i for i, _ in found]] = [len(ids) for _, ids in found]
-        ends = np.append(0, np.cumsum(counts + others + 1))
-        out = np.full(ends[-1], end_id, np.int32)
-        out[w.places(ends[:-1], counts)] = self.flat[w.places(begin[numbers], sizes)]
-        for i, ids in found:
-            out[ends[i]:ends[i] + len(ids)] = ids
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(out))
-
 
 def _borders(lists: pa.Array) -> np.ndarray:
     """Where each list begins among all elements, and where the last one ends."""

@@ -2,6 +2,7 @@
 
 import collections
 import math
+import pickle
 import re
 
 import numpy as np
@@ -57,6 +58,21 @@ def test_latin_texts_are_split_as_by_the_library(spark):
         assert row.ids == [*library.encode(text, add_special_tokens=False).ids, 1], repr(text)
 
 
+def test_words_are_encoded_once(monkeypatch):
+    path = tokenizing.tokenizer_file("word_bpe_49k.json")
+    encoder = pickle.loads(pickle.dumps(tokenizing.WordEncoder(path)))
+    asked, encode_word = [], encoder.words.function
+    encoder.words.function = lambda word: asked.append(word) or encode_word(word)
+    texts = pa.array(["one two", None, "two  one\nthree"])
+    library = Tokenizer.from_file(path)
+    want = [[*library.encode(t or "", add_special_tokens=False).ids, 1] for t in texts.to_pylist()]
+    assert encoder.encode(texts, 1).to_pylist() == want
+    assert asked == [b"one", b"two", b"three"]
+    monkeypatch.setattr(tokenizing, "CACHE_SIZE", 1)  # so that words are forgotten
+    encoder.encode(pa.array(["four one"]), 1)
+    assert len(encoder.words) == 1 and encoder.encode(texts, 1).to_pylist() == want
+
+
 def test_token_files_read_back(spark, docs, scratch_dir):
     path = tokenizing.tokenizer_file("word_bpe_49k.json")
     token_files.write_token_files(docs, f"{scratch_dir}/ids", path)
