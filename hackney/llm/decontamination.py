@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from hackney.llm import words as w
 from hackney.sources.tables import scan_parquet, table_path
@@ -28,6 +27,7 @@ WINDOW = 10
 MAX_WINDOWS = 2_000_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD_AS_WRITTEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _FOUND = "n_words bigint, hit_words array<int>, items array<string>"
 
@@ -100,7 +100,8 @@ def _scan(windows: Broadcast):
             [pa.array(np.concatenate([np.zeros(0, np.int64), *counts])),
              pa.array(hit_words, pa.list_(pa.int32())),
              pa.array(hit_items, pa.list_(pa.string()))], ["n_words", "hit_words", "items"])
-    return scan
+    # Otherwise Spark would scan every text once more for each filter on the result.
+    return scan.asNondeterministic()
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
@@ -124,8 +125,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     for i in range(passes):
         part = windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == i)
         scan = _scan(spark.sparkContext.broadcast(_WindowSet(part.toArrow())))
-        now = scan(F.col(text))
-        docs = docs.withColumn(found, now if i == 0 else _merged(F.col(found), now))
+        docs = docs.withColumn("_now" if i else found, scan(F.col(text)))
+        if i:
+            docs = docs.withColumn(found, _merged(F.col(found), F.col("_now"))).drop("_now")
         if passes > 1:
             docs = docs.checkpoint()  # else a worker would hold all parts at once
     windows.unpersist()
@@ -139,25 +141,23 @@ def _merged(one: Column, other: Column) -> Column:
                     F.array_sort(F.array_union(one["items"], other["items"])).alias("items"))
 
 
-@F.arrow_udf(StringType())
-def _cut(texts: pa.Array, hit_words: pa.Array) -> pa.Array:
-    cut = []
-    for text, hits in zip(texts, hit_words.to_pylist()):
-        if hits:
-            words = w.find_words(pa.array([text.as_py()]), w.ALPHANUMERIC)
-            data, _ = w.utf8(pa.array([text.as_py()]))
-            keep = np.ones(len(data), bool)
-            for first, last in _runs(hits):
-                keep[words.start[first]:words.end[last]] = False
-            text = pa.scalar(data[keep].tobytes().decode())
-        cut.append(text.as_py())
-    return pa.array(cut, pa.string())
-
-
-def _runs(numbers: list[int]) -> list[tuple[int, int]]:
-    """First and last of each run of consecutive numbers."""
-    at = np.flatnonzero(np.diff(numbers) > 1)
-    return list(zip(np.take(numbers, [0, *(at + 1)]), np.take(numbers, [*at, len(numbers) - 1])))
+def _cut(text: Column, hit_words: Column) -> Column:
+    """``text`` without its hit words and without what lies between neighbours of them."""
+    def kept(of: Column) -> Column:
+        hits = of["hits"]
+        inner = F.array_intersect(hits, F.transform(hits, lambda i: i - 1))
+        gone = F.concat(F.transform(hits, lambda i: 2 * i + 1),
+                        F.transform(inner, lambda i: 2 * i + 2))
+        places = F.sequence(F.lit(0), F.size(of["parts"]) - 1)
+        return F.array_join(F.transform(
+            F.array_except(places, gone), lambda i: F.get(of["parts"], i)), "")
+
+    # Word i is part 2 i + 1 of the text; the parts before and after it are no words.
+    parts = F.flatten(F.zip_with(F.split(text, _WORD_AS_WRITTEN, -1), F.regexp_extract_all(
+        text, F.lit(_WORD_AS_WRITTEN), F.lit(0)), lambda gap, word: F.array(gap, word)))
+    # As an element of an array, the parts are found once for each text, not for each word.
+    once = F.array(F.struct(parts.alias("parts"), hit_words.alias("hits")))
+    return F.get(F.transform(once, kept), F.lit(0))
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",

@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,21 +93,27 @@ def schedule(docs: DataFrame, weights: Mapping[str, float] | None = None,
         "_bucket": F.pmod(F.xxhash64(doc_id), F.lit(BUCKETS)).cast("int")})
     sums = keyed.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_sum"))
     in_source = Window.partitionBy("_source").orderBy("_bucket")
-    before = sums.select("_source", "_bucket",
-                         (F.sum("_sum").over(in_source) - F.col("_sum")).alias("_before"))
+    # Without NULLs in the key, window and join share one shuffle of the documents.
+    never_null = {"_none": F.col("_source").isNull(), "_name": F.coalesce("_source", F.lit(""))}
+    key = [*never_null, "_bucket"]
+    before = sums.withColumns(never_null).select(
+        *key, (F.sum("_sum").over(in_source) - F.col("_sum")).alias("_before"))
     totals = {r[0]: r[1] for r in sums.groupBy("_source").agg(F.sum("_sum")).collect()}
     if weights is None:
         weights = {s: n ** TEMPER for s, n in totals.items()}
     planned = turns(whole_parts({s: max(0.0, weights.get(s, 0.0)) or 1e-9 for s in totals}, period))
     length = sum(map(len, planned.values()))
-    plan = docs.sparkSession.createDataFrame(
-        list(planned.items()), "_planned string, _turns array<int>")
-    within = Window.partitionBy("_source", "_bucket").orderBy(doc_id).rowsBetween(
+    # An Arrow table, unlike a list of rows, is read without Python workers.
+    plan = docs.sparkSession.createDataFrame(pa.table({
+        "_none": pa.array([s is None for s in planned], pa.bool_()),
+        "_name": pa.array([s or "" for s in planned], pa.string()),
+        "_turns": pa.array(planned.values(), pa.list_(pa.int32()))}))
+    within = Window.partitionBy(*key).orderBy(doc_id).rowsBetween(
         Window.unboundedPreceding, -1)
-    started = (keyed.withColumn("_within", F.coalesce(F.sum("_size").over(within), F.lit(0)))
-               .join(before.withColumnsRenamed({"_source": "_s", "_bucket": "_b"}),
-                     F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")))
-               .join(F.broadcast(plan), F.col("_source").eqNullSafe(F.col("_planned")))
+    started = (keyed.withColumns(never_null)
+               .withColumn("_within", F.coalesce(F.sum("_size").over(within), F.lit(0)))
+               .join(before, key)
+               .join(F.broadcast(plan), ["_none", "_name"])
                .withColumn("_start", F.col("_before") + F.col("_within"))
                .withColumn("_block", F.floor(F.col("_start") / block_bytes)))
     parts = F.size("_turns")

@@ -1,5 +1,7 @@
 """Sharding, mixing, vectors and secrets on small made-up tables."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,21 @@ def test_mix_keeps_every_document(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_shuffles_texts_twice_and_without_python(spark, capsys):
+    docs = spark.range(10).selectExpr(
+        "id as doc_id", "repeat('x', id) as text", "if(id > 5, 'a', NULL) as source")
+    joins = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(joins)
+    spark.conf.set(joins, -1)  # as for sums too large to be sent to every task
+    try:
+        mixing.mix(docs).explain("formatted")
+    finally:
+        spark.conf.set(joins, before)
+    plan = capsys.readouterr().out
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\btext#", plan)
+    assert len(moved) == 2 and "ExistingRDD" not in plan
+
+
 def test_shards_keep_the_shares_of_sources(spark, scratch_dir):
     # Made-up documents of 8 KiB, so that a block of the mix holds 8 of them.
     docs = spark.range(3000).select(

@@ -112,6 +112,21 @@ def test_benchmark_windows_are_found_and_cut(spark, docs):
     assert kept[5] == TEXTS[5] and len(kept[12]) < len(LONG)
 
 
+def test_texts_are_scanned_once_for_a_benchmark(spark, docs, capsys):
+    benchmark = spark.createDataFrame([(1, "ONE, two; three")], "item_id long, text string")
+    decontamination.remove_benchmark_passages(docs, benchmark).explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+
+
+def test_neighbouring_hits_go_with_what_lies_between(spark):
+    benchmark = spark.createDataFrame([(1, "b C"), (2, "é9"), (3, "x")], "item_id long, text string")
+    texts = ["a, B - c; d e f", "(É9) é9: x, y z 中文 w 😀!", "X y z", "y z x", "y z x.\n", "y -- z"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    clean = decontamination.remove_benchmark_passages(docs, benchmark).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == [
+        "a, ; d e f", "(É9) , y z 中文 w 😀!", " y z", "y z ", "y z .\n", "y -- z"]
+
+
 def test_fingerprints_and_groups(docs):
     def fingerprint(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
